@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.functions.shipping import by_value
 from rillet.plans.scan import Scan, prefix_scan
 
 
@@ -71,6 +72,7 @@ def window_apply(df: DataFrame, fn: Callable[[tuple, pd.DataFrame], pd.DataFrame
     ``group_key`` is ``(key, window_start_ms, window_end_ms)``. A window's
     rows must fit one task's memory; prefer an aggregate where one serves.
     """
+    by_value(fn)
     return (with_window(df, size, ts)
             .groupBy(key, "window_start_ms", "window_end_ms")
             .applyInPandas(fn, schema))
