@@ -238,7 +238,7 @@ def map_with_context(spark: SparkSession, data_dir: str, parallelism: int = 3) -
     return layout.map_with_context(person_records(spark, data_dir), parallelism)
 
 
-def rolling_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_extremes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count, highest and lowest age per record (the stream job's result)."""
     recs = person_records(spark, data_dir).select("seq", "name", "age")
     return rolling.rolling_extremes(recs).select("seq", "name", "n", "max_age", "min_age")
