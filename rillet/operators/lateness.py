@@ -27,13 +27,14 @@ never held by one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.windows import window_start
-from rillet.plans.scan import Scan, prefix_scan
+from rillet.plans.scan import DEFAULT_ROWS_PER_BLOCK, Scan, materialize, prefix_scan
 
 ON_TIME = "on_time"
 LATE_ACCEPTED = "late_accepted"
@@ -44,13 +45,17 @@ Order = Sequence[str | Column]
 
 
 def with_high_water(df: DataFrame, order: Order = ("seq",), ts: str = "ts_ms",
-                    out: str = "max_before_ms") -> DataFrame:
+                    out: str = "max_before_ms", bounds: tuple[int, int, int] | None = None
+                    ) -> DataFrame:
     """Add ``out``: the highest ``ts`` among all strictly earlier rows (null first).
 
     Rows with a null ``ts`` are left out and do not count for others.
+    ``bounds`` are the scan blocks on the first order column, measured when
+    not given.
     """
     timed = df.filter(F.col(ts).isNotNull())
-    scanned = prefix_scan(timed, [], list(order), [Scan(out, "max", F.col(ts), inclusive=False)])
+    scanned = prefix_scan(timed, [], list(order), [Scan(out, "max", F.col(ts), inclusive=False)],
+                          bounds=bounds)
     return scanned.drop("_scan_block", "_scan_row")
 
 
@@ -70,9 +75,10 @@ def lateness_class(m: Column, end: Column, delay: int, lateness: int) -> Column:
 
 
 def classify(df: DataFrame, size: int = 1000, delay: int = 0, lateness: int = 2000,
-             order: Order = ("seq",), ts: str = "ts_ms") -> DataFrame:
+             order: Order = ("seq",), ts: str = "ts_ms",
+             bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """Rows with event time plus window_start_ms, window_end_ms, max_before_ms, class."""
-    hw = with_high_water(df, order, ts)
+    hw = with_high_water(df, order, ts, bounds=bounds)
     start = window_start(F.col(ts), size)
     end = start + F.lit(size)
     return hw.select("*", start.alias("window_start_ms"), end.alias("window_end_ms"),
@@ -85,7 +91,8 @@ def _position(order: Order) -> Column:
 
 
 def on_time_triggers(classified: DataFrame, size: int, delay: int, order: Order,
-                     ts: str = "ts_ms") -> DataFrame:
+                     ts: str = "ts_ms", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+                     ) -> DataFrame:
     """Per window end bucket ``k = end / size``: the first row with ``ts - d >= end``.
 
     Returns ``(_k, _trigger)`` where ``_trigger`` is the arrival-position
@@ -101,18 +108,33 @@ def on_time_triggers(classified: DataFrame, size: int, delay: int, order: Order,
             .select("_k", F.lit(None).cast(firsts.schema["_first"].dataType).alias("_first")))
     keyed = (firsts.unionByName(ends).groupBy("_k").agg(F.min("_first").alias("_first"))
              .withColumn("_neg_k", -F.col("_k")))
+    # Blocks on -k come from the event-time range of the rows: buckets run
+    # from the lowest row's to one past the highest row's.
+    span = classified.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
+    if span["lo"] is None:
+        bounds = (0, 1, 1)
+    else:
+        k_lo = (span["lo"] - delay) // size
+        k_hi = (span["hi"] - delay) // size + 1
+        n_blocks = max(1, math.ceil((k_hi - k_lo + 1) / rows_per_block))
+        width = max(1, math.ceil((k_hi - k_lo + 1) / n_blocks))
+        bounds = (-k_hi, width, n_blocks)
     # Suffix minimum over buckets: scan buckets from the latest backwards.
-    scanned = prefix_scan(keyed, [], ["_neg_k"], [Scan("_trigger", "min", F.col("_first"))])
+    scanned = prefix_scan(keyed, [], ["_neg_k"], [Scan("_trigger", "min", F.col("_first"))],
+                          rows_per_block, bounds=bounds)
     return scanned.select("_k", "_trigger")
 
 
 def firings(classified: DataFrame, key: str = "name", size: int = 1000, delay: int = 0,
-            order: Order = ("seq",), ts: str = "ts_ms", trigger: str = "seq") -> DataFrame:
+            order: Order = ("seq",), ts: str = "ts_ms", trigger: str = "seq",
+            bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """One row per firing: key, window_start_ms, window_end_ms, n, trigger_seq.
 
     ``trigger`` names the order column reported as the trigger; null marks
-    the firing at end of input.
+    the firing at end of input. The classified rows feed three branches, so
+    they are materialized once (see :func:`rillet.plans.scan.materialize`).
     """
+    classified = materialize(classified)
     counted = classified.filter(F.col("class") != TOO_LATE)
     on_time = (counted.filter(F.col("class") == ON_TIME)
                .groupBy(key, "window_start_ms", "window_end_ms")
@@ -126,7 +148,7 @@ def firings(classified: DataFrame, key: str = "name", size: int = 1000, delay: i
         F.col(f"_trigger.{trig_field}").cast("bigint").alias("trigger_seq"))
 
     running = prefix_scan(counted, [key, "window_start_ms"], list(order),
-                          [Scan("_n", "count", F.lit(1))])
+                          [Scan("_n", "count", F.lit(1))], bounds=bounds)
     late_firings = running.filter(F.col("class") == LATE_ACCEPTED).select(
         key, "window_start_ms", "window_end_ms", F.col("_n").cast("bigint").alias("n"),
         F.col(trigger).cast("bigint").alias("trigger_seq"))
@@ -134,11 +156,11 @@ def firings(classified: DataFrame, key: str = "name", size: int = 1000, delay: i
 
 
 def allowed_lateness(df: DataFrame, key: str = "name", size: int = 1000, delay: int = 0,
-                     lateness: int = 2000, order: Order = ("seq",), ts: str = "ts_ms"
-                     ) -> DataFrame:
+                     lateness: int = 2000, order: Order = ("seq",), ts: str = "ts_ms",
+                     bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """Every firing of every window under allowed lateness."""
-    classified = classify(df, size, delay, lateness, order, ts)
-    return firings(classified, key, size, delay, order, ts)
+    classified = classify(df, size, delay, lateness, order, ts, bounds=bounds)
+    return firings(classified, key, size, delay, order, ts, bounds=bounds)
 
 
 def late_rows(classified: DataFrame) -> DataFrame:

@@ -37,11 +37,15 @@ def _extreme_row(value: str, payload: Sequence[str], highest: bool) -> Column:
 
 
 def with_rolling(df: DataFrame, key: str | Sequence[str], order: Order,
-                 scans: list[Scan], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
-                 ) -> DataFrame:
-    """Add running aggregates per key (see :class:`rillet.plans.scan.Scan`)."""
+                 scans: list[Scan], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                 bounds: tuple[int, int, int] | None = None) -> DataFrame:
+    """Add running aggregates per key (see :class:`rillet.plans.scan.Scan`).
+
+    ``bounds`` are the scan's blocks on the first order column (see
+    :func:`rillet.plans.scan.block_width`); measured when not given.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return prefix_scan(df, keys, list(order), scans, rows_per_block)
+    return prefix_scan(df, keys, list(order), scans, rows_per_block, bounds)
 
 
 def rolling_max(df: DataFrame, key: str = "name", value: str = "age",

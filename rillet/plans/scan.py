@@ -112,6 +112,24 @@ def block_width(df: DataFrame, axis: str, rows_per_block: int) -> tuple[int, int
     return int(lo), int(width), blocks
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several downstream uses.
+
+    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are
+    written there and the lineage is cut, so a lost executor costs a re-read
+    rather than a recomputation. Without one, the rows are persisted to
+    memory and local disk.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
                 scans: list[Scan], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                 bounds: tuple[int, int, int] | None = None) -> DataFrame:

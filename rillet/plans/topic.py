@@ -11,12 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import lateness, rolling, timers, transforms
+from rillet.plans.scan import DEFAULT_ROWS_PER_BLOCK, block_width
 from rillet.sources import topic as tp
 from rillet.sources.tables import timer_cancels, wire_records
 
 ARRIVAL = ("seq", "partition", "offset")
 
 
+def seq_bounds(spark: SparkSession, data_dir: str) -> tuple[int, int, int]:
+    """Scan blocks on seq, measured on the export's seq column alone.
+
+    Reading one column of the raw export is far cheaper than measuring the
+    decoded, de-duplicated records, and gives the same blocks up to the few
+    rejected or repeated rows.
+    """
+    return block_width(wire_records(spark, data_dir).select("seq"), "seq",
+                       DEFAULT_ROWS_PER_BLOCK)
+
+
 def records(spark: SparkSession, data_dir: str, topic: str = tp.DEFAULT_TOPIC) -> DataFrame:
     """Accepted, distinct records: seq, partition, offset, name, tag, ts_ms, age."""
     return tp.decoded_records(wire_records(spark, data_dir), topic)
@@ -42,7 +54,7 @@ def topic_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_running_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record, the number of records of its name so far in arrival order."""
     recs = records(spark, data_dir).select("seq", "partition", "offset", "name")
-    return rolling.running_count(recs, order=ARRIVAL)
+    return rolling.running_count(recs, order=ARRIVAL, bounds=seq_bounds(spark, data_dir))
 
 
 def stateful_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +69,8 @@ def topic_table_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_deadline(spark: SparkSession, data_dir: str, delay_ms: int = 1000) -> DataFrame:
     """Per record: the watermark it sees and the deadline it stores for its name."""
-    hw = lateness.with_high_water(timed_records(spark, data_dir), ARRIVAL)
+    hw = lateness.with_high_water(timed_records(spark, data_dir), ARRIVAL,
+                                  bounds=seq_bounds(spark, data_dir))
     return hw.select("seq", "partition", "offset", "name",
                      (F.col("max_before_ms") - F.lit(delay_ms) - F.lit(1)).alias("watermark_ms"),
                      (timers.arrival_ms() + F.lit(delay_ms)).alias("deadline_ms"))
@@ -83,14 +96,18 @@ def topic_timer_job(spark: SparkSession, data_dir: str, delay_ms: int = 1000) ->
                                delay_ms)
 
 
-def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+def _classified(spark: SparkSession, data_dir: str,
+                bounds: tuple[int, int, int] | None = None) -> DataFrame:
     recs = records(spark, data_dir).select("seq", "partition", "offset", "name", "tag", "ts_ms")
-    return lateness.classify(recs, size=1000, delay=0, lateness=2000, order=ARRIVAL)
+    return lateness.classify(recs, size=1000, delay=0, lateness=2000, order=ARRIVAL,
+                             bounds=bounds or seq_bounds(spark, data_dir))
 
 
 def topic_window_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every firing of the per-name 1 s window counts with 2 s allowed lateness."""
-    return lateness.firings(_classified(spark, data_dir), size=1000, delay=0, order=ARRIVAL)
+    bounds = seq_bounds(spark, data_dir)
+    return lateness.firings(_classified(spark, data_dir, bounds), size=1000, delay=0,
+                            order=ARRIVAL, bounds=bounds)
 
 
 def topic_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
