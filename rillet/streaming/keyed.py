@@ -1,0 +1,94 @@
+"""Keyed running aggregates on a stream, with one state row per key.
+
+Analytic windows are not available on streams, so each key's state (count,
+highest and lowest value) is kept by ``applyInPandasWithState`` in the
+checkpointed state store. Within a micro-batch a key's rows arrive in
+several pandas chunks and in no order; they are concatenated, sorted by the
+arrival order and folded onto the stored state. This assumes arrival order
+rises from one micro-batch to the next for each key, which holds for an
+ingestion sequence. The result then does not depend on how the stream is
+cut into micro-batches.
+
+Null keys form a key of their own: grouping is on ``(key is null,
+coalesce(key, ''))``, which keeps a null apart from an empty string.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from rillet.functions.shipping import by_value
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("n", T.LongType()),
+    T.StructField("max_v", T.LongType()),
+    T.StructField("min_v", T.LongType()),
+])
+
+
+def _fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, order: list[str],
+          passthrough: list[str], value: str | None) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+    n0, mx0, mn0 = state.get if state.exists else (0, None, None)
+    n = n0 + np.arange(1, len(pdf) + 1, dtype="int64")
+    out = pdf[passthrough].copy()
+    out["n"] = n
+    last_max, last_min = mx0, mn0
+    if value is not None:
+        v = pd.to_numeric(pdf[value], errors="coerce").astype("float64")
+        run_max = v.cummax().ffill()
+        run_min = v.cummin().ffill()
+        if mx0 is not None:
+            run_max = run_max.fillna(mx0).clip(lower=mx0)
+            run_min = run_min.fillna(mn0).clip(upper=mn0)
+        out["max_v"] = run_max.astype("Int64")
+        out["min_v"] = run_min.astype("Int64")
+        last_max = None if pd.isna(run_max.iloc[-1]) else int(run_max.iloc[-1])
+        last_min = None if pd.isna(run_min.iloc[-1]) else int(run_min.iloc[-1])
+    state.update((int(n[-1]), last_max, last_min))
+    yield out
+
+
+def running_state(stream: DataFrame, key: str = "name", order: Sequence[str] = ("seq",),
+                  passthrough: Sequence[str] = ("seq", "name"), value: str | None = None
+                  ) -> DataFrame:
+    """Per row: ``passthrough`` columns, ``n`` so far and, with ``value``,
+    ``max_v``/``min_v`` so far over its non-null values."""
+    order, passthrough = list(order), list(passthrough)
+    needed = list(dict.fromkeys(passthrough + order + ([value] if value else [])))
+    keyed = stream.select(*needed, F.col(key).isNull().alias("_key_null"),
+                          F.coalesce(F.col(key), F.lit("")).alias("_key"))
+    fields = [stream.schema[c] for c in passthrough] + [T.StructField("n", T.LongType())]
+    if value:
+        fields += [T.StructField("max_v", T.LongType()), T.StructField("min_v", T.LongType())]
+    out_schema = T.StructType(fields)
+
+    def fold(k, chunks, state):
+        return _fold(k, chunks, state, order, passthrough, value)
+
+    by_value(_fold)
+    return keyed.groupBy("_key_null", "_key").applyInPandasWithState(
+        fold, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def running_count_stream(stream: DataFrame, key: str = "name",
+                         order: Sequence[str] = ("seq", "partition", "offset"),
+                         passthrough: Sequence[str] = ("seq", "partition", "offset", "name")
+                         ) -> DataFrame:
+    """Per record: n, the number of records of its key so far."""
+    return running_state(stream, key, order, passthrough)
+
+
+def rolling_extremes_stream(stream: DataFrame, key: str = "name", value: str = "age",
+                            order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Per record: n, max_age and min_age of its key so far."""
+    res = running_state(stream, key, order, ("seq", key), value)
+    return res.select("seq", key, "n", F.col("max_v").cast("int").alias("max_age"),
+                      F.col("min_v").cast("int").alias("min_age"))
