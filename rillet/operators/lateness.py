@@ -91,21 +91,24 @@ def _position(order: Order) -> Column:
 
 
 def on_time_triggers(classified: DataFrame, size: int, delay: int, order: Order,
-                     ts: str = "ts_ms", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
-                     ) -> DataFrame:
+                     ts: str = "ts_ms", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                     extra_ends: DataFrame | None = None) -> DataFrame:
     """Per window end bucket ``k = end / size``: the first row with ``ts - d >= end``.
 
     Returns ``(_k, _trigger)`` where ``_trigger`` is the arrival-position
     struct of that row, or null when event time never reaches the end.
-    Only ends of windows with on-time rows are looked up.
+    Ends of windows with on-time rows are looked up, plus ``extra_ends``
+    (a ``_k`` column), such as the open windows a stream carries in state.
     """
     bucket = F.expr(f"(`{ts}` - {delay} - pmod(`{ts}` - {delay}, {size})) div {size}")
     rows = classified.select(bucket.alias("_k"), _position(order).alias("_first"))
     firsts = rows.groupBy("_k").agg(F.min("_first").alias("_first"))
     ends = (classified.filter(F.col("class") == ON_TIME)
             .select(F.expr(f"window_end_ms div {size}").alias("_k"))
-            .distinct()
-            .select("_k", F.lit(None).cast(firsts.schema["_first"].dataType).alias("_first")))
+            .distinct())
+    if extra_ends is not None:
+        ends = ends.unionByName(extra_ends.select("_k"))
+    ends = ends.select("_k", F.lit(None).cast(firsts.schema["_first"].dataType).alias("_first"))
     keyed = (firsts.unionByName(ends).groupBy("_k").agg(F.min("_first").alias("_first"))
              .withColumn("_neg_k", -F.col("_k")))
     # Blocks on -k come from the event-time range of the rows: buckets run

@@ -62,3 +62,33 @@ def test_rolling_extremes_stream_equals_table(spark, small_dir, scratch_dir):
     got = rowcompare.rows_of(spark.table("extremes_out").collect())
     expected = rowcompare.rows_of(record_jobs.rolling_extremes_stream(spark, small_dir).collect())
     assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
+
+
+def test_window_stream_matches_table_across_batches_and_restart(spark, small_dir, scratch_dir):
+    from rillet.streaming import windows as stream_windows
+
+    src = os.path.join(scratch_dir, "in")
+    wire = os.path.join(small_dir, "wire_records.parquet")
+    job = stream_windows.WindowJob(
+        firings=os.path.join(scratch_dir, "firings"), late=os.path.join(scratch_dir, "late"),
+        state_dir=os.path.join(scratch_dir, "state"), checkpoint=os.path.join(scratch_dir, "ckpt"))
+
+    def run():
+        stream = stream_topic.distinct_stream_records(tp.file_stream(spark, src, 1))
+        recs = tp.accepted(tp.decode(stream)).select("seq", "partition", "offset", "name",
+                                                     "tag", "ts_ms")
+        stream_windows.start(recs, job).awaitTermination(600)
+
+    split_by_seq(wire, src, parts=5, start=0, stop=2)
+    run()
+    split_by_seq(wire, src, parts=5, start=2, stop=5)
+    run()
+    got = rowcompare.rows_of(stream_windows.all_firings(spark, job).collect())
+    expected = rowcompare.rows_of(topic_jobs.topic_window_count_job(spark, small_dir).collect())
+    assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
+    late = rowcompare.rows_of(read_batches(spark, job.late).select("seq").collect())
+    assert late == rowcompare.rows_of(topic_jobs.topic_late_rows(spark, small_dir)
+                                      .select("seq").collect())
+    table = rowcompare.rows_of(stream_windows.current_results(
+        stream_windows.all_firings(spark, job)).collect())
+    assert table == rowcompare.rows_of(topic_jobs.window_result_upsert(spark, small_dir).collect())
