@@ -56,6 +56,25 @@ def window_reduce(df: DataFrame, key: str = "name", size: int = 1000, ts: str =
                       F.col("_last.tag").alias("tag"))
 
 
+def tumbling_count_watermarked(df: DataFrame, key: str = "name", size_ms: int = 1000,
+                               delay: str = "2 seconds", ts: str = "ts_ms") -> DataFrame:
+    """Per-key window counts under the engine's own event-time watermark.
+
+    The fast path for streams: Spark's ``withWatermark`` keeps only windows
+    within ``delay`` of the highest event time seen in earlier micro-batches
+    and drops rows behind it; in append mode each window is emitted once,
+    when the watermark passes its end. On a table (one batch) nothing is
+    behind the watermark and the result equals :func:`tumbling_count`.
+    """
+    timed = df.filter(F.col(ts).isNotNull()).withColumn("_event_time",
+                                                        F.timestamp_millis(F.col(ts)))
+    counted = (timed.withWatermark("_event_time", delay)
+               .groupBy(key, F.window("_event_time", f"{size_ms} milliseconds").alias("_w"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    return counted.select(key, F.unix_millis(F.col("_w.start")).alias("window_start_ms"),
+                          F.unix_millis(F.col("_w.end")).alias("window_end_ms"), "n")
+
+
 def window_rows(df: DataFrame, key: str = "name", size: int = 1000, ts: str = "ts_ms",
                 seq: str = "seq") -> DataFrame:
     """Each window's row count and its seq values in ascending order."""

@@ -162,6 +162,11 @@ def tumbling_count(spark: SparkSession, data_dir: str, size: int = 1000) -> Data
     return windows.tumbling_count(person_records(spark, data_dir), size=size)
 
 
+def tumbling_count_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window counts under the engine watermark (one batch: nothing dropped)."""
+    return windows.tumbling_count_watermarked(person_records(spark, data_dir))
+
+
 def window_reduce(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
     return windows.window_reduce(person_records(spark, data_dir), size=size)
 

@@ -92,3 +92,23 @@ def test_window_stream_matches_table_across_batches_and_restart(spark, small_dir
     table = rowcompare.rows_of(stream_windows.current_results(
         stream_windows.all_firings(spark, job)).collect())
     assert table == rowcompare.rows_of(topic_jobs.window_result_upsert(spark, small_dir).collect())
+
+
+def test_watermarked_count_drops_only_late_rows(spark, small_dir, scratch_dir):
+    from rillet.operators import windows
+
+    src = os.path.join(scratch_dir, "people")
+    split_by_seq(os.path.join(small_dir, "person_records.parquet"), src, parts=4)
+    stream = spark.readStream.schema(PERSON).option("maxFilesPerTrigger", 1).parquet(src)
+    q = (windows.tumbling_count_watermarked(stream).writeStream.format("memory")
+         .queryName("wm_counts").outputMode("append")
+         .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    got = {(r["name"], r["window_start_ms"]): r["n"] for r in spark.table("wm_counts").collect()}
+    full = {(r["name"], r["window_start_ms"]): r["n"]
+            for r in record_jobs.tumbling_count(spark, small_dir).collect()}
+    assert got and all(k in full and 0 < n <= full[k] for k, n in got.items())
+    table = {(r["name"], r["window_start_ms"]): r["n"]
+             for r in record_jobs.tumbling_count_watermarked(spark, small_dir).collect()}
+    assert table == full
