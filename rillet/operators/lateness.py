@@ -56,7 +56,7 @@ def with_high_water(df: DataFrame, order: Order = ("seq",), ts: str = "ts_ms",
     timed = df.filter(F.col(ts).isNotNull())
     scanned = prefix_scan(timed, [], list(order), [Scan(out, "max", F.col(ts), inclusive=False)],
                           bounds=bounds)
-    return scanned.drop("_scan_block", "_scan_row")
+    return scanned.drop("_scan_block")
 
 
 def watermark(df: DataFrame, delay_ms: int = 0, order: Order = ("seq",), ts: str = "ts_ms"

@@ -21,19 +21,21 @@ from rillet.plans.scan import DEFAULT_ROWS_PER_BLOCK, Scan, position_key, prefix
 Order = Sequence[str | Column]
 
 
-def _first_row(payload: Sequence[str]) -> Column:
+def _first_row(payload: Sequence[str], order: Order) -> Column:
     """Struct that a running ``min`` turns into the segment's first row."""
-    return F.struct(*position_key(), *[F.col(f"`{c}`").alias(c) for c in payload])
+    return F.struct(*position_key(order), *[F.col(f"`{c}`").alias(c) for c in payload])
 
 
-def _extreme_row(value: str, payload: Sequence[str], highest: bool) -> Column:
-    """Struct that a running max/min turns into the row with the extreme value.
+def _extreme_row(value: str, payload: Sequence[str], highest: bool, order: Order) -> Column:
+    """Struct that a running ``min`` turns into the row with the extreme value.
 
-    The earliest row wins a tie; rows with a null value never win.
+    The highest value is the lowest negated one. The earliest row wins a
+    tie; rows with a null value never win.
     """
-    fields = [F.col(f"`{value}`").alias("_value"), *position_key(negate=highest),
+    v = F.col(f"`{value}`").cast("bigint")
+    fields = [(-v if highest else v).alias("_value"), *position_key(order),
               *[F.col(f"`{c}`").alias(c) for c in payload]]
-    return F.when(F.col(f"`{value}`").isNotNull(), F.struct(*fields))
+    return F.when(v.isNotNull(), F.struct(*fields))
 
 
 def with_rolling(df: DataFrame, key: str | Sequence[str], order: Order,
@@ -63,7 +65,7 @@ def rolling_min(df: DataFrame, key: str = "name", value: str = "age",
 
 
 def _rolling_extreme(df, key, value, order, carry, op, **kw):
-    scans = [Scan("_agg", op, F.col(value)), Scan("_first", "min", _first_row(carry))]
+    scans = [Scan("_agg", op, F.col(value)), Scan("_first", "min", _first_row(carry, order))]
     out = with_rolling(df, key, order, scans, **kw)
     replaced = {value: F.col("_agg").alias(value),
                 **{c: F.col("_first")[c].alias(c) for c in carry}}
@@ -79,8 +81,8 @@ def rolling_extreme_by(df: DataFrame, key: str = "name", value: str = "age",
     The earliest row wins ties, a null value never wins, and until a key has
     a non-null value the key's first row is chosen.
     """
-    scans = [Scan("_best", "max" if highest else "min", _extreme_row(value, payload, highest)),
-             Scan("_first", "min", _first_row(payload))]
+    scans = [Scan("_best", "min", _extreme_row(value, payload, highest, order)),
+             Scan("_first", "min", _first_row(payload, order))]
     res = with_rolling(df, key, order, scans, **kw)
     best, first = F.col("_best"), F.col("_first")
     chosen = F.struct(*[F.when(best.isNotNull(), best[c]).otherwise(first[c]).alias(c)
@@ -108,7 +110,7 @@ def rolling_reduce(df: DataFrame, key: str = "name", order: Order = ("seq",),
                    first: Sequence[str] = ("tag",), **kw) -> DataFrame:
     """Fold in arrival order: ``first`` columns keep the key's first value,
     the others are the current row's (the latest)."""
-    scans = [Scan("_first", "min", _first_row(first))]
+    scans = [Scan("_first", "min", _first_row(first, order))]
     out = with_rolling(df, key, order, scans, **kw)
     replaced = {c: F.col("_first")[c].alias(c) for c in first}
     return out.select(*[replaced.get(c, F.col(f"`{c}`")) for c in df.columns])

@@ -24,9 +24,10 @@ are already partitioned, so only the summary moves again. The result equals
 a single ordered pass for any associative aggregate.
 
 Supported aggregates (``op``): ``max``, ``min``, ``sum`` and ``count``.
-Arg-max, arg-min and "first row" scans are ``max``/``min`` over structs
-that lead with the value and end with the row's position, see
-:func:`position_key`.
+"First row", arg-min and arg-max scans are ``min`` over structs that hold
+the order columns after the value (arg-max negates the value), see
+:func:`position_key`. Block totals are aggregated from the input rows with
+map-side combine, so each scan sorts the rows once.
 """
 
 from __future__ import annotations
@@ -38,7 +39,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_scan_block"
-ROW = "_scan_row"
 KEY = "_scan_key"
 
 DEFAULT_ROWS_PER_BLOCK = 1 << 17
@@ -48,9 +48,8 @@ DEFAULT_ROWS_PER_BLOCK = 1 << 17
 class Scan:
     """One running aggregate.
 
-    ``expr`` is evaluated per row and may use :data:`BLOCK` and :data:`ROW`
-    (the row's position in scan order). ``inclusive`` includes the current
-    row; otherwise only strictly earlier rows count.
+    ``expr`` is evaluated per row. ``inclusive`` includes the current row;
+    otherwise only strictly earlier rows count.
     """
 
     name: str
@@ -59,15 +58,15 @@ class Scan:
     inclusive: bool = True
 
 
-def position_key(negate: bool = False) -> list[Column]:
+def position_key(order) -> list[Column]:
     """The row's position in scan order as struct fields (earlier is smaller).
 
-    With ``negate`` the fields are negated, so that a ``max`` prefers the
-    earlier of two rows with equal leading fields.
+    A ``min`` over structs that carry these fields after a value prefers the
+    earlier of two rows with equal values. Rows equal on every order column
+    are interchangeable.
     """
-    if negate:
-        return [(-F.col(BLOCK)).alias("_b"), (-F.col(ROW)).alias("_r")]
-    return [F.col(BLOCK).alias("_b"), F.col(ROW).alias("_r")]
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    return [c.alias(f"_o{i}") for i, c in enumerate(cols)]
 
 
 def _window_agg(op: str, c: Column) -> Column:
@@ -145,7 +144,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
     aggregation pass over the first order column when not given.
 
     The output keeps the input columns and adds the scan columns plus
-    :data:`BLOCK` and :data:`ROW`, the row's position in scan order.
+    :data:`BLOCK`.
     """
     if rows_per_block < 2:
         raise ValueError("rows_per_block must be at least 2")
@@ -162,10 +161,9 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
                   .drop("_axis_rel"))
     part = ([KEY] if keys else []) + [BLOCK]
 
-    # Level 1: positions and running aggregates inside each (key, block).
+    # Level 1: running aggregates inside each (key, block).
     w_pos = Window.partitionBy(*part).orderBy(*order_cols)
-    ranked = with_block.withColumn(ROW, F.row_number().over(w_pos))
-    values = ranked.select("*", *[s.expr.alias(f"_v_{s.name}") for s in scans])
+    values = with_block.select("*", *[s.expr.alias(f"_v_{s.name}") for s in scans])
     w_inc = w_pos.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_exc = w_pos.rowsBetween(Window.unboundedPreceding, -1)
     local = values.select(
@@ -173,9 +171,10 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
         *[_window_agg(s.op, F.col(f"_v_{s.name}")).over(w_inc if s.inclusive else w_exc)
           .alias(f"_l_{s.name}") for s in scans])
 
-    # Level 2: block totals (no new shuffle: local is hashed on the same
-    # columns), then an exclusive running aggregate over each key's blocks.
-    totals = local.groupBy(*part).agg(
+    # Level 2: block totals, aggregated from the rows with map-side combine
+    # (no second sort), then an exclusive running aggregate over each key's
+    # blocks.
+    totals = values.groupBy(*part).agg(
         *[_window_agg(s.op, F.col(f"_v_{s.name}")).alias(f"_t_{s.name}") for s in scans])
     merge_ops = {s.name: ("sum" if s.op == "count" else s.op) for s in scans}
     if n_blocks > rows_per_block:
@@ -207,4 +206,4 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
         *[F.col(f"`{c}`") for c in df.columns],
         *[_combine(s.op, F.col(f"_p_{s.name}"), F.col(f"_l_{s.name}")).alias(s.name)
           for s in scans],
-        F.col(BLOCK), F.col(ROW))
+        F.col(BLOCK))
