@@ -20,6 +20,9 @@ from rillet.plans.scan import DEFAULT_ROWS_PER_BLOCK, Scan, position_key, prefix
 
 Order = Sequence[str | Column]
 
+# Largest per-shard table (rows) that first_record_latch broadcasts.
+BROADCAST_SHARDS = 100_000
+
 
 def _first_row(payload: Sequence[str], order: Order) -> Column:
     """Struct that a running ``min`` turns into the segment's first row."""
@@ -167,13 +170,15 @@ def first_record_latch(df: DataFrame, shards: int = 1, seq: str = "seq",
     """Replace each record by the first record of its shard (``seq mod shards``).
 
     The shard's first row is a grouped ``min`` (map-side combined) joined
-    back by broadcast: the table has exactly ``shards`` rows.
+    back; the table has at most ``shards`` rows, so it is broadcast when
+    that bound is small and shuffled otherwise.
     """
     shard = F.pmod(F.col(seq), F.lit(shards)).cast("int")
     keyed = df.select("*", shard.alias("shard"))
     firsts = keyed.groupBy("shard").agg(
         F.min(F.struct(F.col(seq).alias("first_seq"), *[F.col(c) for c in fields]))
         .alias("_first"))
-    joined = keyed.join(F.broadcast(firsts), "shard")
+    small = F.broadcast(firsts) if shards <= BROADCAST_SHARDS else firsts
+    joined = keyed.join(small, "shard")
     return joined.select(seq, "shard", F.col("_first.first_seq").alias("first_seq"),
                          *[F.col(f"_first.{c}").alias(c) for c in fields])

@@ -24,9 +24,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
      .save(path))
 
 
-def read_batches(spark, path: str, fmt: str = "parquet") -> DataFrame:
-    """Everything written by :func:`write_batch`, without the batch column."""
-    return spark.read.format(fmt).load(path).drop(BATCH_COLUMN)
+def read_batches(spark, path: str, fmt: str = "parquet", schema: str | None = None,
+                 keep_batch: bool = False) -> DataFrame:
+    """Everything written by :func:`write_batch`.
+
+    Give ``schema`` (without the batch column) when every batch may have been
+    empty: empty batches leave no files to infer a schema from.
+    """
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(f"{schema}, {BATCH_COLUMN} bigint")
+    df = reader.load(path)
+    return df if keep_batch else df.drop(BATCH_COLUMN)
 
 
 def write_text(df: DataFrame, path: str, column: str = "line", mode: str = "overwrite",

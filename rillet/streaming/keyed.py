@@ -92,3 +92,48 @@ def rolling_extremes_stream(stream: DataFrame, key: str = "name", value: str = "
     res = running_state(stream, key, order, ("seq", key), value)
     return res.select("seq", key, "n", F.col("max_v").cast("int").alias("max_age"),
                       F.col("min_v").cast("int").alias("min_age"))
+
+
+SNAPSHOT_STATE = T.StructType([
+    T.StructField("n", T.LongType()),
+    T.StructField("first_seq", T.LongType()),
+    T.StructField("last_seq", T.LongType()),
+    T.StructField("deadline_ms", T.LongType()),
+])
+
+SNAPSHOT_OUT = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("first_seq", T.LongType()),
+    T.StructField("last_seq", T.LongType()),
+    T.StructField("deadline_ms", T.LongType()),
+])
+
+
+def _snapshot(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState,
+              order: list[str], delay_ms: int) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+    n0, first0, _, _ = state.get if state.exists else (0, None, None, None)
+    first_seq = int(pdf["seq"].iloc[0]) if first0 is None else first0
+    last = pdf.iloc[-1]
+    new = (n0 + len(pdf), first_seq, int(last["seq"]), int(last["_arrival_ms"]) + delay_ms)
+    state.update(new)
+    name = None if key[0] else key[1]
+    yield pd.DataFrame([(name, *new)], columns=[f.name for f in SNAPSHOT_OUT.fields])
+
+
+def key_state_changes(stream: DataFrame, key: str = "name", delay_ms: int = 1000,
+                      order: Sequence[str] = ("seq", "partition", "offset")) -> DataFrame:
+    """Per micro-batch, the new state of every name that received records:
+    n, first_seq, last_seq and the deadline its latest record stored."""
+    order = list(order)
+    keyed = stream.select(*order, F.unix_millis(F.col("timestamp")).alias("_arrival_ms"),
+                          F.col(key).isNull().alias("_key_null"),
+                          F.coalesce(F.col(key), F.lit("")).alias("_key"))
+
+    def fold(k, chunks, state):
+        return _snapshot(k, chunks, state, order, delay_ms)
+
+    by_value(_snapshot)
+    return keyed.groupBy("_key_null", "_key").applyInPandasWithState(
+        fold, SNAPSHOT_OUT, SNAPSHOT_STATE, "append", GroupStateTimeout.NoTimeout)

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.sinks.batches import write_batch
+from rillet.sinks.batches import BATCH_COLUMN, write_batch
 from rillet.sources import topic as tp
-from rillet.streaming.keyed import running_count_stream
+from rillet.streaming.keyed import key_state_changes, running_count_stream
 
 # How long after its broker time a redelivered copy can still arrive.
 DEFAULT_REDELIVERY_HORIZON = "1 hour"
@@ -105,3 +106,32 @@ def table_sql_stream(stream: DataFrame, spark, topic: str = tp.DEFAULT_TOPIC,
 def projection(records: DataFrame) -> DataFrame:
     """The name, age, tag projection of decoded records, for a console sink."""
     return records.select("name", "age", "tag")
+
+
+def start_state_snapshot(stream: DataFrame, table: str, checkpoint: str,
+                         topic: str = tp.DEFAULT_TOPIC, delay_ms: int = 1000,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Keep a queryable table of each name's keyed state, upserted per batch.
+
+    Each micro-batch appends the new state of the names it changed into its
+    own batch partition (a retry replaces it); :func:`state_snapshot` reads
+    the table with the latest row per name winning, which is the upserted
+    table.
+    """
+    decoded = tp.decode(distinct_stream_records(stream, topic))
+    records = decoded.filter(F.col("reason").isNull())
+    changes = key_state_changes(records, delay_ms=delay_ms)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table, batch_id)
+
+    writer = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def state_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The current state per name: its row from the latest batch that changed it."""
+    rows = spark.read.parquet(table)
+    latest = F.max_by(F.struct("n", "first_seq", "last_seq", "deadline_ms"), F.col(BATCH_COLUMN))
+    return rows.groupBy("name").agg(latest.alias("s")).select(
+        "name", "s.n", "s.first_seq", "s.last_seq", "s.deadline_ms")

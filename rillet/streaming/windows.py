@@ -78,14 +78,25 @@ def _previous_version(spark: SparkSession, job: WindowJob, batch_id: int):
     return row[0][BATCH_COLUMN], row[0]["high_water"]
 
 
+WINDOW_STATE = "name string, window_start_ms bigint, window_end_ms bigint, n bigint, fired boolean"
+FIRING = "name string, window_start_ms bigint, window_end_ms bigint, n bigint, trigger_seq bigint"
+
+
 def _open_windows(spark: SparkSession, job: WindowJob, version) -> DataFrame:
-    schema = "name string, window_start_ms bigint, window_end_ms bigint, n bigint, fired boolean"
     if version is None:
-        return spark.createDataFrame([], schema)
-    return (spark.read.parquet(job.windows_path)
+        return spark.createDataFrame([], WINDOW_STATE)
+    # An empty version has no files, so the schema is given, not inferred.
+    return (read_batches(spark, job.windows_path, schema=WINDOW_STATE, keep_batch=True)
             .filter(F.col(BATCH_COLUMN) == version).drop(BATCH_COLUMN))
 
 
+def _with_window_columns(left: DataFrame, right: DataFrame, columns: list[str],
+                         how: str = "left") -> DataFrame:
+    """Join ``columns`` of ``right`` onto ``left`` by window, a null name matching a null."""
+    on = [left[c].eqNullSafe(right[c]) for c in WINDOW_KEY]
+    return left.join(right, on, how).select(left["*"], *[right[c] for c in columns])
+
+
 def process_batch(batch: DataFrame, batch_id: int, job: WindowJob) -> None:
     """Classify one micro-batch, emit its firings and late rows, advance state."""
     spark = batch.sparkSession
@@ -108,7 +119,11 @@ def process_batch(batch: DataFrame, batch_id: int, job: WindowJob) -> None:
         F.count(F.lit(1)).alias("n_batch"),
         F.sum((F.col("class") == lt.ON_TIME).cast("bigint")).alias("n_on_time"),
         F.sum((F.col("class") == lt.LATE_ACCEPTED).cast("bigint")).alias("n_late"))
-    merged = (state.join(batch_counts, WINDOW_KEY, "full_outer")
+    # Null-safe window key: a null name is a key of its own.
+    on = [state[c].eqNullSafe(batch_counts[c]) for c in WINDOW_KEY]
+    merged = (state.join(batch_counts, on, "full_outer")
+              .select(*[F.coalesce(state[c], batch_counts[c]).alias(c) for c in WINDOW_KEY],
+                      "n", "fired", "n_batch", "n_on_time", "n_late")
               .select(*WINDOW_KEY, F.coalesce("n", F.lit(0)).alias("n_prev"),
                       F.coalesce("fired", F.lit(False)).alias("fired_prev"),
                       F.coalesce("n_batch", F.lit(0)).alias("n_batch"),
@@ -129,8 +144,8 @@ def process_batch(batch: DataFrame, batch_id: int, job: WindowJob) -> None:
     # Late firings: running count per window on top of the stored count.
     running = prefix_scan(counted, ["name", "window_start_ms"], list(job.order),
                           [Scan("_n", "count", F.lit(1))])
-    late_firings = (running.filter(F.col("class") == lt.LATE_ACCEPTED)
-                    .join(merged.select(*WINDOW_KEY, "n_prev"), WINDOW_KEY, "left")
+    late_firings = (_with_window_columns(running.filter(F.col("class") == lt.LATE_ACCEPTED),
+                                         merged, ["n_prev"])
                     .select(*WINDOW_KEY, (F.col("n_prev") + F.col("_n")).cast("bigint").alias("n"),
                             F.col("seq").cast("bigint").alias("trigger_seq")))
     write_batch(fired_now.unionByName(late_firings), job.firings, batch_id)
@@ -141,7 +156,7 @@ def process_batch(batch: DataFrame, batch_id: int, job: WindowJob) -> None:
     seen = [v for v in (m_prev, m_new) if v is not None]
     m_next = max(seen) if seen else None
     fired_keys = fired_now.select(*WINDOW_KEY, F.lit(True).alias("_fired_now"))
-    next_state = (merged.join(fired_keys, WINDOW_KEY, "left")
+    next_state = (_with_window_columns(merged, fired_keys, ["_fired_now"])
                   .select(*WINDOW_KEY, (F.col("n_prev") + F.col("n_batch")).alias("n"),
                           (F.col("fired_prev") | F.col("_fired_now").isNotNull()
                            | (F.col("n_late") > 0)).alias("fired")))
@@ -174,7 +189,7 @@ def flush(spark: SparkSession, job: WindowJob) -> DataFrame:
 
 def all_firings(spark: SparkSession, job: WindowJob) -> DataFrame:
     """Every firing written so far plus the end-of-input flush."""
-    return read_batches(spark, job.firings).unionByName(flush(spark, job))
+    return read_batches(spark, job.firings, schema=FIRING).unionByName(flush(spark, job))
 
 
 def current_results(firings: DataFrame) -> DataFrame:

@@ -112,3 +112,44 @@ def test_watermarked_count_drops_only_late_rows(spark, small_dir, scratch_dir):
     table = {(r["name"], r["window_start_ms"]): r["n"]
              for r in record_jobs.tumbling_count_watermarked(spark, small_dir).collect()}
     assert table == full
+
+
+def test_state_snapshot_stream_equals_table(spark, small_dir, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    table = os.path.join(scratch_dir, "state_table")
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    wire = os.path.join(small_dir, "wire_records.parquet")
+    split_by_seq(wire, src, parts=4, start=0, stop=2)
+    stream_topic.start_state_snapshot(tp.file_stream(spark, src, 1), table, ckpt) \
+        .awaitTermination(300)
+    split_by_seq(wire, src, parts=4, start=2, stop=4)
+    stream_topic.start_state_snapshot(tp.file_stream(spark, src, 1), table, ckpt) \
+        .awaitTermination(300)
+    got = rowcompare.rows_of(stream_topic.state_snapshot(spark, table).collect())
+    expected = rowcompare.rows_of(topic_jobs.keyed_state_snapshot(spark, small_dir).collect())
+    assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
+
+
+def test_window_stream_one_row_per_batch_with_null_key(spark, scratch_dir):
+    from test_golden import TRACE
+
+    from rillet.operators import lateness
+    from rillet.streaming import windows as stream_windows
+
+    rows = [(s, n, 0, ts, t) for s, n, t, ts in TRACE] + [(11, None, 0, 2600, "7"),
+                                                          (12, None, 0, 2700, "8")]
+    src = os.path.join(scratch_dir, "rows")
+    for i, row in enumerate(rows):
+        path = os.path.join(src, f"row-{i:03d}")
+        spark.createDataFrame([row], PERSON).write.parquet(path)
+    stream = spark.readStream.schema(PERSON).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(src)
+    job = stream_windows.WindowJob(
+        firings=os.path.join(scratch_dir, "firings"), late=os.path.join(scratch_dir, "late"),
+        state_dir=os.path.join(scratch_dir, "state"), checkpoint=os.path.join(scratch_dir, "ckpt"),
+        order=("seq",))
+    stream_windows.start(stream, job).awaitTermination(600)
+    got = rowcompare.rows_of(stream_windows.all_firings(spark, job).collect())
+    table = spark.createDataFrame(rows, PERSON)
+    expected = rowcompare.rows_of(lateness.allowed_lateness(table).collect())
+    assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
