@@ -186,7 +186,7 @@ def test_utf8_replacement_matches_python(spark, data_dir):
 def test_log_layout(spark):
     import datetime as dt
 
-    rows = [(1, dt.datetime(2022, 3, 9, 14, 42, 0, 1000), "WARN", "LogBackTest", "logbackQuickTest",
+    rows = [(1, dt.datetime(2022, 3, 9, 14, 42, 0, 1000), "WARN", "app.Main", "run",
              23, "main", "hello", []),
             (2, dt.datetime(2022, 3, 9, 14, 42, 0, 1000), "INFO", "C", None, None, "t 1",
              "a {} b {} c {}", ["x", None]),
@@ -196,7 +196,7 @@ def test_log_layout(spark):
                                      "method string, line_no int, thread string, template string, "
                                      "args array<string>")
     lines = {r["seq"]: r["line"] for r in df.select("seq", event_line().alias("line")).collect()}
-    assert lines[1] == ("[WARN ] 2022-03-09 14:42:00.001 class:LogBackTest method:logbackQuickTest "
+    assert lines[1] == ("[WARN ] 2022-03-09 14:42:00.001 class:app.Main method:run "
                         "level_number:23 thread:main msg:hello ")
     assert lines[2].endswith("method:? level_number:? thread:t 1 msg:a x b null c {} ")
     assert lines[3].endswith("msg:{}{x} ")
