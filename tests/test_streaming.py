@@ -153,3 +153,32 @@ def test_window_stream_one_row_per_batch_with_null_key(spark, scratch_dir):
     table = spark.createDataFrame(rows, PERSON)
     expected = rowcompare.rows_of(lateness.allowed_lateness(table).collect())
     assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
+
+
+def test_log_ingest_stream_equals_table(spark, small_dir, scratch_dir):
+    from rillet.plans import logs as log_jobs
+    from rillet.streaming import logs as stream_logs
+
+    src = os.path.join(scratch_dir, "lines")
+    lines = os.path.join(small_dir, "log_lines.parquet")
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(lines)
+    os.makedirs(src)
+    step = table.num_rows // 3 + 1
+    for i in range(3):
+        path = os.path.join(src, f"part-{i}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out, bad = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "quarantine")
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    stream_logs.start_log_ingest(stream_logs.line_stream(spark, src, 1), out, bad, ckpt) \
+        .awaitTermination(300)
+    got = rowcompare.rows_of(read_batches(spark, out).collect())
+    assert got == rowcompare.rows_of(log_jobs.log_ingest(spark, small_dir).collect())
+    rejected = rowcompare.rows_of(read_batches(spark, bad).collect())
+    assert rejected == rowcompare.rows_of(log_jobs.log_ingest_rejects(spark, small_dir).collect())
+    # A restart with no new files reads nothing again.
+    stream_logs.start_log_ingest(stream_logs.line_stream(spark, src, 1), out, bad, ckpt) \
+        .awaitTermination(300)
+    assert rowcompare.rows_of(read_batches(spark, out).collect()) == got
