@@ -182,3 +182,34 @@ def test_log_ingest_stream_equals_table(spark, small_dir, scratch_dir):
     stream_logs.start_log_ingest(stream_logs.line_stream(spark, src, 1), out, bad, ckpt) \
         .awaitTermination(300)
     assert rowcompare.rows_of(read_batches(spark, out).collect()) == got
+
+
+def test_timer_stream_equals_table(spark, small_dir, scratch_dir):
+    from rillet.sources.tables import timer_cancels
+    from rillet.streaming import timers as stream_timers
+
+    src = os.path.join(scratch_dir, "in")
+    wire = os.path.join(small_dir, "wire_records.parquet")
+    job = stream_timers.TimerJob(os.path.join(scratch_dir, "fired"),
+                                 os.path.join(scratch_dir, "deadlines"),
+                                 os.path.join(scratch_dir, "ckpt"))
+    cancels = timer_cancels(spark, small_dir)
+
+    def run():
+        stream = stream_topic.distinct_stream_records(tp.file_stream(spark, src, 1))
+        decoded = tp.decode(stream)
+        recs = decoded.filter("reason is null").select("seq", "partition", "offset",
+                                                        "timestamp", "name")
+        stream_timers.start(recs, cancels, job).awaitTermination(300)
+
+    split_by_seq(wire, src, parts=4, start=0, stop=2)
+    run()
+    split_by_seq(wire, src, parts=4, start=2, stop=4)
+    run()
+    got = rowcompare.rows_of(stream_timers.fired(spark, job).collect())
+    expected = rowcompare.rows_of(topic_jobs.topic_timer_job(spark, small_dir).collect())
+    assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
+    stored = rowcompare.rows_of(stream_timers.deadlines(spark, job).collect())
+    snapshot = rowcompare.rows_of(topic_jobs.keyed_state_snapshot(spark, small_dir)
+                                  .select("name", "deadline_ms").collect())
+    assert stored == snapshot
