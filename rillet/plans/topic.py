@@ -119,3 +119,43 @@ def topic_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_result_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window result table after merging every firing by key."""
     return lateness.window_result_table(_classified(spark, data_dir))
+
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and partition: rows exported, distinct records, redelivered
+    copies, and offsets missing between the lowest and highest seen.
+
+    One grouped pass with map-side combine; distinct offsets are counted
+    exactly.
+    """
+    wire = wire_records(spark, data_dir).select("topic", "partition", "offset")
+    per_offset = wire.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("c"))
+    return per_offset.groupBy("topic", "partition").agg(
+        F.sum("c").alias("rows"),
+        F.count(F.lit(1)).alias("records"),
+        (F.sum("c") - F.count(F.lit(1))).alias("redelivered"),
+        (F.max("offset") - F.min("offset") + 1 - F.count(F.lit(1))).alias("missing_offsets"))
+
+
+LAG_ACCURACY = 10_000
+
+
+def event_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per name: how far event time trails arrival (broker time), in ms.
+
+    records, records arriving before their event time (negative lag), the
+    approximate median and 99th percentile of the lag, and the exact
+    maximum. Percentiles come from a mergeable sketch (relative rank error
+    about 1 / LAG_ACCURACY), so a hot name costs no more memory than a cold
+    one. This is the input for choosing a watermark delay and an allowed
+    lateness.
+    """
+    recs = timed_records(spark, data_dir)
+    lag = (timers.arrival_ms() - F.col("ts_ms")).alias("lag_ms")
+    lagged = recs.select("name", lag)
+    return lagged.groupBy("name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum((F.col("lag_ms") < 0).cast("bigint")).alias("ahead"),
+        F.percentile_approx("lag_ms", 0.5, LAG_ACCURACY).alias("lag_p50_ms"),
+        F.percentile_approx("lag_ms", 0.99, LAG_ACCURACY).alias("lag_p99_ms"),
+        F.max("lag_ms").alias("lag_max_ms"))

@@ -1,5 +1,7 @@
 """Golden cases on small hand-made inputs."""
 
+from pyspark.sql import functions as F
+
 from rillet.functions.logs import event_line
 from rillet.operators import lateness, rolling, routing, transforms, windows
 from rillet.plans.records import records_transform_lines
@@ -200,3 +202,36 @@ def test_log_layout(spark):
                         "level_number:23 thread:main msg:hello ")
     assert lines[2].endswith("method:? level_number:? thread:t 1 msg:a x b null c {} ")
     assert lines[3].endswith("msg:{}{x} ")
+
+
+def test_window_apply_pandas_equals_aggregate(spark, small_dir):
+    from rillet.sources.tables import person_records
+
+    recs = person_records(spark, small_dir)
+    by_fn = windows.window_apply(recs, windows.list_and_count, windows.LIST_AND_COUNT_SCHEMA)
+    by_agg = windows.window_rows(recs)
+
+    def norm(df):
+        return sorted((r["name"] is None, r["name"] or "", r["window_start_ms"], r["n"],
+                       tuple(r["seqs"])) for r in df.collect())
+    assert norm(by_fn) == norm(by_agg)
+
+
+def test_event_lag_profile_against_exact_quantiles(spark, data_dir):
+    import numpy as np
+
+    from rillet.plans import topic
+
+    prof = {r["name"]: r for r in topic.event_lag_profile(spark, data_dir).collect()}
+    recs = topic.timed_records(spark, data_dir).select(
+        "name", (F.unix_millis("timestamp") - F.col("ts_ms")).alias("lag")).toPandas()
+    for name, group in recs.groupby("name", dropna=False):
+        row = prof[None if name != name else name]
+        lags = np.sort(group["lag"].to_numpy())
+        assert row["records"] == len(lags) and row["lag_max_ms"] == lags[-1]
+        assert row["ahead"] == int((lags < 0).sum())
+        for q, col in ((0.5, "lag_p50_ms"), (0.99, "lag_p99_ms")):
+            below = np.searchsorted(lags, row[col], side="left") / len(lags)
+            upto = np.searchsorted(lags, row[col], side="right") / len(lags)
+            slack = 0.01 + 1.0 / len(lags)
+            assert below - slack <= q <= upto + slack
