@@ -34,7 +34,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.windows import window_start
-from rillet.plans.scan import DEFAULT_ROWS_PER_BLOCK, Scan, materialize, prefix_scan
+from rillet.plans import scan
+from rillet.plans.scan import Scan, materialize, prefix_scan
 
 ON_TIME = "on_time"
 LATE_ACCEPTED = "late_accepted"
@@ -91,7 +92,7 @@ def _position(order: Order) -> Column:
 
 
 def on_time_triggers(classified: DataFrame, size: int, delay: int, order: Order,
-                     ts: str = "ts_ms", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                     ts: str = "ts_ms", rows_per_block: int | None = None,
                      extra_ends: DataFrame | None = None) -> DataFrame:
     """Per window end bucket ``k = end / size``: the first row with ``ts - d >= end``.
 
@@ -113,6 +114,7 @@ def on_time_triggers(classified: DataFrame, size: int, delay: int, order: Order,
              .withColumn("_neg_k", -F.col("_k")))
     # Blocks on -k come from the event-time range of the rows: buckets run
     # from the lowest row's to one past the highest row's.
+    rows_per_block = rows_per_block or scan.DEFAULT_ROWS_PER_BLOCK
     span = classified.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
     if span["lo"] is None:
         bounds = (0, 1, 1)

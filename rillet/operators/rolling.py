@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.plans.scan import DEFAULT_ROWS_PER_BLOCK, Scan, position_key, prefix_scan
+from rillet.plans.scan import Scan, position_key, prefix_scan
 
 Order = Sequence[str | Column]
 
@@ -42,7 +42,7 @@ def _extreme_row(value: str, payload: Sequence[str], highest: bool, order: Order
 
 
 def with_rolling(df: DataFrame, key: str | Sequence[str], order: Order,
-                 scans: list[Scan], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                 scans: list[Scan], rows_per_block: int | None = None,
                  bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """Add running aggregates per key (see :class:`rillet.plans.scan.Scan`).
 

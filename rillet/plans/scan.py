@@ -130,7 +130,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
-                scans: list[Scan], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                scans: list[Scan], rows_per_block: int | None = None,
                 bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """Add one column per :class:`Scan`: its running aggregate per segment.
 
@@ -146,11 +146,14 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
     The output keeps the input columns and adds the scan columns plus
     :data:`BLOCK`.
     """
+    if rows_per_block is None:
+        rows_per_block = DEFAULT_ROWS_PER_BLOCK
     if rows_per_block < 2:
         raise ValueError("rows_per_block must be at least 2")
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     axis = order_cols[0]
-    if bounds is None:
+    measured = bounds is None
+    if measured:
         bounds = block_width(df.select(axis.alias("_axis")), "_axis", rows_per_block)
     origin, width, n_blocks = bounds
 
@@ -171,6 +174,14 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
         *[_window_agg(s.op, F.col(f"_v_{s.name}")).over(w_inc if s.inclusive else w_exc)
           .alias(f"_l_{s.name}") for s in scans])
 
+    if measured and n_blocks == 1:
+        # Every row is in block 0, which holds at most about rows_per_block
+        # rows: the local scan is the whole answer.
+        return local.select(
+            *[F.col(f"`{c}`") for c in df.columns],
+            *[_combine(s.op, F.lit(None), F.col(f"_l_{s.name}")).alias(s.name) for s in scans],
+            F.col(BLOCK))
+
     # Level 2: block totals, aggregated from the rows with map-side combine
     # (no second sort), then an exclusive running aggregate over each key's
     # blocks.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import lateness, rolling, timers, transforms
-from rillet.plans.scan import DEFAULT_ROWS_PER_BLOCK, block_width
+from rillet.plans import scan
 from rillet.sources import topic as tp
 from rillet.sources.tables import timer_cancels, wire_records
 
@@ -25,8 +25,8 @@ def seq_bounds(spark: SparkSession, data_dir: str) -> tuple[int, int, int]:
     decoded, de-duplicated records, and gives the same blocks up to the few
     rejected or repeated rows.
     """
-    return block_width(wire_records(spark, data_dir).select("seq"), "seq",
-                       DEFAULT_ROWS_PER_BLOCK)
+    return scan.block_width(wire_records(spark, data_dir).select("seq"), "seq",
+                            scan.DEFAULT_ROWS_PER_BLOCK)
 
 
 def records(spark: SparkSession, data_dir: str, topic: str = tp.DEFAULT_TOPIC) -> DataFrame:

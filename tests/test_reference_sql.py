@@ -44,3 +44,20 @@ def test_job_matches_sql_on_odd_rows(spark, name):
     _, expected = rowcompare.duckdb_rows(reference_sql.load(name), odd)
     got = rowcompare.rows_of(df.collect())
     assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
+
+
+SCAN_JOBS = ["rolling_max_by", "rolling_min", "running_count", "rolling_sum", "watermark",
+             "allowed_lateness", "count_window", "session_window", "topic_window_count_job",
+             "topic_running_count_job", "events_rolling_max_by", "events_late_classes"]
+
+
+@pytest.mark.parametrize("name", SCAN_JOBS)
+def test_scan_jobs_with_many_small_blocks(spark, data_dir, name, monkeypatch):
+    """Tiny blocks force the block-prefix level and its recursion on real data."""
+    from rillet.plans import scan
+
+    monkeypatch.setattr(scan, "DEFAULT_ROWS_PER_BLOCK", 64)
+    df = job(name)(spark, data_dir)
+    _, expected = rowcompare.duckdb_rows(reference_sql.load(name), data_dir)
+    got = rowcompare.rows_of(df.collect())
+    assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
