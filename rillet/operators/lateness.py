@@ -152,11 +152,20 @@ def firings(classified: DataFrame, key: str = "name", size: int = 1000, delay: i
         key, "window_start_ms", "window_end_ms", "n",
         F.col(f"_trigger.{trig_field}").cast("bigint").alias("trigger_seq"))
 
-    running = prefix_scan(counted, [key, "window_start_ms"], list(order),
-                          [Scan("_n", "count", F.lit(1))], bounds=bounds)
-    late_firings = running.filter(F.col("class") == LATE_ACCEPTED).select(
-        key, "window_start_ms", "window_end_ms", F.col("_n").cast("bigint").alias("n"),
-        F.col(trigger).cast("bigint").alias("trigger_seq"))
+    # A late row fires with its window's on-time rows plus the late rows up
+    # to it; on-time rows all arrive before any late row of their window.
+    # Only the late rows are scanned, and the on-time counts joined on.
+    late = counted.filter(F.col("class") == LATE_ACCEPTED)
+    ranked = prefix_scan(late, [key, "window_start_ms"], list(order),
+                         [Scan("_rank", "count", F.lit(1))])
+    on_time_n = on_time.select(F.struct(key).alias("_wk"), "window_start_ms",
+                               F.col("n").alias("_on_time"))
+    late_firings = (ranked.withColumn("_wk", F.struct(key))
+                    .join(on_time_n, ["_wk", "window_start_ms"], "left")
+                    .select(key, "window_start_ms", "window_end_ms",
+                            (F.coalesce(F.col("_on_time"), F.lit(0)) + F.col("_rank"))
+                            .cast("bigint").alias("n"),
+                            F.col(trigger).cast("bigint").alias("trigger_seq")))
     return first_firings.unionByName(late_firings)
 
 
