@@ -126,7 +126,7 @@ def on_time_triggers(classified: DataFrame, size: int, delay: int, order: Order,
         bounds = (-k_hi, width, n_blocks)
     # Suffix minimum over buckets: scan buckets from the latest backwards.
     scanned = prefix_scan(keyed, [], ["_neg_k"], [Scan("_trigger", "min", F.col("_first"))],
-                          rows_per_block, bounds=bounds)
+                          rows_per_block, bounds=bounds, bounds_cover_all=extra_ends is None)
     return scanned.select("_k", "_trigger")
 
 

@@ -41,7 +41,9 @@ from pyspark.sql import functions as F
 BLOCK = "_scan_block"
 KEY = "_scan_key"
 
-DEFAULT_ROWS_PER_BLOCK = 1 << 17
+# Rows per block: one sorted group of about this many rows per task (around
+# 100 MB for narrow rows). 10^12 rows give 10^6 blocks, one recursion level.
+DEFAULT_ROWS_PER_BLOCK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -131,7 +133,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
                 scans: list[Scan], rows_per_block: int | None = None,
-                bounds: tuple[int, int, int] | None = None) -> DataFrame:
+                bounds: tuple[int, int, int] | None = None,
+                bounds_cover_all: bool = True) -> DataFrame:
     """Add one column per :class:`Scan`: its running aggregate per segment.
 
     ``keys`` name the segment columns (nulls form one segment; empty means
@@ -141,7 +144,9 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
     them a distinct position.
 
     ``bounds`` is ``(origin, width, blocks)``; it is measured with one
-    aggregation pass over the first order column when not given.
+    aggregation pass over the first order column when not given. Bounds
+    measured on a superset of the rows cover them all; pass
+    ``bounds_cover_all=False`` when some rows may lie outside them.
 
     The output keeps the input columns and adds the scan columns plus
     :data:`BLOCK`.
@@ -152,8 +157,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
         raise ValueError("rows_per_block must be at least 2")
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     axis = order_cols[0]
-    measured = bounds is None
-    if measured:
+    if bounds is None:
         bounds = block_width(df.select(axis.alias("_axis")), "_axis", rows_per_block)
     origin, width, n_blocks = bounds
 
@@ -174,7 +178,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
         *[_window_agg(s.op, F.col(f"_v_{s.name}")).over(w_inc if s.inclusive else w_exc)
           .alias(f"_l_{s.name}") for s in scans])
 
-    if measured and n_blocks == 1:
+    if bounds_cover_all and n_blocks == 1:
         # Every row is in block 0, which holds at most about rows_per_block
         # rows: the local scan is the whole answer.
         return local.select(
