@@ -78,31 +78,57 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse raw lines: line_id, file, value, the typed fields and ``reason``.
 
     ``reason`` is null for a parsed line, else the first reason that applies.
+    A line is tested against the layout pattern once; the fields of a
+    matching line are then cut at the boundaries the pattern guarantees:
+    fixed widths for the level and timestamp, the next space after the
+    logger, method and line number (which hold no whitespace), the first
+    `` msg:`` after the thread, and the final space after the message.
     """
     v = F.col("value")
     matched = v.rlike(LINE_PATTERN)
+    cut = lines.select("line_id", "file", "value", matched.alias("_ok"))
+
+    def at(name: str, expr: str):
+        return F.expr(expr).alias(name)
+
+    # Positions are 1-based; each start is the previous end plus the width
+    # of the label in between.
+    pos = cut.select(
+        "*",
+        at("_logger_end", "locate(' ', value, 39)"),
+    ).select(
+        "*",
+        at("_method_end", "locate(' ', value, _logger_end + 8)"),
+    ).select(
+        "*",
+        at("_line_end", "locate(' ', value, _method_end + 14)"),
+    ).select(
+        "*",
+        at("_msg_at", "locate(' msg:', value, _line_end + 8)"),
+    )
 
-    def group(i: int):
-        return F.regexp_extract(v, LINE_PATTERN, i)
+    def piece(start: str, end: str):
+        return F.expr(f"substring(value, {start}, ({end}) - ({start}))")
 
-    ts_text = group(2)
+    level = F.rtrim(F.expr("substring(value, 2, 5)"))
+    ts_text = F.expr("substring(value, 9, 23)")
+    ok = F.col("_ok")
     ts_ok = F.try_to_timestamp(ts_text, F.lit(TS_PATTERN)).isNotNull()
-    level = group(1)
     level_ok = level.isin(*LEVELS)
     reason = (F.when(v == "", F.lit(EMPTY))
-              .when(~matched, F.lit(BAD_LAYOUT))
+              .when(~ok, F.lit(BAD_LAYOUT))
               .when(~ts_ok, F.lit(BAD_TIMESTAMP))
               .when(~level_ok, F.lit(BAD_LEVEL)))
-    line_no = group(5)
-    return lines.select(
+    line_no = piece("_method_end + 14", "_line_end")
+    return pos.select(
         "line_id", "file", "value",
-        level.alias("level"),
-        F.when(ts_ok, F.to_timestamp_ntz(ts_text, F.lit(TS_PATTERN))).alias("ts"),
-        group(3).alias("logger"),
-        group(4).alias("method"),
-        F.when(line_no != "?", line_no.try_cast("int")).alias("line_no"),
-        group(6).alias("thread"),
-        group(7).alias("msg"),
+        F.when(ok, level).alias("level"),
+        F.when(ok & ts_ok, F.to_timestamp_ntz(ts_text, F.lit(TS_PATTERN))).alias("ts"),
+        F.when(ok, piece("39", "_logger_end")).alias("logger"),
+        F.when(ok, piece("_logger_end + 8", "_method_end")).alias("method"),
+        F.when(ok & (line_no != "?"), line_no.try_cast("int")).alias("line_no"),
+        F.when(ok, piece("_line_end + 8", "_msg_at")).alias("thread"),
+        F.when(ok, piece("_msg_at + 5", "length(value)")).alias("msg"),
         reason.alias("reason"),
     )
 
