@@ -114,14 +114,18 @@ def on_time_triggers(classified: DataFrame, size: int, delay: int, order: Order,
              .withColumn("_neg_k", -F.col("_k")))
     # Blocks on -k come from the event-time range of the rows: buckets run
     # from the lowest row's to one past the highest row's.
+    # The table holds at most one bucket per row plus one end per row, so the
+    # block count follows from the smaller of the bucket range and 2 * rows.
     rows_per_block = rows_per_block or scan.DEFAULT_ROWS_PER_BLOCK
-    span = classified.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
+    span = classified.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"),
+                          F.count(F.lit(1)).alias("n")).first()
     if span["lo"] is None:
         bounds = (0, 1, 1)
     else:
         k_lo = (span["lo"] - delay) // size
         k_hi = (span["hi"] - delay) // size + 1
-        n_blocks = max(1, math.ceil((k_hi - k_lo + 1) / rows_per_block))
+        distinct = min(k_hi - k_lo + 1, 2 * span["n"])
+        n_blocks = max(1, math.ceil(distinct / rows_per_block))
         width = max(1, math.ceil((k_hi - k_lo + 1) / n_blocks))
         bounds = (-k_hi, width, n_blocks)
     # Suffix minimum over buckets: scan buckets from the latest backwards.
@@ -157,7 +161,7 @@ def firings(classified: DataFrame, key: str = "name", size: int = 1000, delay: i
     # Only the late rows are scanned, and the on-time counts joined on.
     late = counted.filter(F.col("class") == LATE_ACCEPTED)
     ranked = prefix_scan(late, [key, "window_start_ms"], list(order),
-                         [Scan("_rank", "count", F.lit(1))])
+                         [Scan("_rank", "count", F.lit(1))], bounds=bounds)
     on_time_n = on_time.select(F.struct(key).alias("_wk"), "window_start_ms",
                                F.col("n").alias("_on_time"))
     late_firings = (ranked.withColumn("_wk", F.struct(key))
@@ -173,6 +177,11 @@ def allowed_lateness(df: DataFrame, key: str = "name", size: int = 1000, delay:
                      lateness: int = 2000, order: Order = ("seq",), ts: str = "ts_ms",
                      bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """Every firing of every window under allowed lateness."""
+    if bounds is None:
+        first = order[0]
+        axis = F.col(first) if isinstance(first, str) else first
+        bounds = scan.block_width(df.select(axis.alias("_axis")), "_axis",
+                                  scan.DEFAULT_ROWS_PER_BLOCK)
     classified = classify(df, size, delay, lateness, order, ts, bounds=bounds)
     return firings(classified, key, size, delay, order, ts, bounds=bounds)
 
