@@ -213,3 +213,16 @@ def test_timer_stream_equals_table(spark, small_dir, scratch_dir):
     snapshot = rowcompare.rows_of(topic_jobs.keyed_state_snapshot(spark, small_dir)
                                   .select("name", "deadline_ms").collect())
     assert stored == snapshot
+
+
+def test_table_sql_on_stream(spark, small_dir, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    split_by_seq(os.path.join(small_dir, "wire_records.parquet"), src, parts=3)
+    res = stream_topic.table_sql_stream(tp.file_stream(spark, src, 1), spark,
+                                        view="records_stream")
+    q = (res.writeStream.format("memory").queryName("sql_out").outputMode("append")
+         .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    got = rowcompare.rows_of(spark.table("sql_out").collect())
+    assert got == rowcompare.rows_of(topic_jobs.topic_table_sql_job(spark, small_dir).collect())
