@@ -137,3 +137,93 @@ def key_state_changes(stream: DataFrame, key: str = "name", delay_ms: int = 1000
     by_value(_snapshot)
     return keyed.groupBy("_key_null", "_key").applyInPandasWithState(
         fold, SNAPSHOT_OUT, SNAPSHOT_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+ROLLING_STATE = T.StructType([
+    T.StructField("n", T.LongType()),
+    T.StructField("age_sum", T.LongType()),
+    T.StructField("max_age", T.LongType()),
+    T.StructField("min_age", T.LongType()),
+    T.StructField("max_by_seq", T.LongType()),
+    T.StructField("min_by_seq", T.LongType()),
+    T.StructField("first_seq", T.LongType()),
+    T.StructField("first_tag", T.StringType()),
+])
+
+ROLLING_OUT = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("age_sum", T.LongType()),
+    T.StructField("max_age", T.LongType()),
+    T.StructField("min_age", T.LongType()),
+    T.StructField("max_by_seq", T.LongType()),
+    T.StructField("min_by_seq", T.LongType()),
+    T.StructField("first_tag", T.StringType()),
+])
+
+
+def _extreme_by(values: pd.Series, seqs: np.ndarray, best0, best_seq0, highest: bool):
+    """Running extreme value and the seq of the earliest row holding it."""
+    # cummax/cummin leave NaN at null rows: carry the extreme over them.
+    prev = (values.cummax() if highest else values.cummin()).ffill().shift(1)
+    if best0 is not None:
+        prev = prev.fillna(best0).clip(lower=best0) if highest else \
+            prev.fillna(best0).clip(upper=best0)
+    better = values > prev if highest else values < prev
+    better = better | (prev.isna() & values.notna())
+    chosen = pd.Series(np.where(better, seqs, np.nan)).ffill()
+    if best_seq0 is not None:
+        chosen = chosen.fillna(best_seq0)
+    run = values.cummax() if highest else values.cummin()
+    run = run.ffill()
+    if best0 is not None:
+        run = run.fillna(best0).clip(lower=best0) if highest else run.fillna(best0).clip(upper=best0)
+    return run, chosen
+
+
+def _roll(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+          ) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable") \
+        .reset_index(drop=True)
+    s = state.get if state.exists else (0, None, None, None, None, None, None, None)
+    n0, sum0, max0, min0, maxs0, mins0, first_seq0, first_tag0 = s
+    seqs = pdf["seq"].to_numpy(dtype="int64")
+    ages = pd.to_numeric(pdf["age"], errors="coerce").astype("float64")
+    out = pd.DataFrame({"seq": seqs, "name": pdf["name"]})
+    out["n"] = n0 + np.arange(1, len(pdf) + 1, dtype="int64")
+    seen = ages.notna().cumsum() + (0 if sum0 is None else 1)
+    total = ages.fillna(0).cumsum() + (sum0 or 0)
+    out["age_sum"] = total.where(seen > 0).astype("Int64")
+    run_max, by_max = _extreme_by(ages, seqs, max0, maxs0, True)
+    run_min, by_min = _extreme_by(ages, seqs, min0, mins0, False)
+    first_seq = int(seqs[0]) if first_seq0 is None else first_seq0
+    first_tag = pdf["tag"].iloc[0] if first_seq0 is None else first_tag0
+    out["max_age"] = run_max.astype("Int64")
+    out["min_age"] = run_min.astype("Int64")
+    # Before a key's first non-null age the chosen row is its first row.
+    out["max_by_seq"] = by_max.fillna(first_seq).astype("int64")
+    out["min_by_seq"] = by_min.fillna(first_seq).astype("int64")
+    out["first_tag"] = first_tag
+
+    def last(series):
+        v = series.iloc[-1]
+        return None if pd.isna(v) else int(v)
+
+    state.update((int(out["n"].iloc[-1]), last(out["age_sum"]), last(run_max), last(run_min),
+                  last(by_max), last(by_min), first_seq,
+                  None if first_tag is None or (isinstance(first_tag, float) and
+                                                np.isnan(first_tag)) else first_tag))
+    yield out
+
+
+def rolling_stream(stream: DataFrame, key: str = "name") -> DataFrame:
+    """Per record: n, age_sum, max_age, min_age, the seq of the record with the
+    highest and the lowest age so far (earliest on ties, the key's first
+    record until an age is seen), and the key's first tag."""
+    keyed = stream.select("seq", F.col(key).alias("name"), "age", "tag",
+                          F.col(key).isNull().alias("_key_null"),
+                          F.coalesce(F.col(key), F.lit("")).alias("_key"))
+    by_value(_roll)
+    return keyed.groupBy("_key_null", "_key").applyInPandasWithState(
+        _roll, ROLLING_OUT, ROLLING_STATE, "append", GroupStateTimeout.NoTimeout)

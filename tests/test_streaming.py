@@ -226,3 +226,34 @@ def test_table_sql_on_stream(spark, small_dir, scratch_dir):
     q.awaitTermination(300)
     got = rowcompare.rows_of(spark.table("sql_out").collect())
     assert got == rowcompare.rows_of(topic_jobs.topic_table_sql_job(spark, small_dir).collect())
+
+
+def test_rolling_stream_equals_table_operators(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from rillet.operators import rolling
+    from rillet.sources.tables import person_records
+
+    src = os.path.join(scratch_dir, "people")
+    split_by_seq(os.path.join(small_dir, "person_records.parquet"), src, parts=4)
+    stream = spark.readStream.schema(PERSON).option("maxFilesPerTrigger", 1).parquet(src)
+    q = (keyed.rolling_stream(stream).writeStream.format("memory").queryName("rolling_out")
+         .outputMode("append").option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    got = rowcompare.rows_of(spark.table("rolling_out").collect())
+    recs = person_records(spark, small_dir)
+    table = (rolling.rolling_sum(recs).select("seq", "name", "age_sum")
+             .join(rolling.running_count(recs.select("seq", "name")).select("seq", "n"), "seq")
+             .join(rolling.rolling_max(recs).select("seq", F.col("age").alias("max_age")), "seq")
+             .join(rolling.rolling_min(recs).select("seq", F.col("age").alias("min_age")), "seq")
+             .join(rolling.rolling_max_by(recs).select("seq", F.col("by_seq").alias("max_by_seq")),
+                   "seq")
+             .join(rolling.rolling_min_by(recs).select("seq", F.col("by_seq").alias("min_by_seq")),
+                   "seq")
+             .join(rolling.rolling_reduce(recs).select("seq", F.col("tag").alias("first_tag")),
+                   "seq")
+             .select("seq", "name", "n", "age_sum", "max_age", "min_age", "max_by_seq",
+                     "min_by_seq", "first_tag"))
+    expected = rowcompare.rows_of(table.collect())
+    assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
