@@ -38,6 +38,19 @@ def read_batches(spark, path: str, fmt: str = "parquet", schema: str | None = No
     return df if keep_batch else df.drop(BATCH_COLUMN)
 
 
+def drop_batches(spark, path: str, batch_ids) -> None:
+    """Delete the ``batch_id=N`` folders of ``path`` for ``batch_ids``.
+
+    Goes through the Hadoop file system of the path, so it works on any store
+    Spark writes to. Callers pass only batches they wrote themselves.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for batch_id in batch_ids:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+        folder.getFileSystem(conf).delete(folder, True)
+
+
 def write_text(df: DataFrame, path: str, column: str = "line", mode: str = "overwrite",
                partition_by: str | None = None) -> None:
     """Write one text column as lines (overwritten by default)."""

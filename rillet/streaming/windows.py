@@ -13,7 +13,10 @@ micro-batch to the next:
 
 Both are tables versioned by batch id under ``state_dir``: batch ``b``
 reads the latest version before ``b`` and writes version ``b``, so a
-retried batch recomputes and replaces its own version. A window is evicted
+retried batch recomputes and replaces its own version. Versions older than
+the one a batch read are never read again, so a running stream deletes
+those it wrote itself (a restarted stream leaves the earlier run's versions
+in place). A window is evicted
 once ``M - d >= end + L``, when no row can be counted for it any more, so
 the state stays bounded by the windows still within reach of late rows.
 
@@ -36,7 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators import lateness as lt
 from rillet.plans.scan import Scan, materialize, prefix_scan
-from rillet.sinks.batches import BATCH_COLUMN, read_batches, write_batch
+from rillet.sinks.batches import BATCH_COLUMN, drop_batches, read_batches, write_batch
 
 WINDOW_KEY = ["name", "window_start_ms", "window_end_ms"]
 
@@ -97,8 +100,11 @@ def _with_window_columns(left: DataFrame, right: DataFrame, columns: list[str],
     return left.join(right, on, how).select(left["*"], *[right[c] for c in columns])
 
 
-def process_batch(batch: DataFrame, batch_id: int, job: WindowJob) -> None:
-    """Classify one micro-batch, emit its firings and late rows, advance state."""
+def process_batch(batch: DataFrame, batch_id: int, job: WindowJob):
+    """Classify one micro-batch, emit its firings and late rows, advance state.
+
+    Returns the state version the batch read (None for the first batch).
+    """
     spark = batch.sparkSession
     version, m_prev = _previous_version(spark, job, batch_id)
     state = _open_windows(spark, job, version)
@@ -168,12 +174,22 @@ def process_batch(batch: DataFrame, batch_id: int, job: WindowJob) -> None:
                 batch_id)
     if classified.is_cached:
         classified.unpersist()
+    return version
 
 
 def start(records: DataFrame, job: WindowJob, trigger: dict | None = None) -> StreamingQuery:
     """Run the windowed count over a stream of decoded records."""
+    written: list[int] = []  # state versions this run wrote, oldest first
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, job)
+        read = process_batch(batch, batch_id, job)
+        stale = [v for v in written if read is not None and v < read]
+        if stale:
+            drop_batches(batch.sparkSession, job.windows_path, stale)
+            drop_batches(batch.sparkSession, job.high_water_path, stale)
+            written[:] = [v for v in written if v not in stale]
+        if batch_id not in written:
+            written.append(batch_id)
 
     writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", job.checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -149,6 +149,9 @@ def test_window_stream_one_row_per_batch_with_null_key(spark, scratch_dir):
         state_dir=os.path.join(scratch_dir, "state"), checkpoint=os.path.join(scratch_dir, "ckpt"),
         order=("seq",))
     stream_windows.start(stream, job).awaitTermination(600)
+    # One run over 13 batches keeps only the last version and the one it read.
+    for state in (job.windows_path, job.high_water_path):
+        assert len([d for d in os.listdir(state) if d.startswith("batch_id=")]) <= 2
     got = rowcompare.rows_of(stream_windows.all_firings(spark, job).collect())
     table = spark.createDataFrame(rows, PERSON)
     expected = rowcompare.rows_of(lateness.allowed_lateness(table).collect())
