@@ -3,6 +3,7 @@ survive a stop and restart."""
 
 import os
 
+import pytest
 import rowcompare
 from streamfiles import split_by_seq
 
@@ -231,12 +232,14 @@ def test_table_sql_on_stream(spark, small_dir, scratch_dir):
     assert got == rowcompare.rows_of(topic_jobs.topic_table_sql_job(spark, small_dir).collect())
 
 
-def test_rolling_stream_equals_table_operators(spark, small_dir, scratch_dir):
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_rolling_stream_equals_table_operators(spark, scratch_dir, tables):
     from pyspark.sql import functions as F
 
     from rillet.operators import rolling
     from rillet.sources.tables import person_records
 
+    small_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     src = os.path.join(scratch_dir, "people")
     split_by_seq(os.path.join(small_dir, "person_records.parquet"), src, parts=4)
     stream = spark.readStream.schema(PERSON).option("maxFilesPerTrigger", 1).parquet(src)
