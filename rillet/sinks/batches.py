@@ -38,6 +38,18 @@ def read_batches(spark, path: str, fmt: str = "parquet", schema: str | None = No
     return df if keep_batch else df.drop(BATCH_COLUMN)
 
 
+def batch_ids(spark, path: str) -> list[int]:
+    """Batch ids with a ``batch_id=N`` folder under ``path``, ascending (a listing only)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    prefix = f"{BATCH_COLUMN}="
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
+
 def drop_batches(spark, path: str, batch_ids) -> None:
     """Delete the ``batch_id=N`` folders of ``path`` for ``batch_ids``.
 

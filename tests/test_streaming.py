@@ -232,11 +232,28 @@ def test_table_sql_on_stream(spark, small_dir, scratch_dir):
     assert got == rowcompare.rows_of(topic_jobs.topic_table_sql_job(spark, small_dir).collect())
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_rolling_stream_equals_table_operators(spark, scratch_dir, tables):
+def _rolling_table(recs):
+    """Every rolling aggregate of the table operators, one row per record."""
     from pyspark.sql import functions as F
 
     from rillet.operators import rolling
+
+    return (rolling.rolling_sum(recs).select("seq", "name", "age_sum")
+            .join(rolling.running_count(recs.select("seq", "name")).select("seq", "n"), "seq")
+            .join(rolling.rolling_max(recs).select("seq", F.col("age").alias("max_age")), "seq")
+            .join(rolling.rolling_min(recs).select("seq", F.col("age").alias("min_age")), "seq")
+            .join(rolling.rolling_max_by(recs).select("seq", F.col("by_seq").alias("max_by_seq")),
+                  "seq")
+            .join(rolling.rolling_min_by(recs).select("seq", F.col("by_seq").alias("min_by_seq")),
+                  "seq")
+            .join(rolling.rolling_reduce(recs).select("seq", F.col("tag").alias("first_tag")),
+                  "seq")
+            .select("seq", "name", "n", "age_sum", "max_age", "min_age", "max_by_seq",
+                    "min_by_seq", "first_tag"))
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_rolling_stream_equals_table_operators(spark, scratch_dir, tables):
     from rillet.sources.tables import person_records
 
     small_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
@@ -248,18 +265,33 @@ def test_rolling_stream_equals_table_operators(spark, scratch_dir, tables):
          .trigger(availableNow=True).start())
     q.awaitTermination(300)
     got = rowcompare.rows_of(spark.table("rolling_out").collect())
-    recs = person_records(spark, small_dir)
-    table = (rolling.rolling_sum(recs).select("seq", "name", "age_sum")
-             .join(rolling.running_count(recs.select("seq", "name")).select("seq", "n"), "seq")
-             .join(rolling.rolling_max(recs).select("seq", F.col("age").alias("max_age")), "seq")
-             .join(rolling.rolling_min(recs).select("seq", F.col("age").alias("min_age")), "seq")
-             .join(rolling.rolling_max_by(recs).select("seq", F.col("by_seq").alias("max_by_seq")),
-                   "seq")
-             .join(rolling.rolling_min_by(recs).select("seq", F.col("by_seq").alias("min_by_seq")),
-                   "seq")
-             .join(rolling.rolling_reduce(recs).select("seq", F.col("tag").alias("first_tag")),
-                   "seq")
-             .select("seq", "name", "n", "age_sum", "max_age", "min_age", "max_by_seq",
-                     "min_by_seq", "first_tag"))
-    expected = rowcompare.rows_of(table.collect())
+    expected = rowcompare.rows_of(_rolling_table(person_records(spark, small_dir)).collect())
+    assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
+
+
+@pytest.mark.parametrize("tables,rows_per_block", [("sf0.001", None), ("odd", None),
+                                                     ("sf0.001", 64)])
+def test_scanned_rolling_stream_equals_table_across_restart(spark, scratch_dir, tables,
+                                                            rows_per_block):
+    from rillet.sources.tables import person_records
+    from rillet.streaming import rolling as stream_rolling
+
+    small_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    src = os.path.join(scratch_dir, "people")
+    people = os.path.join(small_dir, "person_records.parquet")
+    job = stream_rolling.RollingJob(output=os.path.join(scratch_dir, "out"),
+                                    state=os.path.join(scratch_dir, "state"),
+                                    checkpoint=os.path.join(scratch_dir, "ckpt"),
+                                    rows_per_block=rows_per_block)
+
+    def run():
+        stream = spark.readStream.schema(PERSON).option("maxFilesPerTrigger", 1).parquet(src)
+        stream_rolling.start(stream, job).awaitTermination(300)
+
+    split_by_seq(people, src, parts=4, start=0, stop=2)
+    run()
+    split_by_seq(people, src, parts=4, start=2, stop=4)
+    run()
+    got = rowcompare.rows_of(read_batches(spark, job.output).collect())
+    expected = rowcompare.rows_of(_rolling_table(person_records(spark, small_dir)).collect())
     assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
