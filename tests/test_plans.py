@@ -49,3 +49,30 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "ReadSchema: struct<name:string,ts_ms:bigint>" in plan
     plan = physical_plan(topic.decode_rejects(spark, data_dir))
     assert "EqualTo(topic,people.events)" in plan
+
+
+def test_rolling_stream_batch_plans(spark, small_dir, scratch_dir, monkeypatch):
+    """Each micro-batch of the scanned rolling stream: JVM only, no row pairing."""
+    import os
+
+    from rillet.sources.tables import person_records
+    from rillet.streaming import rolling
+
+    plans = []
+    write = rolling.write_batch
+
+    def capture(df, path, batch_id):
+        plans.append(physical_plan(df))
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(rolling, "write_batch", capture)
+    job = rolling.RollingJob(os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "state"),
+                             os.path.join(scratch_dir, "ckpt"), rows_per_block=64)
+    recs = person_records(spark, small_dir)
+    rolling.process_batch(recs.filter("seq < 500"), 0, job)
+    rolling.process_batch(recs.filter("seq >= 500"), 1, job)
+    assert len(plans) == 4
+    for plan in plans:
+        for node in ("ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
+                     "BroadcastNestedLoopJoin"):
+            assert node not in plan, node
