@@ -253,18 +253,28 @@ def _rolling_table(recs):
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_rolling_stream_equals_table_operators(spark, scratch_dir, tables):
+def test_rolling_stream_equals_table_across_restart(spark, scratch_dir, tables):
     from rillet.sources.tables import person_records
 
     small_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     src = os.path.join(scratch_dir, "people")
-    split_by_seq(os.path.join(small_dir, "person_records.parquet"), src, parts=4)
-    stream = spark.readStream.schema(PERSON).option("maxFilesPerTrigger", 1).parquet(src)
-    q = (keyed.rolling_stream(stream).writeStream.format("memory").queryName("rolling_out")
-         .outputMode("append").option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination(300)
-    got = rowcompare.rows_of(spark.table("rolling_out").collect())
+    people = os.path.join(small_dir, "person_records.parquet")
+
+    out = os.path.join(scratch_dir, "out")
+
+    def run():
+        # The keyed state comes back from the checkpoint on restart.
+        stream = spark.readStream.schema(PERSON).option("maxFilesPerTrigger", 1).parquet(src)
+        q = (keyed.rolling_stream(stream).writeStream.format("parquet").option("path", out)
+             .outputMode("append").option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+             .trigger(availableNow=True).start())
+        q.awaitTermination(300)
+
+    split_by_seq(people, src, parts=4, start=0, stop=2)
+    run()
+    split_by_seq(people, src, parts=4, start=2, stop=4)
+    run()
+    got = rowcompare.rows_of(spark.read.parquet(out).collect())
     expected = rowcompare.rows_of(_rolling_table(person_records(spark, small_dir)).collect())
     assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
 
