@@ -38,6 +38,8 @@ from rillet.sources.tables import table_path
 SKETCH = 32
 #: Rows of inverted lists, or shingles of families, that one task holds at once.
 LIST_ROWS, FAMILY_SHINGLES = 50_000, 1_000_000
+#: Values that hashed ids take; their list is broadcast.
+ID_HASHES = 1 << 20
 
 
 def least_overlap(size: int, percent: int, miss: float = 1e-6) -> int:
@@ -172,7 +174,11 @@ def _confirmed_links(docs: DataFrame, family: DataFrame, width: int, percent: in
     """Links within families (``node, n_shingles, family``), on full shingle sets."""
     sizes = family.groupBy("family").agg(F.sum("n_shingles").alias("weight"))
     tasks = ceil((sizes.agg(F.sum("weight")).first()[0] or 0) / FAMILY_SHINGLES) or 1
+    # A short list of hashed ids spares most other texts the shuffle.
+    short = F.pmod(F.xxhash64("node"), F.lit(ID_HASHES)).cast("int").alias("short")
     texts = (docs.select(F.col("doc_id").cast("bigint").alias("node"), F.col("text").cast("string"))
+             .withColumn("short", short)
+             .join(F.broadcast(family.select(short).distinct()), "short", "left_semi")
              .join(family.join(sizes, "family"), "node"))
 
     def compare(table: pa.Table) -> pa.Table:
