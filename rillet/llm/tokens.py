@@ -17,7 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words whose ids a worker remembers at most; beyond that it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
+#: Marks that are encoded apart from a letter or digit before them.
+TRAILING = ".,;:!?#$%&*"
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -36,11 +38,22 @@ def once_per_worker(key: str, make):
     return held[key]
 
 
+def _stem(word: str) -> tuple[str, str]:
+    """A word without its trailing marks, in lower case where that is plain, and the marks."""
+    stem = word.rstrip(TRAILING)
+    # The lower case of some letters ends in a combining mark.
+    last = stem[-1:].lower()[-1:]
+    if not (last.isalpha() or last.isdecimal()):
+        stem = word
+    return stem.lower() if stem.isascii() and "|" not in stem else stem, word[len(stem):]
+
+
 def encode_by_word(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row (uint32), and the bounds of each text in them.
 
-    For tokenizers that drop white space, so that no token spans two words:
-    each distinct word is encoded once. Nulls are empty.
+    For tokenizers that drop white space and letter case and split marks from
+    letters, so that no token spans two words or a word and the marks after
+    it: each distinct one is encoded once. Nulls are empty.
     """
     def load():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -52,16 +65,17 @@ def encode_by_word(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.n
     known = once_per_worker(f"words {hash(definition)}", dict)
     split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     coded = split.flatten().dictionary_encode()
-    words, index = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-    new = [w for w in words if w not in known]
+    words, index = [_stem(w) for w in coded.dictionary.to_pylist()], coded.indices.to_numpy()
+    parts = {part for word in words for part in word}
+    new = [part for part in parts if part not in known]
     if len(known) + len(new) > REMEMBERED:
         known.clear()
-        new = words
+        new = list(parts)
     for a in range(0, len(new), 10_000):
         part = new[a:a + 10_000]
         for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
             known[w] = np.array(e.ids, np.uint32).tobytes()
-    ids = [known[w] for w in words]
+    ids = [known[stem] + known[marks] for stem, marks in words]
     size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     flat, first = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(size) - size
     count = size[index]
