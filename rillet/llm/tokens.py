@@ -8,15 +8,17 @@ has met) serves all tasks that the worker runs.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import sys
 import types
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words whose ids a worker remembers at most; beyond that it starts afresh.
+#: Words whose ids a worker remembers at most; beyond that it keeps those in use.
 REMEMBERED = 500_000
 #: Marks that are encoded apart from a letter or digit before them.
 TRAILING = ".,;:!?#$%&*"
@@ -59,9 +61,12 @@ def encode_by_word(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.n
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        return Tokenizer.from_str(definition.decode())
+        plain = json.loads(definition) | {
+            "normalizer": None, "added_tokens": [], "pre_tokenizer": {
+                "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}}
+        return Tokenizer.from_str(definition.decode()), Tokenizer.from_str(json.dumps(plain))
 
-    tokenizer = once_per_worker(f"tokenizer {hash(definition)}", load)
+    full, plain = once_per_worker(f"tokenizer {hash(definition)}", load)
     known = once_per_worker(f"words {hash(definition)}", dict)
     split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     coded = split.flatten().dictionary_encode()
@@ -69,12 +74,17 @@ def encode_by_word(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.n
     parts = {part for word in words for part in word}
     new = [part for part in parts if part not in known]
     if len(known) + len(new) > REMEMBERED:
+        used = {part: known[part] for part in parts if part in known}
         known.clear()
-        new = list(parts)
-    for a in range(0, len(new), 10_000):
-        part = new[a:a + 10_000]
-        for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            known[w] = np.array(e.ids, np.uint32).tobytes()
+        known.update(used)
+    # Lower-case letters alone need no splitting or normalising.
+    letters = [w for w in new if w.isalpha() and w == w.lower() and unicodedata.is_normalized("NFC", w)]
+    others = list(set(new).difference(letters))
+    for tokenizer, some in ((plain, letters), (full, others)):
+        for a in range(0, len(some), 10_000):
+            part = some[a:a + 10_000]
+            for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                known[w] = np.array(e.ids, np.uint32).tobytes()
     ids = [known[stem] + known[marks] for stem, marks in words]
     size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     flat, first = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(size) - size
