@@ -74,7 +74,8 @@ def plan_mix(docs: DataFrame, budget: float = 1.5, weights: tuple[float, ...] =
     spark = docs.sparkSession
     docs = docs.drop("size", "source_size", "target", "shards", "position")
     at = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in docs.columns])
-    sized = docs.withColumn("size", word_count()).withColumn("position", at)
+    sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "source",
+                        word_count().alias("size"), at.alias("position"))
     scratch = Scratch(spark, "mixing")
     slim = scratch.store(sized.select("source", "size", "position"))
 
@@ -134,8 +135,8 @@ def plan_mix(docs: DataFrame, budget: float = 1.5, weights: tuple[float, ...] =
     chosen = ~F.coalesce("_last", F.lit(False)) | F.array_contains("_chosen", F.col("position"))
     taken = F.when(chosen, F.col("_draws")).otherwise(F.slice("_draws", F.lit(1), F.col("_epochs")))
     return (in_blocks(sized).join(placed, ["_s", "_block"], "left").join(F.broadcast(fitted), "_s", "left")
-            .select(*[F.col(f"`{c}`") for c in docs.columns], "size",
-                    F.col("_words").alias("source_size"), F.col("_target").alias("target"),
+            .select("_row.*", "size", F.col("_words").alias("source_size"),
+                    F.col("_target").alias("target"),
                     F.coalesce(taken, F.array().cast("array<int>")).alias("shards"), "position"))
 
 
