@@ -62,6 +62,17 @@ def _indices(pieces: Column) -> Column:
     return F.when(n > 1, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def written(ts: Column, pattern: str) -> Column:
+    """A time without zone in ``pattern``, as stored.
+
+    ``date_format`` would first read it as local time of the session, which
+    moves times that a change to summer time skips. Its text form does not.
+    """
+    text = F.rpad(F.regexp_replace(ts.cast("timestamp_ntz").cast("string"), r"^([^.]+)$", "$1."),
+                  23, "0")
+    return text if pattern == TS_PATTERN else F.translate(F.substring(text, 1, 19), ":", "-")
+
+
 def padded_level(level: Column) -> Column:
     """The level left-aligned in five characters; longer levels stay whole."""
     return F.when(F.length(level) < LEVEL_WIDTH, F.rpad(level, LEVEL_WIDTH, " ")).otherwise(level)
@@ -72,7 +83,7 @@ def layout_line(ts: Column, level: Column, logger: Column, method: Column, line_
     """``[LEVEL] ts class:C method:M level_number:N thread:T msg:MSG `` ."""
     return F.concat(
         F.lit("["), padded_level(level), F.lit("] "),
-        F.date_format(ts, TS_PATTERN),
+        written(ts, TS_PATTERN),
         F.lit(" class:"), F.coalesce(logger, F.lit("null")),
         F.lit(" method:"), F.coalesce(method, F.lit(UNKNOWN)),
         F.lit(" level_number:"), F.coalesce(line_no.cast("string"), F.lit(UNKNOWN)),
@@ -93,7 +104,7 @@ def event_line(prefix: str = "") -> Column:
 
 def period(ts: Column) -> Column:
     """The rolling period of an event: its time truncated to the second."""
-    return F.date_format(ts, PERIOD_PATTERN)
+    return written(ts, PERIOD_PATTERN)
 
 
 # Shape of a laid-out line. Groups: level, timestamp, logger, method,

@@ -33,7 +33,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.windows import window_start
+from rillet.operators.windows import (
+    HIGHEST,
+    capped_minus,
+    capped_plus,
+    end_bucket,
+    window_end,
+    window_start,
+)
 from rillet.plans import scan
 from rillet.plans.scan import Scan, materialize, prefix_scan
 
@@ -64,14 +71,15 @@ def watermark(df: DataFrame, delay_ms: int = 0, order: Order = ("seq",), ts: str
               ) -> DataFrame:
     """Add max_before_ms and watermark_ms = max_before_ms - delay - 1."""
     hw = with_high_water(df, order, ts)
-    return hw.withColumn("watermark_ms", F.col("max_before_ms") - F.lit(delay_ms) - F.lit(1))
+    return hw.withColumn("watermark_ms", capped_minus(F.col("max_before_ms"), F.lit(delay_ms + 1)))
 
 
 def lateness_class(m: Column, end: Column, delay: int, lateness: int) -> Column:
     """The class of a row given its ``M`` and its window's end."""
-    progress = m - F.lit(delay)
-    return (F.when(m.isNull() | (progress < end), F.lit(ON_TIME))
-            .when(progress < end + F.lit(lateness), F.lit(LATE_ACCEPTED))
+    progress = capped_minus(m, F.lit(delay))
+    # No event time passes the end of the last window.
+    return (F.when(m.isNull() | (progress < end) | (end == HIGHEST), F.lit(ON_TIME))
+            .when(progress < capped_plus(end, lateness), F.lit(LATE_ACCEPTED))
             .otherwise(F.lit(TOO_LATE)))
 
 
@@ -81,7 +89,7 @@ def classify(df: DataFrame, size: int = 1000, delay: int = 0, lateness: int = 20
     """Rows with event time plus window_start_ms, window_end_ms, max_before_ms, class."""
     hw = with_high_water(df, order, ts, bounds=bounds)
     start = window_start(F.col(ts), size)
-    end = start + F.lit(size)
+    end = window_end(F.col(ts), size)
     return hw.select("*", start.alias("window_start_ms"), end.alias("window_end_ms"),
                      lateness_class(F.col("max_before_ms"), end, delay, lateness).alias("class"))
 
@@ -101,11 +109,12 @@ def on_time_triggers(classified: DataFrame, size: int, delay: int, order: Order,
     Ends of windows with on-time rows are looked up, plus ``extra_ends``
     (a ``_k`` column), such as the open windows a stream carries in state.
     """
-    bucket = F.expr(f"(`{ts}` - {delay} - pmod(`{ts}` - {delay}, {size})) div {size}")
-    rows = classified.select(bucket.alias("_k"), _position(order).alias("_first"))
+    reached = classified.withColumn("_reached", capped_minus(F.col(ts), F.lit(delay)))
+    bucket = F.expr(f"_reached div {size} - IF(_reached % {size} < 0, 1, 0)")
+    rows = reached.select(bucket.alias("_k"), _position(order).alias("_first"))
     firsts = rows.groupBy("_k").agg(F.min("_first").alias("_first"))
     ends = (classified.filter(F.col("class") == ON_TIME)
-            .select(F.expr(f"window_end_ms div {size}").alias("_k"))
+            .select(end_bucket(size).alias("_k"))
             .distinct())
     if extra_ends is not None:
         ends = ends.unionByName(extra_ends.select("_k"))
@@ -148,7 +157,7 @@ def firings(classified: DataFrame, key: str = "name", size: int = 1000, delay: i
     on_time = (counted.filter(F.col("class") == ON_TIME)
                .groupBy(key, "window_start_ms", "window_end_ms")
                .agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("_k", F.expr(f"window_end_ms div {size}")))
+               .withColumn("_k", end_bucket(size)))
     triggers = on_time_triggers(classified, size, delay, order, ts)
     trig_idx = [i for i, c in enumerate(order) if c == trigger]
     trig_field = f"_o{trig_idx[0] if trig_idx else 0}"
@@ -247,8 +256,9 @@ def sweep(df: DataFrame, lateness_list: Sequence[int] = DEFAULT_SWEEP, size: int
     overshoot ``M - d - end`` then decides its class for every setting.
     """
     hw = with_high_water(df, order, ts)
-    end = window_start(F.col(ts), size) + F.lit(size)
-    over = hw.select((F.col("max_before_ms") - F.lit(delay) - end).alias("_over"))
+    end = window_end(F.col(ts), size)
+    over = hw.select(capped_minus(capped_minus(F.col("max_before_ms"), F.lit(delay)), end)
+                     .alias("_over"))
     on_time = F.col("_over").isNull() | (F.col("_over") < 0)
     aggs = [F.sum(on_time.cast("bigint")).alias("on")]
     for i, lat in enumerate(lateness_list):

@@ -21,16 +21,44 @@ from rillet.functions.shipping import by_value
 from rillet.plans.scan import Scan, prefix_scan
 
 
+LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
+
+
+def capped_minus(a: Column, b: Column) -> Column:
+    """``a - b``, held at the 64-bit limit it would pass; null if either is."""
+    return F.coalesce(F.try_subtract(a, b), F.when(a > b, F.lit(HIGHEST)).when(a < b, F.lit(LOWEST)))
+
+
+def capped_plus(a: Column, n: int) -> Column:
+    """``a + n`` for ``n`` of at least 0, held at the highest 64-bit number."""
+    return F.coalesce(F.try_add(a, F.lit(n).cast("bigint")), F.when(a > 0, F.lit(HIGHEST)))
+
+
 def window_start(ts: Column, size: int) -> Column:
-    """Start of the tumbling window holding ``ts`` (floor, also for negatives)."""
-    return (ts - F.pmod(ts, F.lit(size))).cast("bigint")
+    """Start of the tumbling window holding ``ts`` (floor, also for negatives).
+
+    The first window starts at the lowest 64-bit number.
+    """
+    return capped_minus(ts, F.pmod(ts, F.lit(size))).cast("bigint")
+
+
+def window_end(ts: Column, size: int) -> Column:
+    """End of the window holding ``ts``; the last window ends at the highest 64-bit number."""
+    return F.coalesce(
+        F.try_add(ts, (F.lit(size) - F.pmod(ts, F.lit(size))).cast("bigint")),
+        F.when(ts > 0, F.lit(HIGHEST))).cast("bigint")
+
+
+def end_bucket(size: int, end: str = "window_end_ms") -> Column:
+    """Number of the first window that starts at ``end`` or later."""
+    return F.expr(f"{end} div {size} + IF({end} % {size} > 0, 1, 0)")
 
 
 def with_window(df: DataFrame, size: int = 1000, ts: str = "ts_ms") -> DataFrame:
     """Rows with event time, plus window_start_ms and window_end_ms."""
-    start = window_start(F.col(ts), size)
     return df.filter(F.col(ts).isNotNull()).select(
-        "*", start.alias("window_start_ms"), (start + F.lit(size)).alias("window_end_ms"))
+        "*", window_start(F.col(ts), size).alias("window_start_ms"),
+        window_end(F.col(ts), size).alias("window_end_ms"))
 
 
 def tumbling_count(df: DataFrame, key: str = "name", size: int = 1000,

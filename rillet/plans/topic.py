@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import lateness, rolling, timers, transforms
+from rillet.operators.windows import capped_minus
 from rillet.plans import scan
 from rillet.sources import topic as tp
 from rillet.sources.tables import timer_cancels, wire_records
@@ -72,7 +73,7 @@ def keyed_deadline(spark: SparkSession, data_dir: str, delay_ms: int = 1000) ->
     hw = lateness.with_high_water(timed_records(spark, data_dir), ARRIVAL,
                                   bounds=seq_bounds(spark, data_dir))
     return hw.select("seq", "partition", "offset", "name",
-                     (F.col("max_before_ms") - F.lit(delay_ms) - F.lit(1)).alias("watermark_ms"),
+                     capped_minus(F.col("max_before_ms"), F.lit(delay_ms + 1)).alias("watermark_ms"),
                      (timers.arrival_ms() + F.lit(delay_ms)).alias("deadline_ms"))
 
 
@@ -151,7 +152,7 @@ def event_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     lateness.
     """
     recs = timed_records(spark, data_dir)
-    lag = (timers.arrival_ms() - F.col("ts_ms")).alias("lag_ms")
+    lag = capped_minus(timers.arrival_ms(), F.col("ts_ms")).alias("lag_ms")
     lagged = recs.select("name", lag)
     return lagged.groupBy("name").agg(
         F.count(F.lit(1)).alias("records"),

@@ -1,8 +1,8 @@
 """Streaming jobs over the people topic.
 
 Every job reads a topic-shaped stream (Kafka, or an export landing as
-parquet files, see :mod:`rillet.sources.topic`), removes redeliveries with
-bounded state, decodes lines with built-in expressions, and writes each
+parquet files, see :mod:`rillet.sources.topic`), removes redeliveries
+by offset, decodes lines with built-in expressions, and writes each
 micro-batch idempotently. Progress and keyed state live in the query's
 checkpoint, so a stopped job resumes where it left off: no record is lost,
 none is written twice, and keyed counts carry on.
@@ -10,31 +10,53 @@ none is written twice, and keyed counts carry on.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rillet.functions.shipping import by_value
 from rillet.sinks.batches import BATCH_COLUMN, write_batch
 from rillet.sources import topic as tp
 from rillet.streaming.keyed import key_state_changes, running_count_stream
 
-# How long after its broker time a redelivered copy can still arrive.
-DEFAULT_REDELIVERY_HORIZON = "1 hour"
-
-
-def distinct_stream_records(stream: DataFrame, topic: str = tp.DEFAULT_TOPIC,
-                            horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
-    """One copy of each ``(topic, partition, offset)`` of one topic.
-
-    Copies are exact, so they share the broker timestamp; de-duplication
-    state for a record is dropped once the watermark on that timestamp has
-    passed it by ``horizon``.
+def _unseen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Rows of one partition whose offset is new; the state holds the ranges seen so far."""
+    seen = np.array(json.loads(state.get[0]) if state.exists else [], np.int64).reshape(-1, 2)
+    for pdf in chunks:
+        pdf = pdf.drop_duplicates("offset")
+        offsets = pdf["offset"].to_numpy()
+        at = np.searchsorted(seen[:, 0], offsets, "right") - 1
+        new = (at < 0) | (offsets > seen[at, 1]) if len(seen) else np.ones(len(pdf), bool)
+        ranges = np.concatenate([seen, np.repeat(offsets[new], 2).reshape(-1, 2)])
+        ranges = ranges[np.argsort(ranges[:, 0])]
+        first = np.concatenate([[True], ranges[1:, 0] > ranges[:-1, 1] + 1])[:len(ranges)]
+        last = np.concatenate([first[1:], [True]])[:len(ranges)]
+        seen = np.stack([ranges[first, 0], ranges[last, 1]], axis=1)
+        yield pdf[new]
+    state.update((json.dumps(seen.tolist()),))
+
+
+def distinct_stream_records(stream: DataFrame, topic: str = tp.DEFAULT_TOPIC) -> DataFrame:
+    """One copy of each ``(topic, partition, offset)`` of one topic, however late it comes.
+
+    Offsets of a partition run on without large gaps, so the ranges already
+    seen are a small state that never has to forget: a partition may lag by
+    hours, and a copy may return after days.
     """
-    return (tp.of_topic(stream, topic)
-            .withWatermark("timestamp", horizon)
-            .dropDuplicatesWithinWatermark(tp.RECORD_ID))
+    rows = tp.of_topic(stream, topic)
+    # As text, so that a null next to it can't turn a sequence number into a float.
+    as_text = rows.withColumn("seq", F.col("seq").cast("string"))
+    by_value(_unseen)
+    distinct = as_text.groupBy("topic", "partition").applyInPandasWithState(
+        _unseen, as_text.schema, "ranges string", "append", GroupStateTimeout.NoTimeout)
+    return distinct.withColumn("seq", F.col("seq").cast(rows.schema["seq"].dataType))
 
 
 @dataclass

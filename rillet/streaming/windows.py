@@ -38,8 +38,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators import lateness as lt
+from rillet.operators.windows import LOWEST
 from rillet.plans.scan import Scan, materialize, prefix_scan
-from rillet.sinks.batches import BATCH_COLUMN, drop_batches, read_batches, write_batch
+from rillet.sinks.batches import (
+    BATCH_COLUMN,
+    batch_ids,
+    drop_batches,
+    read_batches,
+    write_batch,
+)
 
 WINDOW_KEY = ["name", "window_start_ms", "window_end_ms"]
 
@@ -68,17 +75,12 @@ class WindowJob:
 
 def _previous_version(spark: SparkSession, job: WindowJob, batch_id: int):
     """(version, M) of the latest state before ``batch_id``, or (None, None)."""
-    if not os.path.exists(job.high_water_path) and "://" not in job.high_water_path:
+    earlier = [v for v in batch_ids(spark, job.high_water_path) if v < batch_id]
+    if not earlier:
         return None, None
-    try:
-        hw = spark.read.parquet(job.high_water_path)
-    except Exception:
-        return None, None
-    row = (hw.filter(F.col(BATCH_COLUMN) < batch_id)
-           .orderBy(F.col(BATCH_COLUMN).desc()).limit(1).collect())
-    if not row:
-        return None, None
-    return row[0][BATCH_COLUMN], row[0]["high_water"]
+    row = (read_batches(spark, job.high_water_path, schema="high_water bigint", keep_batch=True)
+           .filter(F.col(BATCH_COLUMN) == earlier[-1]).first())
+    return earlier[-1], row["high_water"]
 
 
 WINDOW_STATE = "name string, window_start_ms bigint, window_end_ms bigint, n bigint, fired boolean"
@@ -114,7 +116,7 @@ def process_batch(batch: DataFrame, batch_id: int, job: WindowJob):
                      [Scan("_m_batch", "max", F.col("ts_ms"), inclusive=False)])
     m = F.greatest(F.lit(m_prev).cast("bigint"), F.col("_m_batch"))
     start = lt.window_start(F.col("ts_ms"), job.size)
-    end = start + F.lit(job.size)
+    end = lt.window_end(F.col("ts_ms"), job.size)
     classified = materialize(hw.select(
         *[F.col(c) for c in rows.columns], m.alias("max_before_ms"),
         start.alias("window_start_ms"), end.alias("window_end_ms"),
@@ -139,7 +141,7 @@ def process_batch(batch: DataFrame, batch_id: int, job: WindowJob):
     # On-time firings: unfired windows whose end the batch's event time passes.
     candidates = (merged.filter(~F.col("fired_prev")
                                 & ((F.col("n_prev") + F.col("n_on_time")) > 0))
-                  .withColumn("_k", F.expr(f"window_end_ms div {job.size}")))
+                  .withColumn("_k", lt.end_bucket(job.size)))
     triggers = lt.on_time_triggers(classified, job.size, job.delay, list(job.order),
                                    extra_ends=candidates)
     on_time = (candidates.join(triggers, "_k", "left")
@@ -167,7 +169,7 @@ def process_batch(batch: DataFrame, batch_id: int, job: WindowJob):
                           (F.col("fired_prev") | F.col("_fired_now").isNotNull()
                            | (F.col("n_late") > 0)).alias("fired")))
     if m_next is not None:
-        reach = F.lit(m_next - job.delay) < F.col("window_end_ms") + F.lit(job.lateness)
+        reach = F.lit(max(m_next - job.delay, LOWEST)) < lt.capped_plus(F.col("window_end_ms"), job.lateness)
         next_state = next_state.filter(reach | ~F.col("fired"))
     write_batch(next_state, job.windows_path, batch_id)
     write_batch(spark.createDataFrame([(m_next,)], "high_water bigint"), job.high_water_path,
