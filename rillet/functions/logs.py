@@ -26,16 +26,11 @@ PERIOD_PATTERN = "yyyy-MM-dd HH-mm-ss"
 LEVEL_WIDTH = 5
 
 
-def level_rank(level: Column) -> Column:
-    """1 for TRACE up to 6 for FATAL; 0 for anything else (case-sensitive)."""
-    return F.array_position(F.array(*[F.lit(x) for x in LEVELS]), level)
-
-
 def at_or_above(level: Column, threshold: str) -> Column:
     """True for events at or above ``threshold``; unknown levels never pass."""
     if threshold not in LEVELS:
         raise ValueError(f"unknown level {threshold!r}; expected one of {LEVELS}")
-    return level_rank(level) >= F.lit(LEVELS.index(threshold) + 1)
+    return level.isin(*LEVELS[LEVELS.index(threshold):])
 
 
 def fill_placeholders(template: Column, args: Column) -> Column:

@@ -27,11 +27,11 @@ def threshold(df: DataFrame, level: str = "INFO") -> DataFrame:
 def routes(df: DataFrame, root: str = "INFO", archive_level: str = "ERROR") -> DataFrame:
     """route, seq, level: console and file take all at or above ``root``,
     the rolling archive only events exactly at ``archive_level``."""
-    passing = threshold(df, root).select("seq", "level")
-    exact = df.filter(F.col("level") == F.lit(archive_level)).select("seq", "level")
-    return (passing.select(F.lit(CONSOLE).alias("route"), "seq", "level")
-            .unionByName(passing.select(F.lit(FILE).alias("route"), "seq", "level"))
-            .unionByName(exact.select(F.lit(ROLLING).alias("route"), "seq", "level")))
+    passing = at_or_above(F.col("level"), root)
+    exact = F.col("level") == F.lit(archive_level)
+    taken = F.array_compact(F.array(F.when(passing, F.lit(CONSOLE)), F.when(passing, F.lit(FILE)),
+                                    F.when(exact, F.lit(ROLLING))))
+    return df.filter(passing | exact).select(F.explode(taken).alias("route"), "seq", "level")
 
 
 def export_lines(df: DataFrame) -> DataFrame:
@@ -58,13 +58,12 @@ def archive_lines(df: DataFrame, max_rows: int = 1000) -> DataFrame:
 def appender_lines(df: DataFrame, root: str = "INFO", archive_level: str = "ERROR"
                    ) -> DataFrame:
     """appender, seq, period, line for the file and the rolling archive."""
-    passing = threshold(df, root)
-    lines = passing.select("seq", "level", F.col("ts"), event_line().alias("line"))
-    file_rows = lines.select(F.lit(FILE).alias("appender"), "seq",
-                             F.lit(None).cast("string").alias("period"), "line")
-    rolling_rows = lines.filter(F.col("level") == F.lit(archive_level)).select(
-        F.lit(ROLLING).alias("appender"), "seq", period(F.col("ts")).alias("period"), "line")
-    return file_rows.unionByName(rolling_rows)
+    taken = F.array_compact(F.array(
+        F.lit(FILE), F.when(F.col("level") == F.lit(archive_level), F.lit(ROLLING))))
+    lines = threshold(df, root).select("seq", "ts", event_line().alias("line"),
+                                       F.explode(taken).alias("appender"))
+    rolled = F.when(F.col("appender") == ROLLING, period(F.col("ts")))
+    return lines.select("appender", "seq", rolled.alias("period"), "line")
 
 
 # Reject reasons for raw lines, in the order they are tested.

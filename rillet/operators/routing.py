@@ -1,8 +1,8 @@
 """Splitting records into version routes and merging them back.
 
-A route is a column; each route's output is a filter of the same plan, so
-splitting costs no shuffle and Spark reads the source once per action (or
-once in all when the caller persists it, see :mod:`rillet.sinks.fanout`).
+A route is a column, so splitting costs no shuffle. Every record has exactly
+one route; jobs that merge the routes again work on that column and read the
+source once.
 """
 
 from __future__ import annotations
@@ -41,8 +41,7 @@ def map_label(df: DataFrame, label: str = HIGH) -> DataFrame:
 
 def union_routes(df: DataFrame) -> DataFrame:
     """Merge both routes back into one stream, keeping duplicates."""
-    parts = routes(df)
-    return parts[LOW].unionByName(parts[HIGH])
+    return split_routes(df).filter(F.col("route").isin(LOW, HIGH)).drop("route")
 
 
 def connect_lines(df: DataFrame) -> DataFrame:
@@ -51,11 +50,6 @@ def connect_lines(df: DataFrame) -> DataFrame:
     High rows print the high label in place of their tag; low rows print
     their tag. seq, route, line.
     """
-    parts = routes(df)
-    low = parts[LOW].select("seq", F.lit(LOW).alias("route"),
-                            F.format_string(ROUTE_LINE_TEMPLATE, F.col("name"), F.col("tag"))
-                            .alias("line"))
-    high = parts[HIGH].select("seq", F.lit(HIGH).alias("route"),
-                              F.format_string(ROUTE_LINE_TEMPLATE, F.col("name"), F.lit(HIGH))
-                              .alias("line"))
-    return low.unionByName(high)
+    shown = F.when(F.col("route") == LOW, F.col("tag")).otherwise(F.lit(HIGH))
+    return split_routes(df).select(
+        "seq", "route", F.format_string(ROUTE_LINE_TEMPLATE, F.col("name"), shown).alias("line"))

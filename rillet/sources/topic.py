@@ -41,8 +41,8 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
     On a batch this is a hash aggregate with map-side combine; the copies are
     exact, so which one survives does not matter. On a stream use
-    :func:`rillet.streaming.topic.distinct_stream_records`, which bounds
-    the state by a watermark.
+    :func:`rillet.streaming.topic.distinct_stream_records`, which keeps
+    the offset ranges already seen.
     """
     return df.dropDuplicates(RECORD_ID)
 

@@ -39,7 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators import lateness as lt
 from rillet.operators.windows import LOWEST
-from rillet.plans.scan import Scan, materialize, prefix_scan
+from rillet.plans.scan import Scan, prefix_scan
 from rillet.sinks.batches import (
     BATCH_COLUMN,
     batch_ids,
@@ -72,6 +72,10 @@ class WindowJob:
     def windows_path(self) -> str:
         return os.path.join(self.state_dir, "windows")
 
+    @property
+    def classified_path(self) -> str:
+        return os.path.join(self.state_dir, "classified")
+
 
 def _previous_version(spark: SparkSession, job: WindowJob, batch_id: int):
     """(version, M) of the latest state before ``batch_id``, or (None, None)."""
@@ -102,6 +106,14 @@ def _with_window_columns(left: DataFrame, right: DataFrame, columns: list[str],
     return left.join(right, on, how).select(left["*"], *[right[c] for c in columns])
 
 
+def _written_once(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """``df`` as read back from ``path``, for several uses within one micro-batch."""
+    write_batch(df, path, batch_id)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    return (read_batches(df.sparkSession, path, schema=schema, keep_batch=True)
+            .filter(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN))
+
+
 def process_batch(batch: DataFrame, batch_id: int, job: WindowJob):
     """Classify one micro-batch, emit its firings and late rows, advance state.
 
@@ -117,10 +129,11 @@ def process_batch(batch: DataFrame, batch_id: int, job: WindowJob):
     m = F.greatest(F.lit(m_prev).cast("bigint"), F.col("_m_batch"))
     start = lt.window_start(F.col("ts_ms"), job.size)
     end = lt.window_end(F.col("ts_ms"), job.size)
-    classified = materialize(hw.select(
+    classified = _written_once(hw.select(
         *[F.col(c) for c in rows.columns], m.alias("max_before_ms"),
         start.alias("window_start_ms"), end.alias("window_end_ms"),
-        lt.lateness_class(m, end, job.delay, job.lateness).alias("class")))
+        lt.lateness_class(m, end, job.delay, job.lateness).alias("class")),
+        job.classified_path, batch_id)
 
     counted = classified.filter(F.col("class") != lt.TOO_LATE)
     batch_counts = counted.groupBy(*WINDOW_KEY).agg(
@@ -174,8 +187,7 @@ def process_batch(batch: DataFrame, batch_id: int, job: WindowJob):
     write_batch(next_state, job.windows_path, batch_id)
     write_batch(spark.createDataFrame([(m_next,)], "high_water bigint"), job.high_water_path,
                 batch_id)
-    if classified.is_cached:
-        classified.unpersist()
+    drop_batches(spark, job.classified_path, [batch_id])
     return version
 
 
@@ -214,10 +226,8 @@ def current_results(firings: DataFrame) -> DataFrame:
     """The result table the firings leave when each replaces its window's row.
 
     Kept as merge-on-read: firings are appended per batch (idempotently) and
-    the current row of a window is its latest firing; ``firings`` counts the
-    replacements.
+    the current row of a window is its latest firing, which has the highest
+    count, since counts only grow; ``firings`` counts the replacements.
     """
-    latest = F.max_by(F.col("n"), F.struct(F.coalesce(F.col("trigger_seq"),
-                                                      F.lit((1 << 63) - 1)).alias("t")))
-    return firings.groupBy(*WINDOW_KEY).agg(latest.alias("n"),
+    return firings.groupBy(*WINDOW_KEY).agg(F.max("n").alias("n"),
                                              F.count(F.lit(1)).alias("firings"))

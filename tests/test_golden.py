@@ -9,10 +9,9 @@ from rillet.sources import topic as tp
 
 SCHEMA = "seq bigint, name string, age int, ts_ms bigint, tag string"
 
-PEOPLE = [(1, "张三", 22, 1000, "v1"), (2, "李四", 23, 2000, "v1"), (3, "王五", 24, 3000, "v1"),
-          (4, "gary", 25, 4000, "v1"), (5, "gary", 29, 5000, "v2"), (6, "gary2", 18, 6000, "v1"),
-          (7, "gary3", 19, 7000, "v1"), (8, "gary3", 20, 8000, "v2"), (9, "gary2", 100, 9000, "v2"),
-          (10, "gary2", 10, 10000, "v3")]
+PEOPLE = [(1, "Åsa", 31, 1000, "v1"), (2, "周颖", 23, 2000, "v3"), (3, "Omar", 24, 3000, "v21"),
+          (4, "noor", 35, 4000, "v1"), (5, "noor", 41, 5000, "v2"), (6, "teo", 17, 6000, "v12"),
+          (7, "teo", 9, 7000, "v4"), (8, "noor", 38, 8000, "v3"), (9, "teo", 62, 9000, "v1")]
 
 
 def people(spark, rows=PEOPLE):
@@ -33,18 +32,18 @@ def test_rolling_table(spark):
     red = by_seq(rolling.rolling_reduce(df), cols)
     cnt = by_seq(rolling.running_count(df), ("n",))
     expected = {
-        5: ((29, 4000, "v1"), (25, 4000, "v1"), (29, 5000, "v2"), (25, 4000, "v1"),
-            (29, 5000, "v1"), 2),
-        8: ((20, 7000, "v1"), (19, 7000, "v1"), (20, 8000, "v2"), (19, 7000, "v1"),
-            (20, 8000, "v1"), 2),
-        9: ((100, 6000, "v1"), (18, 6000, "v1"), (100, 9000, "v2"), (18, 6000, "v1"),
-            (100, 9000, "v1"), 2),
-        10: ((100, 6000, "v1"), (10, 6000, "v1"), (100, 9000, "v2"), (10, 10000, "v3"),
-             (10, 10000, "v1"), 3),
+        5: ((41, 4000, "v1"), (35, 4000, "v1"), (41, 5000, "v2"), (35, 4000, "v1"),
+            (41, 5000, "v1"), 2),
+        7: ((17, 6000, "v12"), (9, 6000, "v12"), (17, 6000, "v12"), (9, 7000, "v4"),
+            (9, 7000, "v12"), 2),
+        8: ((41, 4000, "v1"), (35, 4000, "v1"), (41, 5000, "v2"), (35, 4000, "v1"),
+            (38, 8000, "v1"), 3),
+        9: ((62, 6000, "v12"), (9, 6000, "v12"), (62, 9000, "v1"), (9, 7000, "v4"),
+            (62, 9000, "v12"), 3),
     }
     for seq, (a, b, c, d, e, n) in expected.items():
         assert (mx[seq], mn[seq], mxb[seq], mnb[seq], red[seq], cnt[seq][0]) == (a, b, c, d, e, n)
-    for seq in (1, 2, 3, 4, 6, 7):
+    for seq in (1, 2, 3, 4, 6):
         row = PEOPLE[seq - 1]
         assert mx[seq] == row[2:] and cnt[seq] == (1,)
 
@@ -64,34 +63,34 @@ def test_rolling_ties_nulls_and_blocks(spark):
 
 def test_flat_map_tokens_keep_spaces(spark):
     toks = transforms.flat_map_tokens(people(spark)).filter("seq = 4").orderBy("pos").collect()
-    assert [t["token"] for t in toks] == ["Person{name='gary'", " age=25",
+    assert [t["token"] for t in toks] == ["Person{name='noor'", " age=35",
                                          " localCreateTimeStamps=4000", " tag='v1'}"]
-    assert transforms.flat_map_tokens(people(spark)).count() == 40
+    assert transforms.flat_map_tokens(people(spark)).count() == 36
 
 
 def test_routes_and_union(spark):
     df = people(spark, PEOPLE + [(11, "x", 1, 1, "v10"), (12, "y", 1, 1, None)])
     parts = routing.routes(df)
     low = sorted(r["seq"] for r in parts[routing.LOW].collect())
-    assert low == [1, 2, 3, 4, 6, 7, 11]
+    assert low == [1, 3, 4, 6, 9, 11]
     assert routing.union_routes(df).count() == df.count()
     lines = {r["seq"]: r["line"] for r in routing.connect_lines(df).collect()}
-    assert lines[4] == "name is :gary tag is :v1"
-    assert lines[5] == "name is :gary tag is :高版本"
+    assert lines[4] == "name is :noor tag is :v1"
+    assert lines[5] == "name is :noor tag is :高版本"
     assert lines[12] == "name is :y tag is :高版本"
 
 
 def test_filter_threshold(spark):
     kept = sorted(r["seq"] for r in transforms.filter_threshold(people(spark)).collect())
-    assert kept == [3, 4, 5, 9]
+    assert kept == [1, 3, 4, 5, 8, 9]
 
 
 def test_transform_job_lines(spark):
-    lines = records_transform_lines(people(spark, [(4, "gary", 25, 4000, "v1")])).collect()
+    lines = records_transform_lines(people(spark, [(4, "noor", 35, 4000, "v1")])).collect()
     got = {(r["branch"], r["pos"]): r["line"] for r in lines}
-    text = "Person{name='gary', age=25, localCreateTimeStamps=4000, tag='v1'}"
-    assert got[("mapTest", 0)] == f"mapTest> ({text},gary)"
-    assert got[("flatMapTest", 1)] == "flatMapTest> ( age=25,1)"
+    text = "Person{name='noor', age=35, localCreateTimeStamps=4000, tag='v1'}"
+    assert got[("mapTest", 0)] == f"mapTest> ({text},noor)"
+    assert got[("flatMapTest", 1)] == "flatMapTest> ( age=35,1)"
     assert got[("filterTest", 0)] == f"filterTest> {text}"
     assert len(got) == 6
 
