@@ -8,11 +8,12 @@ lines that do not follow the layout. All of it is built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.logs import (LEVELS, LINE_PATTERN, TS_PATTERN, at_or_above, event_line,
                                    period)
+from rillet.plans.scan import Scan, prefix_scan
 
 CONSOLE = "console"
 FILE = "file"
@@ -42,17 +43,17 @@ def export_lines(df: DataFrame) -> DataFrame:
 def archive_lines(df: DataFrame, max_rows: int = 1000) -> DataFrame:
     """seq, period, file_index, line: events rolled by second and row limit.
 
-    Within a period, events in seq order fill files of ``max_rows`` rows. A
-    period is one second of events, so each window partition is bounded by
-    the logging rate of one second.
+    Within a period, events in seq order fill files of ``max_rows`` rows. Their
+    positions come from a distributed prefix count, so a second with very many
+    events is spread over several tasks.
     """
     if max_rows < 1:
         raise ValueError("max_rows must be positive")
     with_period = df.select("seq", period(F.col("ts")).alias("period"), event_line().alias("line"))
-    rank = F.row_number().over(Window.partitionBy("period").orderBy("seq")) - 1
-    return with_period.select("seq", "period",
-                              F.floor(rank / F.lit(max_rows)).cast("int").alias("file_index"),
-                              "line")
+    placed = prefix_scan(with_period, ["period"], ["seq"], [Scan("_position", "count", F.lit(1))])
+    return placed.select("seq", "period",
+                         F.floor((F.col("_position") - 1) / F.lit(max_rows)).cast("int")
+                         .alias("file_index"), "line")
 
 
 def appender_lines(df: DataFrame, root: str = "INFO", archive_level: str = "ERROR"

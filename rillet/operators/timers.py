@@ -22,18 +22,28 @@ def deadlines(records: DataFrame, delay_ms: int = 1000, key: str = "name") -> Da
     return records.select("*", (arrival_ms() + F.lit(delay_ms)).alias("deadline_ms"))
 
 
+def timers_set(records: DataFrame, delay_ms: int = 1000, key: str = "name") -> DataFrame:
+    """name, fire_ms and the number of records that set this timer."""
+    return (deadlines(records, delay_ms, key)
+            .groupBy(key, F.col("deadline_ms").alias("fire_ms"))
+            .agg(F.count(F.lit(1)).alias("registrations")))
+
+
 def fired_timers(records: DataFrame, cancels: DataFrame, delay_ms: int = 1000,
                  key: str = "name") -> DataFrame:
-    """name, fire_ms, registrations for every timer that is not cancelled.
+    """name, fire_ms, registrations for every timer that is not cancelled."""
+    return uncancelled(timers_set(records, delay_ms, key), cancels, delay_ms, key)
+
+
+def uncancelled(timers: DataFrame, cancels: DataFrame, delay_ms: int = 1000,
+                key: str = "name") -> DataFrame:
+    """The timers that no cancel request covers.
 
     A cancel at ``c`` can only hit timers due in ``(c, c + delay]``, so both
     sides are bucketed by ``floor(t / delay)`` and joined on (key, bucket);
     each cancel covers its own bucket and the next. A hot key is thereby
     spread over its time buckets instead of meeting in one task.
     """
-    timers = (deadlines(records, delay_ms, key)
-              .groupBy(key, F.col("deadline_ms").alias("fire_ms"))
-              .agg(F.count(F.lit(1)).alias("registrations")))
     timers = timers.withColumn("_bucket", F.floor(F.col("fire_ms") / F.lit(delay_ms)))
     c_ms = arrival_ms("cancel_ts")
     cancel_rows = cancels.select(F.col(key).alias("_ckey"), c_ms.alias("_c"))

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.shipping import by_value
-from rillet.plans.scan import Scan, prefix_scan
+from rillet.plans.scan import HIGHEST, Scan, block_width, prefix_scan
 
-
-LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
+LOWEST = -HIGHEST - 1
 
 
 def capped_minus(a: Column, b: Column) -> Column:
@@ -175,10 +174,14 @@ def sessions(df: DataFrame, gap: int, key: str | Sequence[str] = "name", ts: str
     """
     keys = [key] if isinstance(key, str) else list(key)
     timed = df.filter(F.col(ts).isNotNull())
-    prev = prefix_scan(timed, keys, [ts], [Scan("_prev", "max", F.col(ts), inclusive=False)])
-    opens = F.when(F.col("_prev").isNull() | (F.col(ts) - F.col("_prev") > F.lit(gap)), F.col(ts))
+    bounds = block_width(timed.select(F.col(ts).alias("_axis")), "_axis")
+    prev = prefix_scan(timed, keys, [ts], [Scan("_prev", "max", F.col(ts), inclusive=False)],
+                       bounds=bounds)
+    apart = capped_minus(F.col(ts), F.col("_prev")) > F.lit(gap)
+    opens = F.when(F.col("_prev").isNull() | apart, F.col(ts))
     flagged = prev.select(*[F.col(f"`{c}`") for c in timed.columns], opens.alias("_open"))
-    started = prefix_scan(flagged, keys, [ts], [Scan("session_start", "max", F.col("_open"))])
+    started = prefix_scan(flagged, keys, [ts], [Scan("session_start", "max", F.col("_open"))],
+                          bounds=bounds)
     return started.drop("_open")
 
 
@@ -187,5 +190,5 @@ def session_window(df: DataFrame, gap_ms: int = 60_000, key: str = "name", ts: s
     """name, session_start_ms, session_end_ms (last ts + gap), n per session."""
     labelled = sessions(df.select(key, ts), gap_ms, key, ts)
     return (labelled.groupBy(key, F.col("session_start").alias("session_start_ms"))
-            .agg((F.max(ts) + F.lit(gap_ms)).alias("session_end_ms"),
+            .agg(capped_plus(F.max(ts), gap_ms).alias("session_end_ms"),
                  F.count(F.lit(1)).alias("n")))

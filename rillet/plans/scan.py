@@ -44,6 +44,7 @@ KEY = "_scan_key"
 # Rows per block: one sorted group of about this many rows per task (around
 # 100 MB for narrow rows). 10^12 rows give 10^6 blocks, one recursion level.
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
+HIGHEST = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ def position_key(order) -> list[Column]:
     return [c.alias(f"_o{i}") for i, c in enumerate(cols)]
 
 
-def _window_agg(op: str, c: Column) -> Column:
+def aggregate(op: str, c: Column) -> Column:
     if op == "max":
         return F.max(c)
     if op == "min":
@@ -83,7 +84,7 @@ def _window_agg(op: str, c: Column) -> Column:
     raise ValueError(f"unknown scan op {op!r}")
 
 
-def _combine(op: str, before: Column, local: Column) -> Column:
+def combine(op: str, before: Column, local: Column) -> Column:
     if op == "max":
         return F.greatest(before, local)
     if op == "min":
@@ -96,21 +97,28 @@ def _combine(op: str, before: Column, local: Column) -> Column:
     raise ValueError(f"unknown scan op {op!r}")
 
 
-def block_width(df: DataFrame, axis: str, rows_per_block: int) -> tuple[int, int, int]:
+def block_width(df: DataFrame, axis: str, rows_per_block: int | None = None
+                ) -> tuple[int, int, int]:
     """Origin, width and count of blocks on a numeric ``axis`` column.
 
-    One aggregation pass over the axis column alone gives its range and row
-    count; blocks of equal width then hold about ``rows_per_block`` rows each
-    when the axis is spread evenly (sequence numbers, offsets, time).
+    One aggregation pass over the axis column alone gives its row count and
+    the range of its middle 98%; blocks of equal width then hold about
+    ``rows_per_block`` rows each when the axis is spread evenly (sequence
+    numbers, offsets, time). A few values far outside, such as the times of a
+    broken clock, get blocks of their own and leave the width alone.
     """
-    row = df.agg(F.min(axis).alias("lo"), F.max(axis).alias("hi"),
-                 F.count(axis).alias("n")).first()
+    value = F.col(axis).cast("bigint")
+    row = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(value).alias("n"),
+                 F.percentile_approx(value, [0.01, 0.99], 1000).alias("middle")).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None or n == 0:
+    if n == 0:
         return 0, 1, 1
-    blocks = max(1, math.ceil(n / rows_per_block))
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / blocks))
-    return int(lo), int(width), blocks
+    blocks = -(-n // (rows_per_block or DEFAULT_ROWS_PER_BLOCK))
+    if blocks == 1:
+        return lo, min(hi - lo + 1, HIGHEST), 1
+    low, high = row["middle"]
+    width = -(-(high - low + 1) * 100 // (98 * blocks))
+    return low, width, (hi - low) // width + (low - lo) // width + 1
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -168,8 +176,10 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
     origin, width, n_blocks = bounds
 
     seg = [F.struct(*[F.col(k) for k in keys]).alias(KEY)] if keys else []
-    # Integer division keeps blocks exact for any 64-bit axis value.
-    with_block = (df.select("*", *seg, (axis - F.lit(origin)).cast("bigint").alias("_axis_rel"))
+    # Integer division keeps blocks exact; distances beyond 64 bits share the last one.
+    distance = F.coalesce(F.try_subtract(axis.cast("bigint"), F.lit(origin).cast("bigint")),
+                          F.when(axis > origin, F.lit(HIGHEST)).when(axis < origin, F.lit(-HIGHEST)))
+    with_block = (df.select("*", *seg, F.least(distance, F.lit(HIGHEST - 1)).alias("_axis_rel"))
                   .withColumn(BLOCK, F.expr(f"_axis_rel div {int(width)}"))
                   .drop("_axis_rel"))
     part = ([KEY] if keys else []) + [BLOCK]
@@ -181,7 +191,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
     w_exc = w_pos.rowsBetween(Window.unboundedPreceding, -1)
     local = values.select(
         "*",
-        *[_window_agg(s.op, F.col(f"_v_{s.name}")).over(w_inc if s.inclusive else w_exc)
+        *[aggregate(s.op, F.col(f"_v_{s.name}")).over(w_inc if s.inclusive else w_exc)
           .alias(f"_l_{s.name}") for s in scans])
 
     if bounds_cover_all and n_blocks == 1:
@@ -189,14 +199,14 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
         # rows: the local scan is the whole answer.
         return local.select(
             *[F.col(f"`{c}`") for c in df.columns],
-            *[_combine(s.op, F.lit(None), F.col(f"_l_{s.name}")).alias(s.name) for s in scans],
+            *[combine(s.op, F.lit(None), F.col(f"_l_{s.name}")).alias(s.name) for s in scans],
             F.col(BLOCK))
 
     # Level 2: block totals, aggregated from the rows with map-side combine
     # (no second sort), then an exclusive running aggregate over each key's
     # blocks.
     totals = values.groupBy(*part).agg(
-        *[_window_agg(s.op, F.col(f"_v_{s.name}")).alias(f"_t_{s.name}") for s in scans])
+        *[aggregate(s.op, F.col(f"_v_{s.name}")).alias(f"_t_{s.name}") for s in scans])
     merge_ops = {s.name: ("sum" if s.op == "count" else s.op) for s in scans}
     if n_blocks > rows_per_block:
         # More blocks than one task should sort: scan the totals the same way.
@@ -219,12 +229,12 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
             .rowsBetween(Window.unboundedPreceding, -1)
         prefix = totals.select(
             *part,
-            *[_window_agg(merge_ops[s.name], F.col(f"_t_{s.name}")).over(w_blk)
+            *[aggregate(merge_ops[s.name], F.col(f"_t_{s.name}")).over(w_blk)
               .alias(f"_p_{s.name}") for s in scans])
 
     joined = local.join(prefix, on=part, how="left")
     return joined.select(
         *[F.col(f"`{c}`") for c in df.columns],
-        *[_combine(s.op, F.col(f"_p_{s.name}"), F.col(f"_l_{s.name}")).alias(s.name)
+        *[combine(s.op, F.col(f"_p_{s.name}"), F.col(f"_l_{s.name}")).alias(s.name)
           for s in scans],
         F.col(BLOCK))

@@ -1,14 +1,7 @@
-"""Session construction and shared folders.
-
-Jobs read ``spark.checkpoint.dir`` from the running session for stream
-checkpoints and lineage cuts. A cluster names a shared folder there; only a
-session without one (a local test) gets a folder chosen by the caller.
-"""
+"""Session construction."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -33,33 +26,3 @@ def build_session(master: str | None = None, app_name: str = "rillet",
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
-
-    Raises when the session names none: a job must not fall back to a
-    machine-local folder on a cluster.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
-    return root
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` where none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = fallback
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
-def job_folder(spark: SparkSession, *parts: str) -> str:
-    """A folder below the shared checkpoint root for one job's state or output."""
-    return os.path.join(checkpoint_root(spark), *parts)

@@ -61,12 +61,3 @@ def drop_batches(spark, path: str, batch_ids) -> None:
     for batch_id in batch_ids:
         folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
         folder.getFileSystem(conf).delete(folder, True)
-
-
-def write_text(df: DataFrame, path: str, column: str = "line", mode: str = "overwrite",
-               partition_by: str | None = None) -> None:
-    """Write one text column as lines (overwritten by default)."""
-    writer = df.select(*([partition_by] if partition_by else []), column).write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.text(path)

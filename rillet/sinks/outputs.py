@@ -19,6 +19,20 @@ def write_branches(lines: DataFrame, path: str) -> None:
      .partitionBy("branch").text(path))
 
 
+def write_routes(events: DataFrame, path: str) -> None:
+    """Write each route's events to its own output, ``path/route=<route>``, in one pass."""
+    events.write.mode("overwrite").partitionBy("route").parquet(path)
+
+
+def print_lines(lines: DataFrame) -> None:
+    """Print the column ``line`` to the console of the executor that holds the row."""
+    def show(rows):
+        for row in rows:
+            print(row.line)
+
+    lines.select("line").foreachPartition(show)
+
+
 def write_single_file(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a small result as exactly one file (one partition, one task)."""
     df.repartition(1).write.mode("overwrite").format(fmt).save(path)
@@ -33,10 +47,10 @@ def append_archive(lines: DataFrame, path: str, max_rows: int = 1000) -> None:
     """Append lines to an archive split by ``period`` folders and at most
     ``max_rows`` rows per file.
 
-    Rows are clustered by period first so each period's rows are written by
-    one task, in seq order, into as few files as the row limit allows.
+    Each task writes a range of periods in seq order. A period with very many
+    rows is cut between tasks, each of which may leave one file part-filled.
     """
-    (lines.repartition("period").sortWithinPartitions("period", "seq")
+    (lines.repartitionByRange("period", "seq").sortWithinPartitions("period", "seq")
      .select("period", "line").write.mode("append")
      .option("maxRecordsPerFile", max_rows)
      .partitionBy("period").text(path))
@@ -44,24 +58,22 @@ def append_archive(lines: DataFrame, path: str, max_rows: int = 1000) -> None:
 
 def write_appenders(lines: DataFrame, file_path: str, archive_path: str,
                     max_rows: int = 1000) -> None:
-    """Apply the appenders: the full file is rewritten each run, and the
-    ERROR archive is appended, rolled by period and row limit.
+    """Apply the appenders: passing events go to the console and to the full
+    file, which is rewritten each run, and the ERROR archive is appended,
+    rolled by period and row limit.
 
-    The lines are persisted for the two writes and released afterwards.
+    The lines are persisted for the writes and released afterwards.
     """
     lines = lines.persist()
     try:
-        write_export(lines.filter(F.col("appender") == "file"), file_path)
+        passing = lines.filter(F.col("appender") == "file")
+        print_lines(passing)
+        write_export(passing, file_path)
         append_archive(lines.filter(F.col("appender") == "rolling"), archive_path, max_rows)
     finally:
         lines.unpersist()
 
 
-def write_late_rows(late: DataFrame, path: str) -> None:
-    """Append diverted late rows to their own output."""
-    late.write.mode("append").parquet(path)
-
-
 def publish_kafka(messages: DataFrame, bootstrap_servers: str,
                   options: dict[str, str] | None = None) -> None:
     """Publish ``topic, key, value`` rows to Kafka (at least once).

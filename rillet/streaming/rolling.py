@@ -1,37 +1,33 @@
 """Keyed rolling aggregates as a stream that spreads hot keys.
 
-The same per-record results as :func:`rillet.streaming.keyed.rolling_stream`
-(n, age_sum, max_age, min_age, the seq of the record holding the highest
-and the lowest age so far, and the key's first tag), computed in
-``foreachBatch`` with the distributed prefix scan of the table operators
-instead of a per-key fold. Within a micro-batch a key's rows are cut into
-blocks of the arrival order, so a key holding a third of a large micro-batch
-is spread over many tasks.
-
-State is one row per key, versioned by batch id under ``state``: batch
-``b`` reads the latest version before ``b`` and writes version ``b`` (the
-old state merged with the batch's per-key totals, a map-side combined
-aggregate). A retried batch recomputes and replaces its own version and its
-output partition. Arrival order must rise from one micro-batch to the next
-for each key, as an ingestion sequence does.
+Per record: n, age_sum, max_age, min_age, the seq of the record holding the
+highest and the lowest age so far, and the key's first tag, computed in
+``foreachBatch`` with the distributed prefix scan of the table operators.
+Within a micro-batch a key's rows are cut into blocks of the arrival order, so
+the scan of a key holding a third of a large micro-batch is spread over many
+tasks. The key's stored row is then joined on by key, where Spark's adaptive
+skew handling splits a hot key.
+
+The state is one row per key in a :class:`rillet.streaming.state.StateTable`.
+Arrival order must rise from one micro-batch to the next for each key, as an
+ingestion sequence does.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.operators.rolling import _extreme_row, _first_row, with_rolling
-from rillet.plans.scan import Scan
-from rillet.sinks.batches import batch_ids, drop_batches, read_batches, write_batch
+from rillet.operators.rolling import Order, _extreme_row, _first_row, with_rolling
+from rillet.plans.scan import Scan, aggregate, combine
+from rillet.sinks.batches import write_batch
+from rillet.streaming.state import StateTable
 
 ORDER = ("seq",)
-# Running aggregates kept per key; "min" over the structs picks the extreme
-# row (earliest on ties) and the first row.
-STATE = ("n", "age_sum", "_max", "_min", "_first")
+# "min" over the structs picks the extreme row (earliest on ties) and the first row.
 STATE_SCHEMA = (
     "name string, n bigint, age_sum bigint, "
     "_max struct<_value: bigint, _o0: bigint, seq: bigint>, "
@@ -57,35 +53,29 @@ def _scans() -> list[Scan]:
             Scan("_first", "min", _first_row(["tag"], ORDER))]
 
 
-def _add_sum(before: Column, now: Column) -> Column:
-    return F.when(before.isNull(), now).when(now.isNull(), before).otherwise(before + now)
+def continued(batch: DataFrame, state: DataFrame, scans: list[Scan], order: Order,
+              rows_per_block: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Running aggregates per ``name`` that carry on from ``state``.
 
+    ``state`` has one row per name with a column for each scan. Returns the
+    rows of ``batch`` with their aggregates so far, and the new state of the
+    names in ``batch``.
+    """
+    def on_top(now: DataFrame, columns: list[str]) -> DataFrame:
+        return now.join(state, now["name"].eqNullSafe(state["name"]), "left").select(
+            *[now[c] for c in columns],
+            *[combine(s.op, state[s.name], now[s.name]).alias(s.name) for s in scans])
 
-def _merged(state: dict[str, Column], now: dict[str, Column]) -> list[Column]:
-    """State columns of ``state`` followed by ``now`` (state is earlier)."""
-    return [(F.coalesce(state["n"], F.lit(0)) + F.coalesce(now["n"], F.lit(0))).alias("n"),
-            _add_sum(state["age_sum"], now["age_sum"]).alias("age_sum"),
-            *[F.least(state[c], now[c]).alias(c) for c in ("_max", "_min", "_first")]]
-
+    scanned = with_rolling(batch, "name", order, scans, rows_per_block=rows_per_block)
+    totals = batch.groupBy("name").agg(*[aggregate(s.op, s.expr).alias(s.name) for s in scans])
+    return on_top(scanned, batch.columns), on_top(totals, ["name"])
 
-def process_batch(batch: DataFrame, batch_id: int, job: RollingJob):
-    """Emit one micro-batch's rolling rows and write the next state version.
-
-    Returns the state version the batch read (None before any state).
-    """
-    spark = batch.sparkSession
-    earlier = [v for v in batch_ids(spark, job.state) if v < batch_id]
-    version = earlier[-1] if earlier else None
-    state = (read_batches(spark, job.state, schema=STATE_SCHEMA, keep_batch=True)
-             .filter(F.col("batch_id") == version).drop("batch_id")
-             if version is not None else spark.createDataFrame([], STATE_SCHEMA))
 
+def process_batch(batch: DataFrame, batch_id: int, job: RollingJob, state: StateTable) -> None:
+    """Emit one micro-batch's rolling rows and store the state of its keys."""
     rows = batch.select("seq", "name", "age", "tag")
-    scanned = with_rolling(rows, "name", ORDER, _scans(), rows_per_block=job.rows_per_block)
-    on = scanned["name"].eqNullSafe(state["name"])
-    joined = scanned.join(state, on, "left")
-    out = joined.select(scanned["seq"], scanned["name"],
-                        *_merged({c: state[c] for c in STATE}, {c: scanned[c] for c in STATE}))
+    before = state.rows(batch.sparkSession, before=batch_id)
+    out, changed = continued(rows, before, _scans(), ORDER, job.rows_per_block)
     first_seq = F.col("_first._o0")
     write_batch(out.select(
         "seq", "name", "n", "age_sum",
@@ -93,33 +83,19 @@ def process_batch(batch: DataFrame, batch_id: int, job: RollingJob):
         F.coalesce(F.col("_max.seq"), first_seq).alias("max_by_seq"),
         F.coalesce(F.col("_min.seq"), first_seq).alias("min_by_seq"),
         F.col("_first.tag").alias("first_tag")), job.output, batch_id)
-
-    totals = rows.groupBy("name").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("age").cast("bigint")).alias("age_sum"),
-        F.min(_extreme_row("age", ["seq"], True, ORDER)).alias("_max"),
-        F.min(_extreme_row("age", ["seq"], False, ORDER)).alias("_min"),
-        F.min(_first_row(["tag"], ORDER)).alias("_first"))
-    on = state["name"].eqNullSafe(totals["name"])
-    merged = state.join(totals, on, "full_outer")
-    next_state = merged.select(F.coalesce(state["name"], totals["name"]).alias("name"),
-                               *_merged({c: state[c] for c in STATE},
-                                        {c: totals[c] for c in STATE}))
-    write_batch(next_state, job.state, batch_id)
-    return version
+    state.upsert(changed, batch_id)
 
 
 def start(records: DataFrame, job: RollingJob, trigger: dict | None = None) -> StreamingQuery:
     """Run the rolling aggregates over a stream of person records."""
-    written: list[int] = []  # state versions this run wrote, oldest first
+    state = StateTable(job.state, STATE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        read = process_batch(batch, batch_id, job)
-        stale = [v for v in written if read is not None and v < read]
-        if stale:
-            drop_batches(batch.sparkSession, job.state, stale)
-            written[:] = [v for v in written if v not in stale]
-        if batch_id not in written:
-            written.append(batch_id)
+        batch = batch.persist()
+        try:
+            process_batch(batch, batch_id, job, state)
+        finally:
+            batch.unpersist()
 
     writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", job.checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

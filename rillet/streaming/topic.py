@@ -22,9 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillet.functions.shipping import by_value
-from rillet.sinks.batches import BATCH_COLUMN, write_batch
+from rillet.plans.scan import Scan
+from rillet.sinks.batches import write_batch
 from rillet.sources import topic as tp
-from rillet.streaming.keyed import key_state_changes, running_count_stream
+from rillet.streaming.rolling import continued
+from rillet.streaming.state import StateTable
+from rillet.streaming.timers import KEY_STATE, store_key_state
+
 
 def _unseen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Rows of one partition whose offset is new; the state holds the ranges seen so far."""
@@ -90,22 +94,30 @@ def start_ingest(stream: DataFrame, paths: IngestPaths, topic: str = tp.DEFAULT_
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_running_count(stream: DataFrame, output: str, checkpoint: str,
+def start_running_count(stream: DataFrame, output: str, state: str, checkpoint: str,
                         topic: str = tp.DEFAULT_TOPIC, trigger: dict | None = None
                         ) -> StreamingQuery:
     """Per decoded record, how many records its name has had so far.
 
-    The per-name count is keyed state in the checkpoint; each micro-batch's
-    rows are written to their own batch partition, so stopping after any
-    batch and restarting yields the rows of one unbroken run.
+    Each name's count is kept in the table ``state``; each micro-batch's rows
+    are written to their own batch partition of ``output``, so stopping after
+    any batch and restarting yields the rows of one unbroken run.
     """
-    records = tp.accepted(tp.decode(distinct_stream_records(stream, topic)))
-    counted = running_count_stream(records.select("seq", "partition", "offset", "name"))
+    place = ["seq", "partition", "offset"]
+    records = tp.accepted(tp.decode(distinct_stream_records(stream, topic))).select(*place, "name")
+    counts = StateTable(state, "name string, n bigint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+        batch = batch.persist()
+        try:
+            before = counts.rows(batch.sparkSession, before=batch_id)
+            counted, changed = continued(batch, before, [Scan("n", "count", F.lit(1))], place)
+            write_batch(counted, output, batch_id)
+            counts.upsert(changed, batch_id)
+        finally:
+            batch.unpersist()
 
-    writer = counted.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -125,35 +137,41 @@ def table_sql_stream(stream: DataFrame, spark, topic: str = tp.DEFAULT_TOPIC,
     return spark.sql(NUMERIC_TAG_ABOVE_TWO_SQL.format(view=view))
 
 
-def projection(records: DataFrame) -> DataFrame:
-    """The name, age, tag projection of decoded records, for a console sink."""
-    return records.select("name", "age", "tag")
+def start_printing(stream: DataFrame, checkpoint: str, topic: str = tp.DEFAULT_TOPIC,
+                   trigger: dict | None = None, sink: str = "console",
+                   **options: str) -> StreamingQuery:
+    """Print name, age and tag of the decoded records, or send them to another ``sink``.
+
+    The console shows the first ``numRows`` rows (20 by default) of each micro-batch.
+    """
+    records = tp.accepted(tp.decode(distinct_stream_records(stream, topic)))
+    writer = (records.select("name", "age", "tag").writeStream.format(sink).options(**options)
+              .option("checkpointLocation", checkpoint))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_state_snapshot(stream: DataFrame, table: str, checkpoint: str,
                          topic: str = tp.DEFAULT_TOPIC, delay_ms: int = 1000,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Keep a queryable table of each name's keyed state, upserted per batch.
+    """Keep a table of each name's state, upserted by every micro-batch.
 
-    Each micro-batch appends the new state of the names it changed into its
-    own batch partition (a retry replaces it); :func:`state_snapshot` reads
-    the table with the latest row per name winning, which is the upserted
-    table.
+    :func:`state_snapshot` reads it, also while the stream runs.
     """
     decoded = tp.decode(distinct_stream_records(stream, topic))
     records = decoded.filter(F.col("reason").isNull())
-    changes = key_state_changes(records, delay_ms=delay_ms)
+    state = StateTable(table, KEY_STATE)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        batch = batch.persist()
+        try:
+            store_key_state(batch, batch_id, state, delay_ms)
+        finally:
+            batch.unpersist()
 
-    writer = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def state_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The current state per name: its row from the latest batch that changed it."""
-    rows = spark.read.parquet(table)
-    latest = F.max_by(F.struct("n", "first_seq", "last_seq", "deadline_ms"), F.col(BATCH_COLUMN))
-    return rows.groupBy("name").agg(latest.alias("s")).select(
-        "name", "s.n", "s.first_seq", "s.last_seq", "s.deadline_ms")
+    """The current state per name: n, first and last seq, and the stored deadline."""
+    return StateTable(table, KEY_STATE).rows(spark)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.logs import PERIOD_PATTERN, TS_PATTERN, written
 from rillet.operators import lateness, layout, windows
+from rillet.plans import scan
 from rillet.sources import topic as tp
 from rillet.streaming import topic as stream_topic
 
@@ -56,3 +57,26 @@ def test_log_times_print_as_stored_in_any_zone(spark):
 def test_merging_shards_moves_no_rows(spark):
     plan = layout.rescale(spark.range(9).withColumnRenamed("id", "seq"), 9, 3)._jdf.queryExecution().toString()
     assert "Exchange" not in plan
+
+
+def test_far_off_times_leave_blocks_and_sessions_alone(spark, monkeypatch):
+    monkeypatch.setattr(scan, "DEFAULT_ROWS_PER_BLOCK", 100)
+    times = [i * 10 for i in range(1000)] + [windows.LOWEST, windows.HIGHEST]
+    rows = spark.createDataFrame([("a", t) for t in times], "name string, ts_ms long")
+    scanned = scan.prefix_scan(rows, [], ["ts_ms"], [scan.Scan("n", "count", F.lit(1))])
+    assert {r.ts_ms: r.n for r in scanned.collect()} == {t: i + 1 for i, t in enumerate(sorted(times))}
+    assert max(r["count"] for r in scanned.groupBy(scan.BLOCK).count().collect()) <= 110
+    found = sorted(map(tuple, windows.session_window(rows, 50).collect()))
+    assert found == [("a", windows.LOWEST, windows.LOWEST + 50, 1), ("a", 0, 9990 + 50, 1000),
+                     ("a", windows.HIGHEST, windows.HIGHEST, 1)]
+
+
+def test_sessions_count_windows_and_archives_worked_by_hand(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", 0, 5), (2, "a", 60, 7), (3, "b", 10, 1), (4, "a", 10, None), (5, "a", 121, 2), (6, "a", 125, 3)],
+        "seq long, name string, ts_ms long, age int")
+    # A gap of exactly 50 joins; 61 does not.
+    assert sorted(map(tuple, windows.session_window(rows, 50).collect())) == \
+        [("a", 0, 110, 3), ("a", 121, 175, 2), ("b", 10, 60, 1)]
+    runs = windows.count_window(rows, 2).select("name", "run_index", "first_seq", "last_seq", "age_sum")
+    assert sorted(map(tuple, runs.collect())) == [("a", 0, 1, 2, 12), ("a", 1, 4, 5, 2)]

@@ -56,7 +56,7 @@ def test_rolling_stream_batch_plans(spark, small_dir, scratch_dir, monkeypatch):
     import os
 
     from rillet.sources.tables import person_records
-    from rillet.streaming import rolling
+    from rillet.streaming import rolling, state
 
     plans = []
     write = rolling.write_batch
@@ -66,11 +66,13 @@ def test_rolling_stream_batch_plans(spark, small_dir, scratch_dir, monkeypatch):
         write(df, path, batch_id)
 
     monkeypatch.setattr(rolling, "write_batch", capture)
+    monkeypatch.setattr(state, "write_batch", capture)
     job = rolling.RollingJob(os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "state"),
                              os.path.join(scratch_dir, "ckpt"), rows_per_block=64)
     recs = person_records(spark, small_dir)
-    rolling.process_batch(recs.filter("seq < 500"), 0, job)
-    rolling.process_batch(recs.filter("seq >= 500"), 1, job)
+    table = state.StateTable(job.state, rolling.STATE_SCHEMA)
+    rolling.process_batch(recs.filter("seq < 500"), 0, job, table)
+    rolling.process_batch(recs.filter("seq >= 500"), 1, job, table)
     assert len(plans) == 4
     for plan in plans:
         for node in ("ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",

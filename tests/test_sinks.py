@@ -28,6 +28,16 @@ def test_branches_written_to_own_outputs(spark, small_dir, scratch_dir):
         assert all(w.startswith(branch + "> ") for w in written)
 
 
+def test_log_routes_written_to_own_outputs(spark, small_dir, scratch_dir):
+    routed = log_jobs.log_route(spark, small_dir)
+    out = os.path.join(scratch_dir, "routes")
+    outputs.write_routes(routed, out)
+    for route in ("console", "file", "rolling"):
+        written = spark.read.parquet(os.path.join(out, f"route={route}"))
+        expected = routed.where(f"route = '{route}'").select("seq", "level")
+        assert sorted(written.collect()) == sorted(expected.collect())
+
+
 def test_single_file(spark, small_dir, scratch_dir):
     out = os.path.join(scratch_dir, "one")
     outputs.write_single_file(record_jobs.gather(spark, small_dir), out)

@@ -1,6 +1,7 @@
 """Stream forms equal the table forms, whatever the micro-batch cuts, and
 survive a stop and restart."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -12,8 +13,74 @@ from rillet.plans import topic as topic_jobs
 from rillet.schemas import PERSON
 from rillet.sinks.batches import read_batches
 from rillet.sources import topic as tp
-from rillet.streaming import keyed
+from rillet.streaming import rolling
 from rillet.streaming import topic as stream_topic
+from rillet.streaming.state import StateTable
+
+
+def test_state_table_upserts_compacts_and_repeats_a_batch(spark, scratch_dir):
+    table = StateTable(os.path.join(scratch_dir, "state"), "name string, n bigint", whole_every=3)
+
+    def upsert(batch_id, *rows):
+        table.upsert(spark.createDataFrame(rows, table.schema), batch_id)
+
+    expected = {}
+    for batch_id in range(9):
+        assert {r.name: r.n for r in table.rows(spark, before=batch_id).collect()} == expected
+        upsert(batch_id, ("hot", -1), (None, -1))  # a failed attempt
+        upsert(batch_id, ("hot", batch_id), (f"name {batch_id % 4}", batch_id))
+        expected |= {"hot": batch_id, f"name {batch_id % 4}": batch_id}
+        assert {r.name: r.n for r in table.rows(spark).collect()} == expected
+    kept = [d for path in (table.changes, table.whole) for d in os.listdir(path) if "=" in d]
+    assert len(kept) <= 6
+
+
+def test_printed_projection_and_value_texts(spark, small_dir, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    split_by_seq(os.path.join(small_dir, "wire_records.parquet"), src, parts=2)
+    stream = tp.file_stream(spark, src, 1)
+    stream_topic.start_printing(stream, os.path.join(scratch_dir, "a"), sink="memory",
+                                queryName="projected").awaitTermination(300)
+    got = rowcompare.rows_of(spark.table("projected").collect())
+    assert got == rowcompare.rows_of(topic_jobs.topic_ingest_job(spark, small_dir)
+                                     .select("name", "age", "tag").collect())
+    stream_topic.start_printing(stream, os.path.join(scratch_dir, "b")).awaitTermination(300)
+    texts = stream_topic.value_text_stream(stream).writeStream.format("memory").queryName("texts")
+    texts.option("checkpointLocation", os.path.join(scratch_dir, "c")) \
+        .trigger(availableNow=True).start().awaitTermination(300)
+    expected = topic_jobs.source_stream(spark, small_dir)
+    assert rowcompare.rows_of(spark.table("texts").select(expected.columns).collect()) == \
+        rowcompare.rows_of(expected.collect())
+
+
+def test_timers_wait_until_due_and_can_be_cancelled_meanwhile(spark, scratch_dir):
+    from rillet.streaming import timers
+
+    src, requests = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "cancels")
+    record = "seq long, partition int, offset long, timestamp timestamp, name string"
+    job = timers.TimerJob(*[os.path.join(scratch_dir, x) for x in ("timers", "state", "ckpt")])
+
+    def run(*rows):
+        """Records at (seq, seconds, name), of made-up people, then a stop."""
+        spark.createDataFrame([(s, 0, s, dt.datetime.fromtimestamp(t), n) for s, t, n in rows],
+                              record).coalesce(1).write.mode("append").parquet(src)
+        timers.start(spark.readStream.schema(record).parquet(src),
+                     lambda: spark.read.schema("name string, cancel_ts timestamp").parquet(requests),
+                     job).awaitTermination(300)
+        return [sorted((r.name, r.fire_ms, r.registrations) for r in found(spark, job).collect())
+                for found in (timers.fired, timers.waiting)]
+
+    def cancel(name, seconds):
+        spark.createDataFrame([(name, dt.datetime.fromtimestamp(seconds))],
+                              "name string, cancel_ts timestamp").write.mode("append").parquet(requests)
+
+    cancel("Cleo", 90.0)
+    assert run((1, 100.0, "Ann"), (2, 100.0, "Ben"), (3, 100.0, "Ben")) == \
+        [[], [("Ann", 101_000, 1), ("Ben", 101_000, 2)]]
+    cancel("Ann", 100.5)
+    assert run((4, 100.9, "Cleo")) == [[], [("Ben", 101_000, 2), ("Cleo", 101_900, 1)]]
+    assert run((5, 101.5, "Cleo")) == \
+        [[("Ben", 101_000, 2)], [("Cleo", 101_900, 1), ("Cleo", 102_500, 1)]]
 
 
 def test_running_count_restart_equals_batch(spark, small_dir, scratch_dir):
@@ -22,12 +89,13 @@ def test_running_count_restart_equals_batch(spark, small_dir, scratch_dir):
     ckpt = os.path.join(scratch_dir, "ckpt")
     wire = os.path.join(small_dir, "wire_records.parquet")
     split_by_seq(wire, src, parts=6, start=0, stop=3)
-    q = stream_topic.start_running_count(tp.file_stream(spark, src, 1), out, ckpt)
+    state = os.path.join(scratch_dir, "state")
+    q = stream_topic.start_running_count(tp.file_stream(spark, src, 1), out, state, ckpt)
     q.awaitTermination(300)
     first = read_batches(spark, out).count()
     assert first > 0
     split_by_seq(wire, src, parts=6, start=3, stop=6)
-    q = stream_topic.start_running_count(tp.file_stream(spark, src, 1), out, ckpt)
+    q = stream_topic.start_running_count(tp.file_stream(spark, src, 1), out, state, ckpt)
     q.awaitTermination(300)
     got = rowcompare.rows_of(read_batches(spark, out)
                              .select("seq", "partition", "offset", "name", "n").collect())
@@ -55,12 +123,10 @@ def test_rolling_extremes_stream_equals_table(spark, small_dir, scratch_dir):
     src = os.path.join(scratch_dir, "people")
     split_by_seq(os.path.join(small_dir, "person_records.parquet"), src, parts=5)
     stream = spark.readStream.schema(PERSON).option("maxFilesPerTrigger", 1).parquet(src)
-    res = keyed.rolling_extremes_stream(stream)
-    q = (res.writeStream.format("memory").queryName("extremes_out").outputMode("append")
-         .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination(300)
-    got = rowcompare.rows_of(spark.table("extremes_out").collect())
+    job = rolling.RollingJob(*[os.path.join(scratch_dir, x) for x in ("out", "state", "ckpt")])
+    rolling.start(stream, job).awaitTermination(300)
+    got = rowcompare.rows_of(read_batches(spark, job.output)
+                             .select("seq", "name", "n", "max_age", "min_age").collect())
     expected = rowcompare.rows_of(record_jobs.rolling_extremes_stream(spark, small_dir).collect())
     assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
 
@@ -194,23 +260,23 @@ def test_timer_stream_equals_table(spark, small_dir, scratch_dir):
 
     src = os.path.join(scratch_dir, "in")
     wire = os.path.join(small_dir, "wire_records.parquet")
-    job = stream_timers.TimerJob(os.path.join(scratch_dir, "fired"),
-                                 os.path.join(scratch_dir, "deadlines"),
+    job = stream_timers.TimerJob(os.path.join(scratch_dir, "timers"),
+                                 os.path.join(scratch_dir, "state"),
                                  os.path.join(scratch_dir, "ckpt"))
-    cancels = timer_cancels(spark, small_dir)
 
     def run():
         stream = stream_topic.distinct_stream_records(tp.file_stream(spark, src, 1))
         decoded = tp.decode(stream)
         recs = decoded.filter("reason is null").select("seq", "partition", "offset",
                                                         "timestamp", "name")
-        stream_timers.start(recs, cancels, job).awaitTermination(300)
+        stream_timers.start(recs, lambda: timer_cancels(spark, small_dir), job).awaitTermination(300)
 
     split_by_seq(wire, src, parts=4, start=0, stop=2)
     run()
     split_by_seq(wire, src, parts=4, start=2, stop=4)
     run()
-    got = rowcompare.rows_of(stream_timers.fired(spark, job).collect())
+    got = rowcompare.rows_of(stream_timers.fired(spark, job)
+                             .union(stream_timers.waiting(spark, job)).collect())
     expected = rowcompare.rows_of(topic_jobs.topic_timer_job(spark, small_dir).collect())
     assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
     stored = rowcompare.rows_of(stream_timers.deadlines(spark, job).collect())
@@ -252,33 +318,6 @@ def _rolling_table(recs):
                     "min_by_seq", "first_tag"))
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_rolling_stream_equals_table_across_restart(spark, scratch_dir, tables):
-    from rillet.sources.tables import person_records
-
-    small_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
-    src = os.path.join(scratch_dir, "people")
-    people = os.path.join(small_dir, "person_records.parquet")
-
-    out = os.path.join(scratch_dir, "out")
-
-    def run():
-        # The keyed state comes back from the checkpoint on restart.
-        stream = spark.readStream.schema(PERSON).option("maxFilesPerTrigger", 1).parquet(src)
-        q = (keyed.rolling_stream(stream).writeStream.format("parquet").option("path", out)
-             .outputMode("append").option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
-             .trigger(availableNow=True).start())
-        q.awaitTermination(300)
-
-    split_by_seq(people, src, parts=4, start=0, stop=2)
-    run()
-    split_by_seq(people, src, parts=4, start=2, stop=4)
-    run()
-    got = rowcompare.rows_of(spark.read.parquet(out).collect())
-    expected = rowcompare.rows_of(_rolling_table(person_records(spark, small_dir)).collect())
-    assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
-
-
 @pytest.mark.parametrize("tables,rows_per_block", [("sf0.001", None), ("odd", None),
                                                      ("sf0.001", 64)])
 def test_scanned_rolling_stream_equals_table_across_restart(spark, scratch_dir, tables,
