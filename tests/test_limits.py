@@ -60,14 +60,14 @@ def test_merging_shards_moves_no_rows(spark):
 
 
 def test_far_off_times_leave_blocks_and_sessions_alone(spark, monkeypatch):
-    monkeypatch.setattr(scan, "DEFAULT_ROWS_PER_BLOCK", 100)
-    times = [i * 10 for i in range(1000)] + [windows.LOWEST, windows.HIGHEST]
+    monkeypatch.setattr(scan, "DEFAULT_ROWS_PER_BLOCK", 1000)
+    times = [i * 10 for i in range(10_000)] + [windows.LOWEST, windows.HIGHEST]
     rows = spark.createDataFrame([("a", t) for t in times], "name string, ts_ms long")
     scanned = scan.prefix_scan(rows, [], ["ts_ms"], [scan.Scan("n", "count", F.lit(1))])
     assert {r.ts_ms: r.n for r in scanned.collect()} == {t: i + 1 for i, t in enumerate(sorted(times))}
-    assert max(r["count"] for r in scanned.groupBy(scan.BLOCK).count().collect()) <= 110
+    assert max(r["count"] for r in scanned.groupBy(scan.BLOCK).count().collect()) <= 1100
     found = sorted(map(tuple, windows.session_window(rows, 50).collect()))
-    assert found == [("a", windows.LOWEST, windows.LOWEST + 50, 1), ("a", 0, 9990 + 50, 1000),
+    assert found == [("a", windows.LOWEST, windows.LOWEST + 50, 1), ("a", 0, 99_990 + 50, 10_000),
                      ("a", windows.HIGHEST, windows.HIGHEST, 1)]
 
 
