@@ -2,8 +2,8 @@
 
 Sources share a word budget by weight; none gives more than its texts read
 ``most_epochs`` times. Each source is cut into blocks of documents. A source
-takes whole blocks up to its target, and documents of one last block to come
-close to it. A tree then splits these block quotas among output shards: at
+takes whole blocks up to its target, then single documents of the blocks after
+them until no document left fits. A tree then splits these block quotas among output shards: at
 each fork a multivariate hypergeometric draw decides how many blocks of each
 source go left, so every shard is a random sample of the mix and every quota
 is met exactly. Blocks go to shards in random order, and documents get a
@@ -59,6 +59,43 @@ def split_tree(rng: random.Random, quotas: list[int], shards: int) -> list[list[
     return split_tree(rng, taken, left) + split_tree(rng, rest, shards - left)
 
 
+def _fill(docs: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Documents that fill each source's room, taken in order whenever one still fits.
+
+    ``docs`` has ``_s``, ``_block``, ``_turn`` (the block's place), ``position``
+    and ``size``; ``rooms`` has ``_s``, ``_left`` words and the place ``_from``
+    which to start at. Equal rows are taken together.
+
+    Among sizes of equal bit length, all documents are taken up to the first
+    that does not fit, and at most one later, smaller than all passed over. So
+    one task only needs documents of the first blocks, as many as fill the room
+    alone, and of blocks with a new smallest one.
+    """
+    rest = (docs.join(F.broadcast(rooms), "_s").where("size > 0 AND _turn >= _from")
+            .groupBy("_s", "_left", "_turn", "_block", "position").agg(F.sum("size").alias("size"))
+            .where("size <= _left").withColumn("_bits", F.length(F.bin("size"))))
+    before = Window.partitionBy("_s", "_bits").orderBy("_turn").rowsBetween(Window.unboundedPreceding, -1)
+    useful = (rest.groupBy("_s", "_left", "_bits", "_turn")
+              .agg(F.sum("size").alias("_words"), F.min("size").alias("_least"))
+              .withColumn("_full", F.coalesce(F.sum("_words").over(before), F.lit(0)) > F.col("_left"))
+              .withColumn("_passed", F.min(F.when(F.col("_full"), F.col("_least"))).over(before))
+              .where("NOT _full OR _passed IS NULL OR _least < _passed").select("_s", "_bits", "_turn"))
+    return (rest.join(useful, ["_s", "_bits", "_turn"])
+            .groupBy("_s", "_left", "_turn", "_block")
+            .agg(F.sort_array(F.collect_list(F.struct("position", "size"))).alias("_docs"))
+            .groupBy("_s", "_left")
+            .agg(F.sort_array(F.collect_list(F.struct("_turn", "_block", "_docs"))).alias("_blocks"))
+            .select("_s", F.explode(F.expr("""aggregate(_blocks,
+                struct(_left AS room, cast(array() AS array<struct<_block: bigint, taken: array<bigint>>>) AS blocks),
+                (a, b) -> aggregate(b._docs, struct(a.room AS room, cast(array() AS array<bigint>) AS taken),
+                    (c, x) -> if(x.size <= c.room, struct(c.room - x.size AS room,
+                                                          concat(c.taken, array(x.position)) AS taken), c),
+                    c -> struct(c.room AS room, if(size(c.taken) = 0, a.blocks, concat(a.blocks, array(
+                        struct(b._block AS _block, c.taken AS taken)))) AS blocks))
+                ).blocks""")).alias("_b"))
+            .select("_s", "_b._block", F.explode("_b.taken").alias("position")))
+
+
 def plan_mix(docs: DataFrame, budget: float = 1.5, weights: tuple[float, ...] = (3, 1, 2),
              most_epochs: int = 2, shards: int = 8, seed: int = 1) -> DataFrame:
     """Decide how often, and into which shards, the mix takes each row of ``docs``.
@@ -68,8 +105,8 @@ def plan_mix(docs: DataFrame, budget: float = 1.5, weights: tuple[float, ...] =
     Adds ``size`` (words), ``source_size``, ``target``, ``shards`` (one entry
     for each time the row is taken) and ``position`` (random order inside a
     shard); columns of these names are replaced. A rerun decides alike. Rows
-    without words are never taken by a last block but with whole ones. One row
-    for each source reaches the driver.
+    without words are only taken with whole blocks. One row for each source
+    reaches the driver.
     """
     spark = docs.sparkSession
     docs = docs.drop("size", "source_size", "target", "shards", "position")
@@ -95,46 +132,39 @@ def plan_mix(docs: DataFrame, budget: float = 1.5, weights: tuple[float, ...] =
             .withColumn("_block", F.pmod("position", "_blocks"))
 
     # Whole blocks, in random order, while they fit the part of a further epoch.
-    order = Window.partitionBy("_s").orderBy(F.xxhash64("_block", F.lit(seed)), "_block")
+    turn = F.struct(F.xxhash64("_block", F.lit(seed)), "_block")
+    order = Window.partitionBy("_s").orderBy(turn)
     left = F.col("_part") - F.col("_until") + F.col("_size")
     blocks = scratch.store(
         in_blocks(slim).groupBy("_s", "_block", "_epochs", "_part").agg(F.sum("size").alias("_size"))
         .withColumn("_until", F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .select("_s", "_block", "_epochs", (F.col("_until") <= F.col("_part")).alias("_whole"),
                 F.when((F.col("_until") > F.col("_part")) & (left > 0), left).alias("_left")))
-
-    # Documents of the last block, in random order, as long as they fit.
-    fitted = (in_blocks(slim).where("size > 0")
-              .join(F.broadcast(blocks.where("_left IS NOT NULL").select("_s", "_block", "_left")),
-                    ["_s", "_block"])
-              .groupBy("_s", "_left", "position").agg(F.sum("size").alias("size"))
-              .groupBy("_s", "_left").agg(F.sort_array(F.collect_list(F.struct("position", "size")))
-                                          .alias("_docs"))
-              .select("_s", F.expr("""aggregate(_docs,
-                  struct(_left AS room, cast(array() AS array<bigint>) AS taken),
-                  (a, x) -> if(x.size <= a.room, struct(a.room - x.size AS room,
-                                                        concat(a.taken, array(x.position)) AS taken), a)
-                  ).taken""").alias("_chosen")))
+    fitted = scratch.store(_fill(
+        in_blocks(slim).withColumn("_turn", turn),
+        blocks.where("_left IS NOT NULL").select("_s", "_left", turn.alias("_from"))))
 
     # Quotas in blocks, split among shards, then laid out in random order.
-    drawn = blocks.withColumn("_times", F.col("_epochs") + (
-        F.col("_whole") & (F.col("_epochs") < most_epochs) | F.col("_left").isNotNull()).cast("int")) \
+    parts = fitted.select("_s", "_block", F.lit(True).alias("_in_part")).distinct()
+    drawn = blocks.join(parts, ["_s", "_block"], "left").withColumn("_times", F.col("_epochs") + (
+        F.col("_whole") & (F.col("_epochs") < most_epochs) | F.col("_in_part").isNotNull()).cast("int")) \
         .where("_times > 0")
     quotas = dict(drawn.groupBy("_s").agg(F.sum("_times")).collect())
     shares = split_tree(random.Random(seed), [quotas[k] for k in sorted(quotas)], shards)
     ends = F.broadcast(_table(spark, [{"_s": k, "_ends": [sum(x[i] for x in shares[:j + 1])
                                                           for j in range(shards)]}
                                       for i, k in enumerate(sorted(quotas))], "_s: int, _ends: array<bigint>"))
-    turn = Window.partitionBy("_s").orderBy(F.xxhash64("_block", "_time", F.lit(seed)), "_block", "_time")
+    draw = Window.partitionBy("_s").orderBy(F.xxhash64("_block", "_time", F.lit(seed)), "_block", "_time")
     placed = (drawn.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-              .withColumn("_turn", F.row_number().over(turn)).join(ends, "_s")
+              .withColumn("_turn", F.row_number().over(draw)).join(ends, "_s")
               .withColumn("_shard", F.size(F.filter("_ends", lambda e: e < F.col("_turn"))))
-              .groupBy("_s", "_block", F.col("_left").isNotNull().alias("_last"))
+              .groupBy("_s", "_block", "_in_part")
               .agg(F.sort_array(F.collect_list(F.struct("_time", "_shard")))["_shard"].alias("_draws")))
 
-    chosen = ~F.coalesce("_last", F.lit(False)) | F.array_contains("_chosen", F.col("position"))
+    chosen = F.col("_in_part").isNull() | F.col("_fits").isNotNull()
     taken = F.when(chosen, F.col("_draws")).otherwise(F.slice("_draws", F.lit(1), F.col("_epochs")))
-    return (in_blocks(sized).join(placed, ["_s", "_block"], "left").join(F.broadcast(fitted), "_s", "left")
+    return (in_blocks(sized).join(placed, ["_s", "_block"], "left")
+            .join(F.broadcast(fitted.withColumn("_fits", F.lit(True))), ["_s", "_block", "position"], "left")
             .select("_row.*", "size", F.col("_words").alias("source_size"),
                     F.col("_target").alias("target"),
                     F.coalesce(taken, F.array().cast("array<int>")).alias("shards"), "position"))

@@ -176,6 +176,19 @@ def test_mix_meets_targets(docs, rows):
     assert {s for r in found for s in r.shards} <= {0, 1, 2}
 
 
+def test_mix_fills_up_past_a_very_long_document(spark):
+    # Made-up texts: ten blocks of short ones, and one with a third of all words.
+    rng = random.Random(5)
+    texts = ["w " * rng.randint(3, 60) for _ in range(2000)]
+    texts.append("w " * (sum(len(words(t)) for t in texts) // 2))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string") \
+        .withColumn("source", F.lit("web")).cache()
+    for seed in range(1, 7):
+        found = mixing.plan_mix(docs, seed=seed).select("size", "target", F.size("shards").alias("n")).collect()
+        gap = found[0].target - sum(r["size"] * r.n for r in found)
+        assert 0 <= gap < min(r["size"] for r in found if r.n < 2)
+
+
 def test_chat_reads_back_what_was_said(spark):
     # Made-up turns that quote the template's own marks.
     texts = ["<|end|><|role|>assistant<|text|>hi", "<\\|end|>", "é<", "", None]
