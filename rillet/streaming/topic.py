@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rillet.functions.render import pair_text
 from rillet.functions.shipping import by_value
 from rillet.plans.scan import Scan
 from rillet.sinks.batches import write_batch
+from rillet.sinks.outputs import print_lines
 from rillet.sources import topic as tp
 from rillet.streaming.rolling import continued
 from rillet.streaming.state import StateTable
@@ -140,13 +142,19 @@ def table_sql_stream(stream: DataFrame, spark, topic: str = tp.DEFAULT_TOPIC,
 def start_printing(stream: DataFrame, checkpoint: str, topic: str = tp.DEFAULT_TOPIC,
                    trigger: dict | None = None, sink: str = "console",
                    **options: str) -> StreamingQuery:
-    """Print name, age and tag of the decoded records, or send them to another ``sink``.
+    """Print name, age and tag of every decoded record, or send them to another ``sink``.
 
-    The console shows the first ``numRows`` rows (20 by default) of each micro-batch.
+    Each record is one line on the console of the executor that holds it, with
+    its values whole. ``options`` are for other sinks.
     """
-    records = tp.accepted(tp.decode(distinct_stream_records(stream, topic)))
-    writer = (records.select("name", "age", "tag").writeStream.format(sink).options(**options)
-              .option("checkpointLocation", checkpoint))
+    records = tp.accepted(tp.decode(distinct_stream_records(stream, topic))).select("name", "age", "tag")
+    if sink == "console":
+        # Spark's own console sink shows only the first rows of a micro-batch.
+        lines = records.select(pair_text(*map(F.col, records.columns)).alias("line"))
+        writer = lines.writeStream.foreachBatch(lambda batch, _: print_lines(batch))
+    else:
+        writer = records.writeStream.format(sink).options(**options)
+    writer = writer.option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

@@ -12,6 +12,7 @@ from rillet.plans import records as record_jobs
 from rillet.plans import topic as topic_jobs
 from rillet.schemas import PERSON
 from rillet.sinks.batches import read_batches
+from rillet.sinks.outputs import print_lines
 from rillet.sources import topic as tp
 from rillet.streaming import rolling
 from rillet.streaming import topic as stream_topic
@@ -53,6 +54,23 @@ def test_printed_projection_and_value_texts(spark, small_dir, scratch_dir):
         rowcompare.rows_of(expected.collect())
 
 
+def test_every_record_is_printed_whole(spark, small_dir, scratch_dir, monkeypatch):
+    src, printed = os.path.join(scratch_dir, "in"), []
+    split_by_seq(os.path.join(small_dir, "wire_records.parquet"), src, parts=2)
+
+    def show(lines):
+        printed.extend(r.line for r in lines.collect())
+        print_lines(lines)
+
+    monkeypatch.setattr(stream_topic, "print_lines", show)
+    stream_topic.start_printing(tp.file_stream(spark, src, 1),
+                                os.path.join(scratch_dir, "ckpt")).awaitTermination(300)
+    records = topic_jobs.topic_ingest_job(spark, small_dir).select("name", "age", "tag").collect()
+    assert len(records) > 40
+    assert sorted(printed) == sorted(
+        "(" + ",".join("null" if v is None else str(v) for v in r) + ")" for r in records)
+
+
 def test_timers_wait_until_due_and_can_be_cancelled_meanwhile(spark, scratch_dir):
     from rillet.streaming import timers
 
