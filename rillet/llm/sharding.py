@@ -69,11 +69,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 1) -> Data
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``documents`` shuffled into eight shards with equal numbers of rows."""
+    """Place and digest of each of ``documents``, shuffled whole into eight equal shards."""
+    docs = shuffle_into_shards(spark.read.parquet(table_path(data_dir, "documents")))
     text = F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")
-    docs = spark.read.parquet(table_path(data_dir, "documents")).select(
+    return docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
-        F.crc32(text).alias("text_crc32"))
-    return shuffle_into_shards(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

@@ -153,6 +153,16 @@ def test_shards_are_even_gapless_and_repeatable(docs, rows):
     assert max(sizes.values()) - min(sizes.values()) <= 1
 
 
+def test_shard_digests_are_of_the_shuffled_texts(spark, small_dir, monkeypatch):
+    shuffle = sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards",
+                        lambda docs: shuffle(docs).withColumn("text", F.concat("text", F.lit("+"))))
+    found = sharding.document_shards(spark, small_dir).select("doc_id", "size", "text_crc32").collect()
+    texts = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()
+    moved = [(r.doc_id, f"{r.text}+".encode() if r.text is not None else b"") for r in texts]
+    assert Counter(map(tuple, found)) == Counter((i, len(t) + 1, zlib.crc32(t)) for i, t in moved)
+
+
 def test_split_draws_follow_the_distribution():
     rng = random.Random(2)
     taken = [draws.hypergeometric(rng, 30, 50, 20) for _ in range(5000)]
