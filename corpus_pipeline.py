@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.mixing import plan_mix
+from rillet.llm.mixing import draw_mix, plan_mix
 from rillet.llm.near_dups import near_duplicates
 from rillet.llm.packing import pack_documents
 from rillet.llm.quality_model import score_documents
@@ -18,9 +18,6 @@ from rillet.llm.quality_rules import judge_documents
 from rillet.llm.scratch import Scratch
 from rillet.sources.tables import table_path
 
-#: Part files' worth of rows that one output shard of the mix is cut into.
-SHARD_PARTS = 64
-
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that the quality classifier rejects."""
@@ -43,11 +40,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their weights, in random order."""
-    names = [F.col(f"`{c}`") for c in docs.columns]
-    taken = plan_mix(docs).select(*names, "position", F.posexplode("shards").alias("_copy", "_shard")) \
-        .withColumn("_at", F.xxhash64("position", "_copy"))
-    return taken.repartition("_shard", F.pmod("_at", F.lit(SHARD_PARTS))) \
-        .sortWithinPartitions("_shard", "_at").select(*names)
+    return draw_mix(plan_mix(docs)).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ from rillet.sources.tables import table_path
 
 #: Documents in a block, on average.
 BLOCK_DOCS = 200
+#: Parts that one output shard is put in random order by.
+SHARD_PARTS = 64
 
 
 def word_count(text: str = "text") -> Column:
@@ -170,8 +172,26 @@ def plan_mix(docs: DataFrame, budget: float = 1.5, weights: tuple[float, ...] =
                     F.coalesce(taken, F.array().cast("array<int>")).alias("shards"), "position"))
 
 
+def draw_mix(plan: DataFrame) -> DataFrame:
+    """The mix that :func:`plan_mix` planned: each row as often as it is taken.
+
+    ``shard`` takes the place of ``shards``. Each shard's rows are dealt at
+    random to its parts and lie in random order there.
+    """
+    kept = [F.col(f"`{c}`") for c in plan.columns if c not in ("shards", "shard")]
+    return (plan.select(*kept, F.posexplode("shards").alias("_copy", "shard"))
+            .withColumn("_at", F.xxhash64("position", "_copy"))
+            .repartition("shard", F.pmod("_at", F.lit(SHARD_PARTS)))
+            .sortWithinPartitions("shard", "_at").drop("_copy", "_at"))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a mix of one and a half times all words takes of each document."""
-    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "source", "text")
-    return plan_mix(docs).select("doc_id", "size", "source_size", "target",
-                                 (F.col("size") * F.size("shards")).alias("taken"))
+    """Words of each document in a mix of one and a half times all words."""
+    plan = plan_mix(spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "source", "text"))
+    row = ["doc_id", "size", "source_size", "target", "position"]
+    # Counted through a union: right under a sum, Spark would leave out the mix's random order.
+    counted = (draw_mix(plan).select(*row, word_count().alias("_words"), F.lit(0).alias("_rows"))
+               .unionAll(plan.select(*row, F.lit(0).cast("bigint"), F.lit(1)))
+               .groupBy(*row).agg(F.sum("_words").alias("_words"), F.sum("_rows").cast("int").alias("_rows")))
+    # Equal documents are taken equally often.
+    return counted.select(*row[:-1], F.explode(F.expr("array_repeat(_words div _rows, _rows)")).alias("taken"))

@@ -199,6 +199,18 @@ def test_mix_fills_up_past_a_very_long_document(spark):
         assert 0 <= gap < min(r["size"] for r in found if r.n < 2)
 
 
+def test_mixed_words_are_counted_in_the_drawn_mix(spark, small_dir, monkeypatch):
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "source", "text")
+    plan = mixing.plan_mix(documents)
+    planned = plan.select("doc_id", "size", "shards").collect()
+    draw = mixing.draw_mix
+    drawn = draw(plan).select("doc_id", "shard").collect()
+    assert Counter(map(tuple, drawn)) == Counter((r.doc_id, s) for r in planned for s in r.shards)
+    monkeypatch.setattr(mixing, "draw_mix", lambda p: draw(p).withColumn("text", F.lit("two words")))
+    found = mixing.document_mix(spark, small_dir).select("doc_id", "size", "taken").collect()
+    assert Counter(map(tuple, found)) == Counter((r.doc_id, r["size"], 2 * len(r.shards)) for r in planned)
+
+
 def test_chat_reads_back_what_was_said(spark):
     # Made-up turns that quote the template's own marks.
     texts = ["<|end|><|role|>assistant<|text|>hi", "<\\|end|>", "é<", "", None]
