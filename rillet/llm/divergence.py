@@ -26,8 +26,8 @@ from rillet.llm.scratch import Scratch
 from rillet.llm.words import pieces, texts_of
 from rillet.sources.tables import table_path
 
-#: Texts that one step cuts into terms at once, in bytes.
-STEP_BYTES = 8 << 20
+#: Bytes of text that a task cuts into terms at once, and counts that it adds up before it passes them on.
+STEP_BYTES, HELD_COUNTS = 8 << 20, 1_000_000
 #: Sources of one block, counts of one slice, and terms that a task lays out at once.
 BLOCK_SOURCES, SLICE_COUNTS, DENSE_TERMS = 128, 200_000, 4096
 
@@ -51,27 +51,48 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """``lang, source, term``: how often each term occurs (``n``), and in how many rows (``docs``)."""
+    """``lang, source, term``: how often each term occurs (``n``), and in how many rows (``docs``).
+
+    Each task adds up its own texts before anything is shuffled. The rows of one
+    ``lang`` and ``term`` end up in one partition.
+    """
+    keys = ["lang", "source", "term"]
+
+    def counted(batch: pa.RecordBatch) -> pa.Table:
+        doc, term, names = _terms(batch.column("text"))
+        group = np.zeros(batch.num_rows, np.int64)
+        for column in ("lang", "source"):
+            codes = batch.column(column).dictionary_encode()
+            group = group * len(codes.dictionary) + codes.indices.to_numpy()
+        _, first, group = np.unique(group, return_index=True, return_inverse=True)
+        in_doc, n = np.unique(doc * len(names) + term, return_counts=True)
+        doc, term = np.divmod(in_doc, max(len(names), 1))
+        found, at = np.unique(group[doc] * len(names) + term, return_inverse=True)
+        group, term = np.divmod(found, max(len(names), 1))
+        return pa.table([
+            *(batch.column(c).take(pa.array(first[group])) for c in ("lang", "source")),
+            names.take(pa.array(term)).cast(pa.string()),
+            pa.array(np.bincount(at, n, len(found)).astype(np.int64)),
+            pa.array(np.bincount(at, minlength=len(found)))], [*keys, "n", "docs"])
+
     def rows(batches):
+        held = []
         for batch in pieces(batches, most_bytes=STEP_BYTES):
-            doc, term, names = _terms(batch.column("text"))
-            group = np.zeros(batch.num_rows, np.int64)
-            for column in ("lang", "source"):
-                codes = batch.column(column).dictionary_encode()
-                group = group * len(codes.dictionary) + codes.indices.to_numpy()
-            _, first, group = np.unique(group, return_index=True, return_inverse=True)
-            in_doc, n = np.unique(doc * len(names) + term, return_counts=True)
-            doc, term = np.divmod(in_doc, max(len(names), 1))
-            found, at = np.unique(group[doc] * len(names) + term, return_inverse=True)
-            group, term = np.divmod(found, max(len(names), 1))
-            yield pa.RecordBatch.from_arrays([
-                *(batch.column(c).take(pa.array(first[group])) for c in ("lang", "source")),
-                names.take(pa.array(term)).cast(pa.string()),
-                pa.array(np.bincount(at, n, len(found)).astype(np.int64)),
-                pa.array(np.bincount(at, minlength=len(found)))], ["lang", "source", "term", "n", "docs"])
+            held.append(counted(batch))
+            if len(held) > 1 and sum(map(len, held)) > HELD_COUNTS:
+                held = [_added_up(held, keys)]
+                if len(held[0]) > HELD_COUNTS // 2:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from (_added_up(held, keys) if len(held) > 1 else held[0]).to_batches()
 
     return (docs.mapInArrow(rows, "lang string, source string, term string, n bigint, docs bigint")
-            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+            .repartition("lang", "term").groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+
+
+def _added_up(tables: list[pa.Table], keys: list[str]) -> pa.Table:
+    summed = pa.concat_tables(tables).group_by(keys).aggregate([("n", "sum"), ("docs", "sum")])
+    return summed.select([*keys, "n_sum", "docs_sum"]).rename_columns([*keys, "n", "docs"])
 
 
 def share(count: str | Column, total: str, terms: str) -> Column:
@@ -111,18 +132,24 @@ def characteristic_terms(counts: DataFrame, totals: DataFrame, ranks: int) -> Da
 def _sum_pairs(table: pa.Table) -> pa.Table:
     """Differences of all pairs of sources in one cell, over one slice of the vocabulary.
 
-    Rows without a term introduce the sources, with their share of a term they
-    lack. The difference of two such shares counts for all ``terms`` of the
-    language, and a term that occurs changes it.
+    Rows without a term introduce the sources. The difference of two sources in a
+    term that both lack counts for all terms of the language in slice 0, and each
+    term that occurs changes it.
     """
     lacks = table["term"].is_null().to_numpy()
     side, at = table["side"].to_numpy(), table["at"].to_numpy()
     place = side * BLOCK_SOURCES + at
     known = np.flatnonzero(lacks)
     known = known[np.argsort(place[known])]
-    names, p = table["source"].combine_chunks().take(pa.array(known)), table["p"].to_numpy()
-    base, terms = p[known], int(table["terms"].to_numpy()[known].max(initial=0))
+    names = table["source"].combine_chunks().take(pa.array(known))
     row = np.searchsorted(place[known], place)
+    terms = int(table["terms"].to_numpy()[known].max(initial=0))
+    whole = [max(n + 2 * terms, 1) for n in table["total"].to_numpy()[known].tolist()]
+    # Few counts occur, and whole Python numbers of any size give their shares.
+    cells, at = np.unique(np.stack([row, table["n"].to_numpy()]), axis=1, return_inverse=True)
+    p = np.array([1 + 10**9 * (n + 2) // whole[k] for k, n in cells.T.tolist()], np.int64)[at.ravel()]
+    base = p[known]
+    terms = terms if table["slice"][0].as_py() == 0 else 0
     term = table["term"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
     one_block = not side.any()
     first = np.arange(len(known)) if one_block else np.flatnonzero(side[known] == 0)
@@ -149,22 +176,20 @@ def _sum_pairs(table: pa.Table) -> pa.Table:
 def source_pairs(counts: DataFrame, totals: DataFrame) -> DataFrame:
     """The summed difference of every source from every other source of its language."""
     slices = ceil(counts.count() / SLICE_COUNTS) or 1
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
-    placed = totals.withColumns({"place": place, "p": share(F.lit(0).cast("bigint"), "total", "terms")}).withColumn(
-        "blocks", F.ceil(F.count("*").over(Window.partitionBy("lang")) / BLOCK_SOURCES).cast("int"))
-    whole = F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")
-    columns = ["lang", "source", "place", "blocks", "p", "slice"]
-    # A language's terms count once, in the first slice.
-    known = placed.select("*", whole).select(*columns, F.when(F.col("slice") == 0, F.col("terms")).otherwise(0)
-                                             .alias("terms"), F.lit(None).cast("string").alias("term"))
-    found = counts.join(placed.drop("p"), ["lang", "source"]).select(
-        "lang", "source", "place", "blocks", share("n", "total", "terms").alias("p"),
-        F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int").alias("slice"), F.lit(0).cast("bigint").alias("terms"), "term")
+    in_lang = Window.partitionBy("lang")
+    placed = totals.select(
+        "lang", "source", "total", "terms", (F.row_number().over(in_lang.orderBy("source")) - 1).alias("place"),
+        F.ceil(F.count("*").over(in_lang) / BLOCK_SOURCES).cast("int").alias("blocks"))
+    none = F.lit(None).cast("string").alias("term"), F.lit(0).cast("bigint").alias("n")
+    known = placed.select("*", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), *none)
+    found = counts.join(placed, ["lang", "source"]).select(
+        *placed.columns, F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int").alias("slice"), "term", "n")
     own = F.floor(F.col("place") / BLOCK_SOURCES).cast("int")
     cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(
         F.least(own, k).alias("low"), F.greatest(own, k).alias("high"), (own > k).cast("int").alias("side")))
-    return (known.unionByName(found).select("*", F.explode(cells).alias("cell"))
-            .select("lang", "cell.*", "slice", "source", (F.col("place") % BLOCK_SOURCES).alias("at"), "p", "terms", "term")
+    return (known.union(found).select("*", F.explode(cells).alias("cell"))
+            .select("lang", "cell.*", "slice", "source", (F.col("place") % BLOCK_SOURCES).alias("at"),
+                    "total", "terms", "term", "n")
             .groupBy("lang", "low", "high", "slice")
             .applyInArrow(_sum_pairs, "lang string, source string, item string, value bigint")
             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
