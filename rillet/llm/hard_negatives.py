@@ -87,16 +87,17 @@ def _meet(anchors: DataFrame, candidates: DataFrame, by: list[Column], search, s
     their ids, and the scores of some anchors; it yields the result's columns.
     """
     def sized(df: DataFrame, rows: int, name: str) -> DataFrame:
-        return df.groupBy(*by).agg(F.ceil(F.count("*") / rows).cast("int").alias(name))
+        return df.groupBy(*by).agg(F.ceil(F.count("*") / rows).alias(name))
 
     keys = [f"_by{k}" for k in range(len(by))]
     by = [c.alias(k) for c, k in zip(by, keys)]
     blocks = sized(anchors, ANCHOR_ROWS, "_down").join(sized(candidates, CANDIDATE_ROWS, "_across"), keys)
 
     def in_blocks(df: DataFrame, own: str, other: str) -> DataFrame:
-        return (df.select("*", *by).join(blocks, keys)
+        # New names for the columns tell both sides apart, which may come from one table.
+        return (df.select(*[F.col(c).alias(c) for c in df.columns], *by).join(blocks, keys)
                 .withColumn(own, F.pmod(F.xxhash64(F.lit(3), "vec_id"), own))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).cast("bigint"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)))
                 .groupBy(*keys, "_down", "_across"))
 
     names = [f.split()[0] for f in schema.split(", ")]

@@ -105,12 +105,6 @@ def anchors(prints: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(at), np.concatenate(found)
 
 
-def _piece(prints: np.ndarray, k: int, n: int) -> np.ndarray:
-    """The ``k``-th of ``n`` pieces of about equal length."""
-    first, last = 64 * k // n, 64 * (k + 1) // n
-    return prints.view(np.uint64) >> np.uint64(first) & np.uint64((1 << last - first) - 1)
-
-
 def close_pairs(group: np.ndarray, prints: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows that connect close fingerprints of equal ``group``."""
     order = np.argsort(group, kind="stable")
@@ -170,15 +164,15 @@ def _links(nodes: DataFrame, most_bits: int, scratch: Scratch) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         cell = np.unique(table["cell"].to_numpy(), return_inverse=True)[1]
         nodes, node = np.unique(table["print"].to_numpy(), return_inverse=True)
-        prints = nodes[node]
+        prints = nodes[node].view(np.uint64)
         # Rows of large cells only need comparing where a piece is equal.
         large = np.bincount(cell)[cell] > SMALL
         found = [(np.flatnonzero(~large), cell[~large])]
         rows = np.flatnonzero(large)
         for k in range(n if len(rows) else 0):
-            piece = _piece(prints[rows], k, n).astype(np.int64)
-            found.append((rows, cell[rows] << 32 | piece if 64 <= 32 * n else np.unique(
-                np.stack([cell[rows], piece]), axis=1, return_inverse=True)[1].ravel()))
+            first, last = edges[k:k + 2]
+            piece = prints[rows] >> np.uint64(first) & np.uint64((1 << last - first) - 1)
+            found.append((rows, np.unique(cell[rows] << 32 | piece.astype(np.int64), return_inverse=True)[1]))
         pairs = [tuple(rows[x] for x in close_pairs(group, prints[rows], most_bits)) for rows, group in found]
         low = spanning(*(node[np.concatenate(x)] for x in zip(*pairs)), len(nodes))
         linked = np.flatnonzero(low < np.arange(len(low)))
@@ -190,7 +184,7 @@ def _links(nodes: DataFrame, most_bits: int, scratch: Scratch) -> DataFrame:
 def similar_prints(docs: DataFrame, most_bits: int = 4, width: int = 4) -> DataFrame:
     """Group the rows of ``docs`` whose fingerprints are connected by steps of at most ``most_bits`` bits.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns
+    ``most_bits`` is 1 to 11. ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns
     ``doc_id``, ``fingerprint`` in 16 hexadecimal digits and ``component_id``, the
     smallest id of the group, for every row. A null, empty or blank text has
     fingerprint zero and is linked like any other; texts of any length are read
