@@ -27,7 +27,7 @@ from rillet.llm.words import pieces, texts_of
 from rillet.sources.tables import table_path
 
 #: Bytes of text that a task cuts into terms at once, and counts that it adds up before it passes them on.
-STEP_BYTES, HELD_COUNTS = 8 << 20, 1_000_000
+STEP_BYTES, HELD_COUNTS = 4 << 20, 500_000
 #: Sources of one block, counts of one slice, and terms that a task lays out at once.
 BLOCK_SOURCES, SLICE_COUNTS, DENSE_TERMS = 128, 200_000, 4096
 
