@@ -57,26 +57,29 @@ def number_words(docs: DataFrame) -> DataFrame:
     """
     def rows(batches):
         task = TaskContext.get().partitionId()
-        for k, batch in enumerate(pieces(batches, most_bytes=8 << 20)):
+        for k, batch in enumerate(pieces(batches, most_bytes=6 << 20)):
             words = split_words(batch.column("text"))
-            n = words.n_docs
             ends = np.cumsum(words.per_doc + 1)
-            hashes = np.full(ends[-1], END, np.uint64)
             inner = np.ones(ends[-1], bool)
             inner[ends - 1] = False
-            hashes[inner] = words.hashes()
             tail = np.zeros(ends[-1], np.uint16)
             last = words.data[words.end - 1].astype(np.uint16)
             before = words.data[np.maximum(words.end - 2, words.start)].astype(np.uint16)
             tail[inner] = (last * 31 + before * 7) % ENDINGS
+            hashes = np.full(ends[-1], END, np.uint64)
+            hashes[inner] = words.hashes()
+            # Each of these is many times as large as the text.
+            del words, last, before, inner
             distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+            word, tail = word.astype(np.uint32), tail[first]
+            del hashes, first
             held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
             sizes = np.diff(ends, prepend=0)
             yield pa.RecordBatch.from_pylist([{
                 "batch": f"{task}-{k}", "doc_id": batch.column("doc_id").to_pylist(),
                 "held_out": held.tobytes(), "ends": ends.tobytes(),
-                "word": word.astype(np.uint32).tobytes(), "hashes": distinct.tobytes(),
-                "endings": tail[first].tobytes(), "n_words": len(distinct),
+                "word": word.tobytes(), "hashes": distinct.tobytes(),
+                "endings": tail.tobytes(), "n_words": len(distinct),
                 "train_tokens": int(sizes[~held].sum())}], schema=schema)
 
     schema = pa.schema([("batch", pa.string()), ("doc_id", pa.list_(pa.int64())),

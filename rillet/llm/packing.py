@@ -22,7 +22,7 @@ from rillet.llm.words import pieces
 from rillet.sources.tables import table_path
 
 #: Tokens of remainders that a task holds before it packs them.
-HELD_TOKENS = 4_000_000
+HELD_TOKENS = 1_000_000
 
 SCHEMA = ("doc_id bigint, start bigint, length bigint, tokens binary, doc_tokens bigint,"
           "sequence_id bigint, offset bigint")
@@ -110,13 +110,15 @@ def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1,
                 yield out(held[a:b], used + where[a:b], offset[a:b])
             return n
 
-        for batch in pieces(batches):
+        for batch in pieces(batches, most_bytes=3 << 20):
             ids, ends = encode_by_word(batch.column("text"), definition)
             full = []
             for doc, a, b in zip(batch.column("doc_id").to_pylist(), ends, ends[1:]):
                 own = np.append(ids[a:b], np.uint32(end_id))
                 for start in range(0, len(own), window):
-                    piece = (doc, start, own[start:start + window], len(own))
+                    part = own[start:start + window]
+                    # A remainder must not keep its whole document in memory.
+                    piece = (doc, start, part if len(part) in (window, len(own)) else part.copy(), len(own))
                     (full if len(piece[2]) == window else held).append(piece)
                     tokens += len(piece[2]) % window
             if full:

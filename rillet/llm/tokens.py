@@ -10,19 +10,23 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import sys
 import types
 import unicodedata
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words whose ids a worker remembers at most; beyond that it keeps those in use.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Marks that are encoded apart from a letter or digit before them.
 TRAILING = ".,;:!?#$%&*"
 
+#: White space of this length is encoded apart, as the split pattern steps back through all of it.
+LONG_RUN = 100_000
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
@@ -70,22 +74,28 @@ def encode_by_word(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.n
     known = once_per_worker(f"words {hash(definition)}", dict)
     split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     coded = split.flatten().dictionary_encode()
-    words, index = [_stem(w) for w in coded.dictionary.to_pylist()], coded.indices.to_numpy()
-    parts = {part for word in words for part in word}
-    new = [part for part in parts if part not in known]
-    if len(known) + len(new) > REMEMBERED:
-        used = {part: known[part] for part in parts if part in known}
-        known.clear()
-        known.update(used)
+    words, index = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+    ids = [known.get(w) for w in words]
+    new = [k for k, found in enumerate(ids) if found is None]
+    stems = [_stem(words[k]) for k in new]
+    parts = {part for pair in stems for part in pair}
+    own = {part: known[part] for part in parts if part in known}
+    parts.difference_update(own)
     # Lower-case letters alone need no splitting or normalising.
-    letters = [w for w in new if w.isalpha() and w == w.lower() and unicodedata.is_normalized("NFC", w)]
-    others = list(set(new).difference(letters))
-    for tokenizer, some in ((plain, letters), (full, others)):
+    letters = [w for w in parts if w.isalpha() and w == w.lower() and unicodedata.is_normalized("NFC", w)]
+    parts.difference_update(letters)
+    for tokenizer, some in ((plain, letters), (full, list(parts))):
         for a in range(0, len(some), 10_000):
             part = some[a:a + 10_000]
             for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[w] = np.array(e.ids, np.uint32).tobytes()
-    ids = [known[stem] + known[marks] for stem, marks in words]
+                own[w] = array("I", e.ids).tobytes()
+    for k, (stem, marks) in zip(new, stems):
+        ids[k] = own[stem] + own[marks]
+    if len(known) + len(new) > REMEMBERED:
+        known.clear()
+        known.update(zip(words, ids))
+    else:
+        known.update((words[k], ids[k]) for k in new)
     size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     flat, first = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(size) - size
     count = size[index]
@@ -100,8 +110,23 @@ def byte_encoder(ranks: bytes):
     def load():
         import tiktoken
 
+        class Encoding(tiktoken.Encoding):
+            """Also takes texts with white space of any length, and gives them the same ids."""
+
+            def encode_ordinary(self, text: str) -> list[int]:
+                ids, done = [], 0
+                for run in long_run.finditer(text) if len(text) >= LONG_RUN else ():
+                    # The last character of white space belongs to what follows.
+                    end = run.end() - (run.end() < len(text))
+                    ids += super().encode_ordinary(text[done:run.start()])
+                    ids += blanks.encode_ordinary(text[run.start():end])
+                    done = end
+                return ids + super().encode_ordinary(text[done:] if done else text)
+
+        long_run = re.compile(r"[^\S\x1c-\x1f]{%d,}" % LONG_RUN)
         pairs = (line.split() for line in ranks.splitlines() if line)
-        return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
-                                 mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
+        known = {base64.b64decode(t): int(r) for t, r in pairs}
+        blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", special_tokens={}, mergeable_ranks=known)
+        return Encoding("ranks", pat_str=SPLIT, special_tokens={}, mergeable_ranks=known)
 
     return once_per_worker(f"ranks {hash(ranks)}", load)

@@ -9,6 +9,7 @@ text at a time (or the longest single word).
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass
 
 import numpy as np
@@ -164,9 +165,18 @@ def distinct_per_doc(doc: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.nda
     return doc[new], h[new]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, which a Python worker would keep for its next tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def pieces(batches, column: str = "text", most_bytes: int = 4 << 20):
     """Cut Arrow record batches into runs of rows with about ``most_bytes`` of text."""
     for batch in batches:
+        give_back_memory()
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
@@ -174,3 +184,5 @@ def pieces(batches, column: str = "text", most_bytes: int = 4 << 20):
         cuts = [0, *(np.flatnonzero(np.diff(run)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+    batch = None
+    give_back_memory()
