@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.logs import (LEVELS, LINE_PATTERN, TS_PATTERN, at_or_above, event_line,
                                    period)
-from rillet.plans.scan import Scan, prefix_scan
+from rillet.plans.scan import Scan, materialize, prefix_scan
 
 CONSOLE = "console"
 FILE = "file"
@@ -143,3 +143,43 @@ def rejects(lines: DataFrame) -> DataFrame:
     """Lines that do not follow the layout: line_id, file, value, reason."""
     return parse_lines(lines).filter(F.col("reason").isNotNull()).select(
         "line_id", "file", "value", "reason")
+
+
+# How a line begins that opens a log event, whatever follows.
+OPENING_PATTERN = r"\A\[[A-Za-z ]{5}\] [0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}"
+
+
+def with_opening_line(lines: DataFrame) -> DataFrame:
+    """Raw lines plus ``opening_id``, the line that opened their event; null before a file's first.
+
+    The last opening line is carried forward along each file in blocks, so one
+    very long file is spread over tasks.
+    """
+    opens = F.when(F.col("value").rlike(OPENING_PATTERN), F.col("line_id"))
+    found = prefix_scan(lines, ["file"], ["line_id"], [Scan("opening_id", "max", opens)])
+    return found.select("line_id", "file", "value", "opening_id")
+
+
+def assembled_events(opened: DataFrame) -> DataFrame:
+    """One row per event of :func:`with_opening_line`: its opening line, level, time, lines and whole text."""
+    parts = F.sort_array(F.collect_list(F.struct("line_id", F.coalesce("value", F.lit("")).alias("value"))))
+    events = opened.where("opening_id IS NOT NULL").groupBy("file", "opening_id").agg(
+        F.count("*").alias("n_lines"), parts.alias("_parts")).withColumn("_first", F.col("_parts")[0]["value"])
+    stamp = F.substring("_first", 9, 23)
+    real = F.try_to_timestamp(stamp, F.lit(TS_PATTERN)).isNotNull()
+    return events.select(
+        F.col("opening_id").alias("line_id"), "file", F.rtrim(F.substring("_first", 2, 5)).alias("level"),
+        F.when(real, F.to_timestamp_ntz(stamp, F.lit(TS_PATTERN))).alias("ts"), "n_lines",
+        F.array_join(F.col("_parts")["value"], "\n").alias("text"))
+
+
+def unopened_lines(opened: DataFrame) -> DataFrame:
+    """The lines that belong to no event."""
+    return opened.where("opening_id IS NULL").select("line_id", "file", "value")
+
+
+def store_events(lines: DataFrame, events: str, quarantine: str) -> None:
+    """Write the events of ``lines`` to one folder, and the lines of no event to another."""
+    opened = materialize(with_opening_line(lines))
+    assembled_events(opened).write.mode("overwrite").parquet(events)
+    unopened_lines(opened).write.mode("overwrite").parquet(quarantine)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,23 @@ def tumbling_count(df: DataFrame, key: str = "name", size: int = 1000,
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def top_keys(df: DataFrame, k: int = 10, key: str = "name", size: int = 3_600_000,
+             ts: str = "ts_ms") -> DataFrame:
+    """The ``k`` keys with most rows in each window, ties in ascending order of their bytes.
+
+    Returns window_start_ms, rank (from 1), the key, its rows ``n`` and the
+    window's rows of all keys, ``n_window``. Tasks keep only their own first
+    ``k`` keys of a window before keys meet in one task.
+    """
+    if k < 1:
+        raise ValueError("k must be positive")
+    counts = tumbling_count(df, key, size, ts).select("window_start_ms", key, "n")
+    totals = counts.groupBy("window_start_ms").agg(F.sum("n").alias("n_window"))
+    order = Window.partitionBy("window_start_ms").orderBy(F.desc("n"), key)
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.join(totals, "window_start_ms").select("window_start_ms", "rank", key, "n", "n_window")
+
+
 def window_reduce(df: DataFrame, key: str = "name", size: int = 1000, ts: str = "ts_ms",
                   seq: str = "seq", with_count: bool = False) -> DataFrame:
     """Fold each window in arrival order: the first-arrived age, and the

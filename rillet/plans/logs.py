@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import logs
+from rillet.sinks.folders import fresh_folder
 from rillet.sources.tables import log_events, log_lines
 
 
@@ -41,3 +42,13 @@ def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines that do not follow the layout, with their reason."""
     return logs.rejects(log_lines(spark, data_dir))
+
+
+def log_event_assembly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole log events, with the stack traces and wrapped messages that follow their first line.
+
+    Writes them and the lines of no event to a new folder of the job.
+    """
+    folder = fresh_folder(spark, "log-events")
+    logs.store_events(log_lines(spark, data_dir), f"{folder}/events", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/events")

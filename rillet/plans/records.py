@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.render import labelled, pair_text, person_text
-from rillet.operators import lateness, layout, rolling, routing, transforms, windows
+from rillet.operators import history, lateness, layout, rolling, routing, transforms, windows
 from rillet.sources.tables import person_records
 
 DEFAULT_LABEL = "print"
@@ -247,3 +247,13 @@ def rolling_extremes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count, highest and lowest age per record (the stream job's result)."""
     recs = person_records(spark, data_dir).select("seq", "name", "age")
     return rolling.rolling_extremes(recs).select("seq", "name", "n", "max_age", "min_age")
+
+
+def version_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each name's versions over event time: one interval per unbroken run of a tag."""
+    return history.value_history(person_records(spark, data_dir))
+
+
+def version_adoption_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names on each version tag at the end of every day, and how many came to it that day."""
+    return history.value_adoption(person_records(spark, data_dir))

@@ -10,11 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators import lateness, rolling, timers, transforms
+from rillet import schemas
+from rillet.operators import history, lateness, rolling, timers, transforms, windows
 from rillet.operators.windows import capped_minus
 from rillet.plans import scan
+from rillet.sinks.folders import fresh_folder
 from rillet.sources import topic as tp
-from rillet.sources.tables import timer_cancels, wire_records
+from rillet.sources.tables import person_records, table_stream, timer_cancels, wire_records
+from rillet.streaming import requests
+from rillet.streaming.timers import TimerJob
+from rillet.streaming.topic import distinct_stream_records
 
 ARRIVAL = ("seq", "partition", "offset")
 
@@ -160,3 +165,52 @@ def event_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile_approx("lag_ms", 0.5, LAG_ACCURACY).alias("lag_p50_ms"),
         F.percentile_approx("lag_ms", 0.99, LAG_ACCURACY).alias("lag_p99_ms"),
         F.max("lag_ms").alias("lag_max_ms"))
+
+
+def topic_age_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record with the age its name had at event time, according to the typed records."""
+    ages = person_records(spark, data_dir).where("age IS NOT NULL")
+    found = history.latest_before(records(spark, data_dir).drop("age", "tag"), ages, ["age"])
+    return found.select("seq", "partition", "offset", "name", "ts_ms", F.col("fact_age").alias("age"),
+                        F.col("fact_seq").alias("age_seq"))
+
+
+def topic_hot_names_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` busiest names of every hour of event time."""
+    return windows.top_keys(records(spark, data_dir), k)
+
+
+def keyed_state_snapshot_stream(spark: SparkSession, data_dir: str, batches: int = 4, delay_ms: int = 1000
+                                ) -> DataFrame:
+    """The state table as it stands after each of ``batches`` equal micro-batches (batch form).
+
+    Records, rejects included, are dealt to micro-batches in arrival order. Each
+    name's state of one micro-batch is worked out once and merged into the later ones.
+    """
+    decoded = tp.decode(tp.topic_records(wire_records(spark, data_dir))).select(
+        *ARRIVAL, timers.arrival_ms().alias("arrival_ms"), "name", "reason")
+    total = tp.of_topic(wire_records(spark, data_dir)).select(*tp.RECORD_ID).distinct().count()
+    placed = scan.prefix_scan(decoded, [], list(ARRIVAL), [scan.Scan("place", "count", F.lit(1))],
+                              bounds=seq_bounds(spark, data_dir))
+    batch = F.expr(f"CAST({batches} * (place - 1) div {max(total, 1)} AS INT)")
+    position = F.struct(*ARRIVAL, "arrival_ms")
+    own = placed.where("reason IS NULL").groupBy("name", batch.alias("batch")).agg(
+        F.count("*").alias("n"), F.min(position).alias("first"), F.max(position).alias("last"))
+    return (own.select("name", F.explode(F.sequence("batch", F.lit(batches - 1))).alias("batch"), "n", "first", "last")
+            .groupBy("batch", "name").agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+            .select("batch", "name", "n", F.col("first.seq").alias("first_seq"), F.col("last.seq").alias("last_seq"),
+                    (F.col("last.arrival_ms") + delay_ms).alias("deadline_ms")))
+
+
+def topic_timer_job_stream(spark: SparkSession, data_dir: str, delay_ms: int = 1000) -> DataFrame:
+    """The timers that fire while records and cancel requests arrive as two streams.
+
+    Reads both tables as streams until they end, in a new folder of the job.
+    """
+    folder = fresh_folder(spark, "timers")
+    job = TimerJob(f"{folder}/timers", f"{folder}/state", f"{folder}/checkpoint", delay_ms)
+    stream = distinct_stream_records(table_stream(spark, data_dir, "wire_records", schemas.TOPIC))
+    accepted = tp.decode(stream).where("reason IS NULL").select("name", "timestamp")
+    cancels = table_stream(spark, data_dir, "timer_cancels", schemas.TIMER_CANCEL)
+    requests.start(accepted, cancels, job).awaitTermination()
+    return requests.all_fired(spark, job)

@@ -45,6 +45,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Table ``name`` of a folder as a stream, whether it is one file or a folder of files.
+
+    Spark takes a plain path for a folder, but finds either by a pattern.
+    """
+    return spark.readStream.schema(schema).parquet(table_path(data_dir, f"[{name[0]}]{name[1:]}"))
+
+
 def person_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed person records: seq, name, age, ts_ms, tag."""
     return read_table(spark, table_path(data_dir, "person_records"), schemas.PERSON)

@@ -160,10 +160,12 @@ def start_printing(stream: DataFrame, checkpoint: str, topic: str = tp.DEFAULT_T
 
 def start_state_snapshot(stream: DataFrame, table: str, checkpoint: str,
                          topic: str = tp.DEFAULT_TOPIC, delay_ms: int = 1000,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, snapshots: str | None = None) -> StreamingQuery:
     """Keep a table of each name's state, upserted by every micro-batch.
 
-    :func:`state_snapshot` reads it, also while the stream runs.
+    :func:`state_snapshot` reads it, also while the stream runs. With
+    ``snapshots``, every micro-batch also reads the table as it leaves it and
+    writes all of it to its own batch partition of that folder.
     """
     decoded = tp.decode(distinct_stream_records(stream, topic))
     records = decoded.filter(F.col("reason").isNull())
@@ -173,6 +175,8 @@ def start_state_snapshot(stream: DataFrame, table: str, checkpoint: str,
         batch = batch.persist()
         try:
             store_key_state(batch, batch_id, state, delay_ms)
+            if snapshots:
+                write_batch(state.rows(batch.sparkSession, before=batch_id + 1), snapshots, batch_id)
         finally:
             batch.unpersist()
 

@@ -1,0 +1,67 @@
+"""Timers fed by a stream of records and one of cancel requests, for several cuts of both."""
+
+import os
+
+import duckdb
+import pytest
+import rowcompare
+
+from rillet import schemas
+from rillet.plans import reference_sql
+from rillet.sinks.batches import read_batches
+from rillet.sources import topic as tp
+from rillet.streaming import requests
+from rillet.streaming import topic as stream_topic
+from rillet.streaming.timers import TimerJob
+
+
+def cut(table: str, order: str, folder: str, parts: int, only: range) -> None:
+    """Write some of ``parts`` equal runs of a table, in ``order``, as files that a stream reads in turn."""
+    os.makedirs(folder, exist_ok=True)
+    for i in only:
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        duckdb.sql(f"COPY (SELECT * EXCLUDE p FROM (SELECT *, ntile({parts}) OVER (ORDER BY {order}) AS p "
+                   f"FROM read_parquet('{table}')) WHERE p = {i + 1}) TO '{path}'")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+@pytest.mark.parametrize("record_parts, request_parts, first_run", [(1, 4, (1, 1)), (5, 1, (2, 1)), (4, 3, (3, 0))])
+def test_cuts_of_either_stream_do_not_matter(spark, small_dir, scratch_dir, record_parts, request_parts, first_run):
+    """Either stream may run ahead of the other, and the job stops in between."""
+    folder = {x: os.path.join(scratch_dir, x) for x in ("records", "requests", "timers", "state", "checkpoint")}
+    job = TimerJob(folder["timers"], folder["state"], folder["checkpoint"])
+    tables = {"records": ("wire_records", 'timestamp, seq', record_parts),
+              "requests": ("timer_cancels", "cancel_ts, cancel_id", request_parts)}
+    for run in range(2):
+        for (name, (table, order, parts)), done in zip(tables.items(), first_run):
+            cut(os.path.join(small_dir, f"{table}.parquet"), order, folder[name], parts,
+                range(done) if run == 0 else range(done, parts))
+        stream = stream_topic.distinct_stream_records(tp.file_stream(spark, folder["records"], 1))
+        cancels = spark.readStream.schema(schemas.TIMER_CANCEL).option("maxFilesPerTrigger", 1).parquet(folder["requests"])
+        requests.start(tp.decode(stream).where("reason IS NULL"), cancels, job).awaitTermination(300)
+    _, expected = rowcompare.duckdb_rows(reference_sql.load("topic_timer_job"), small_dir)
+    got = rowcompare.rows_of(requests.all_fired(spark, job).collect())
+    assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
+    assert requests.fired(spark, job).count() > 0
+
+
+def test_state_table_after_every_micro_batch(spark, small_dir, scratch_dir):
+    """Records in four equal micro-batches; copies that come again change nothing."""
+    source, table, snapshots, checkpoint = (os.path.join(scratch_dir, x) for x in "abcd")
+    wire = os.path.join(small_dir, "wire_records.parquet")
+    once = os.path.join(scratch_dir, "once.parquet")
+    duckdb.sql(f"""COPY (SELECT DISTINCT ON ("partition", "offset") * FROM read_parquet('{wire}')
+                   WHERE topic = 'people.events') TO '{once}'""")
+    os.makedirs(source)
+    for i in range(4):
+        path = os.path.join(source, f"part-{i}.parquet")
+        duckdb.sql(f"""COPY (SELECT * EXCLUDE r FROM (SELECT *, (4 * (row_number() OVER (
+                           ORDER BY seq, "partition", "offset") - 1)) // count(*) OVER () AS r FROM read_parquet('{once}'))
+                       WHERE r = {i} OR (r < {i} AND seq % 50 = 0)) TO '{path}'""")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream_topic.start_state_snapshot(tp.file_stream(spark, source, 1), table, checkpoint, snapshots=snapshots) \
+        .awaitTermination(300)
+    got = rowcompare.rows_of(read_batches(spark, snapshots, keep_batch=True).select(
+        "batch_id", "name", "n", "first_seq", "last_seq", "deadline_ms").collect())
+    _, expected = rowcompare.duckdb_rows(reference_sql.load("keyed_state_snapshot_stream"), small_dir)
+    assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
