@@ -172,17 +172,18 @@ def plan_mix(docs: DataFrame, budget: float = 1.5, weights: tuple[float, ...] =
                     F.coalesce(taken, F.array().cast("array<int>")).alias("shards"), "position"))
 
 
-def draw_mix(plan: DataFrame) -> DataFrame:
+def draw_mix(plan: DataFrame, shard_parts: int = SHARD_PARTS) -> DataFrame:
     """The mix that :func:`plan_mix` planned: each row as often as it is taken.
 
     ``shard`` takes the place of ``shards``. Each shard's rows are dealt at
-    random to its parts and lie in random order there.
+    random to its parts and lie in random order there. A task sorts one part, so
+    give more ``shard_parts`` where a shard holds more than some ten gigabytes.
     """
-    kept = [F.col(f"`{c}`") for c in plan.columns if c not in ("shards", "shard")]
-    return (plan.select(*kept, F.posexplode("shards").alias("_copy", "shard"))
-            .withColumn("_at", F.xxhash64("position", "_copy"))
-            .repartition("shard", F.pmod("_at", F.lit(SHARD_PARTS)))
-            .sortWithinPartitions("shard", "_at").drop("_copy", "_at"))
+    row = F.struct(*[F.col(f"`{c}`") for c in plan.columns if c not in ("shards", "shard")]).alias("_row")
+    return (plan.select(row, F.posexplode("shards").alias("_copy", "shard"))
+            .withColumn("_at", F.xxhash64("_row.position", "_copy"))
+            .repartition("shard", F.pmod("_at", F.lit(shard_parts)))
+            .sortWithinPartitions("shard", "_at").select("_row.*", "shard"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,10 @@ from rillet.llm.scratch import Scratch
 from rillet.llm.text_stats import text_stats
 from rillet.sources.tables import table_path
 
-#: A host is rejected when its shrunk failure rate of any rule exceeds this.
-MOST_HOST_FAILURES = 0.8
+#: A host is rejected when its shrunk failure rate of any rule is this many times the usual one,
+HOST_FACTOR = 4
+#: but never below the first of these rates, and always above the second.
+HOST_LIMITS = 0.3, 0.8
 
 
 def rules() -> dict[str, Column]:
@@ -38,16 +40,17 @@ def host_verdicts(marked: DataFrame, names: list[str]) -> DataFrame:
     rates = {r: F.col(r) / F.col("docs") for r in names}
     prior = hosts.agg(*[F.struct(F.avg(x).alias("m"), F.var_pop(x).alias("v")).alias(f"p_{r}")
                         for r, x in rates.items()])
-    shrunk = []
+    shrunk, limits = [], []
     for r in names:
         m, v = F.col(f"p_{r}.m"), F.col(f"p_{r}.v")
         # Weight of the prior in documents; hosts that all agree leave no variance.
         weight = F.when(v > 0, F.greatest(m * (1 - m) / v - 1, F.lit(1.0))).otherwise(F.lit(1e6))
         shrunk.append((F.col(r) + m * weight) / (F.col("docs") + weight))
+        limits.append(F.greatest(F.lit(HOST_LIMITS[0]), F.least(F.lit(HOST_LIMITS[1]), HOST_FACTOR * m)))
     # The prior is a single row.
     return (hosts.join(F.broadcast(prior), how="inner")
-            .select("host", F.greatest(*shrunk).alias("host_rate"))
-            .withColumn("host_failed", F.col("host_rate") > MOST_HOST_FAILURES))
+            .select("host", F.greatest(*shrunk).alias("host_rate"),
+                    F.greatest(*[rate > limit for rate, limit in zip(shrunk, limits)]).alias("host_failed")))
 
 
 def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:

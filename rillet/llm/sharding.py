@@ -30,13 +30,16 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 1) -> Data
 
     Order is random but depends only on the rows and ``seed``, so a repeated
     or restarted run agrees; equal rows may swap places. Any column may be
-    null. Existing columns named ``shard`` or ``slot`` are replaced.
+    null, and texts of any length are moved whole. Existing columns named ``shard``
+    or ``slot`` are replaced.
     """
     spark = rows.sparkSession
     rows = rows.drop("shard", "slot")
     total = rows.count()
     blocks = max(ceil(total / BLOCK_ROWS), 16)
-    dealt = rows.withColumn("_at", F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in rows.columns])) \
+    # Input columns travel in one, so that they may have any names.
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    dealt = rows.select(F.struct(*columns).alias("_row"), F.xxhash64(F.lit(seed), *columns).alias("_at")) \
         .withColumn("_block", F.pmod("_at", F.lit(blocks)).cast("int"))
 
     # One row of counts for each block of many rows.
@@ -64,8 +67,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 1) -> Data
         "shard", "_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
     inside = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_at"))
     return (sent.withColumn("_place", inside).join(first, ["shard", "_block"])
-            .select(*[F.col(f"`{c}`") for c in rows.columns], "shard",
-                    (F.col("_first") + F.col("_place") - 1).alias("slot")))
+            .select("_row.*", "shard", (F.col("_first") + F.col("_place") - 1).alias("slot")))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,15 @@ CANDIDATE_ROWS, QUERY_ROWS = 16_384, 2_048
 
 
 class SortedLists:
-    """Integer vectors with a sorted list for each dimension."""
+    """Integer vectors with a sorted list for each dimension.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    Once a query has met ``most_met`` of all vectors, it reads the rest in one go:
+    where no direction stands out, the bound would not stop it before. ``scored``
+    counts the vectors that queries have met.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, most_met: float = 0.25):
+        self.most_met, self.scored = most_met, 0
         by_id = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[by_id], vectors[by_id]
         self.order = np.argsort(self.vectors, axis=0, kind="stable")
@@ -42,8 +48,7 @@ class SortedLists:
         depth, step = 0, 8
         while depth < n:
             until = min(n, depth + step)
-            # Once most candidates have been met, the rest are read in one go.
-            if not len(used) or seen.sum() > n // 4:
+            if not len(used) or seen.sum() > n * self.most_met:
                 until = n
                 met = np.flatnonzero(~seen)
             else:
@@ -52,6 +57,7 @@ class SortedLists:
                 met = np.unique(self.order[at, used])
                 met = met[~seen[met]]
             seen[met] = True
+            self.scored += len(met)
             rows = np.concatenate([rows, met])
             scores = np.concatenate([scores, self.vectors[met] @ query])
             keep = np.lexsort((rows, -scores))[:k]

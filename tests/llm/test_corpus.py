@@ -112,6 +112,16 @@ def test_host_with_many_failures_is_rejected(spark):
     assert kept == set(range(60, 400))
 
 
+def test_host_limit_follows_the_usual_failure_rate(spark):
+    # Made up: hosts with one junk document in twenty, and one with eleven.
+    good = " ".join(f"word{k}" for k in range(30))
+    made = [(i, f"host{i % 30}", "#" if i // 30 < (11 if i % 30 == 7 else 1) else good) for i in range(600)]
+    found = quality_rules.judge_documents(spark.createDataFrame(made, "doc_id long, source string, text string"))
+    rejected = {r.doc_id % 30 for r in found.where("host_failed").collect()}
+    assert rejected == {7}
+    assert 0.4 < found.where("host_failed").agg(F.max("host_rate")).first()[0] < 0.8
+
+
 def test_quality_model_on_held_out_labels(spark, data_dir):
     labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
     scored = quality_model.document_scores(spark, data_dir).join(labels, "doc_id").where("held_out")
@@ -153,6 +163,26 @@ def test_shards_are_even_gapless_and_repeatable(docs, rows):
     assert max(sizes.values()) - min(sizes.values()) <= 1
 
 
+CLASHING = ["_row", "_at", "_block", "_place", "_first", "ends", "_copy", "_s", "_name", "_turn", "_fits", "_draws",
+            "shards", "size", "position", "target", "source_size", "shard", "slot", "a.b"]
+
+
+def test_columns_with_internal_names_keep_their_values(spark):
+    import corpus_pipeline
+
+    made = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"),
+                                   F.lit("web").alias("source"),
+                                   *[F.concat(F.lit(f"{c} "), "id").alias(c) for c in CLASHING])
+    before = {r.doc_id: r for r in made.collect()}
+    mixed = corpus_pipeline.mix_sources(spark, made, "")
+    assert mixed.columns == made.columns
+    assert all(r == before[r.doc_id] for r in mixed.collect())
+    sharded = sharding.shuffle_into_shards(made, 3).drop("shard", "slot")
+    kept = [c for c in made.columns if c not in ("shard", "slot")]
+    assert sharded.columns == kept and sharded.count() == 300
+    assert all(r == tuple(before[r.doc_id][c] for c in kept) for r in sharded.collect())
+
+
 def test_shard_digests_are_of_the_shuffled_texts(spark, small_dir, monkeypatch):
     shuffle = sharding.shuffle_into_shards
     monkeypatch.setattr(sharding, "shuffle_into_shards",
@@ -267,6 +297,44 @@ def test_forward_recursion_sums_over_all_state_paths(monkeypatch):
     assert emit.sum(1) == pytest.approx([2, 2, 1])
 
 
+def test_search_stops_early_where_directions_stand_out():
+    # Few vectors are long in the query's main direction, so the bound falls fast.
+    rng = np.random.default_rng(4)
+    vectors = np.round(rng.pareto(1.5, (5000, 8)) * 100)
+    query = np.array([90, 5, 3, 1, 0, 0, 0, 0.])
+    lists = vector_search.SortedLists(np.arange(5000), vectors, most_met=1)
+    ids, scores = lists.best(query, 5, own=-1)
+    expected = np.lexsort((np.arange(5000), -(vectors @ query)))[:5]
+    assert ids.tolist() == expected.tolist() and scores.tolist() == (vectors @ query)[expected].tolist()
+    assert lists.scored < 1000
+
+
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_white_space_of_any_length(spark, blank):
+    made = spark.createDataFrame([(1, 0, "user", f"a{blank * 5_000_000}b")], "conv_id long, turn long, role string, text string")
+    said = chat.conversation_digests(chat.format_turns(made)).first()
+    assert said.n_turns == 1 and said.formatted_chars > 5_000_000
+    counted = token_counts.section_tokens(made.selectExpr("conv_id AS doc_id", "replace(text, '\n\n', ' ') AS text"))
+    assert counted.agg(F.sum("n_chars")).first()[0] in (5_000_002, 2_500_002)
+
+
+def test_encoder_gives_the_same_ids_around_long_white_space(monkeypatch):
+    import tiktoken
+
+    from rillet.llm import tokens
+
+    whole = tokens.byte_encoder(tokens.tokenizer_file(chat.TOKENIZER))
+    plain = tiktoken.Encoding("plain", pat_str=tokens.SPLIT, special_tokens={},
+                              mergeable_ranks={whole.decode_single_token_bytes(k): k for k in range(whole.n_vocab)})
+    rng = random.Random(1)
+    monkeypatch.setattr(tokens, "LONG_RUN", 3)
+    monkeypatch.setattr(tokens, "once_per_worker", lambda key, make: make())
+    short = tokens.byte_encoder(tokens.tokenizer_file(chat.TOKENIZER))
+    for _ in range(2000):
+        text = "".join(rng.choice(["a", " ", "\n", "\t", "B7", "é", "\x1c", "'s", " " * 9, "\n" * 7]) for _ in range(12))
+        assert short.encode_ordinary(text) == plain.encode_ordinary(text)
+
+
 def test_vector_search_matches_all_scores(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 6)).round(2)
