@@ -8,7 +8,6 @@ one pass the filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillet.llm.mixing import draw_mix, plan_mix
 from rillet.llm.near_dups import near_duplicates
@@ -40,7 +39,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their weights, in random order."""
-    return draw_mix(plan_mix(docs)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    # Other columns get names of their own for the mix, which adds some itself.
+    plain = [c if c in ("source", "text") else f"column_{k}" for k, c in enumerate(docs.columns)]
+    return draw_mix(plan_mix(docs.toDF(*plain))).select(*plain).toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
