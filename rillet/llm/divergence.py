@@ -14,6 +14,7 @@ in blocks of sources and slices of the vocabulary, of which each task sums one.
 
 from __future__ import annotations
 
+from importlib import resources
 from math import ceil
 
 import numpy as np
@@ -225,6 +226,11 @@ def audit_sources(docs: DataFrame, ranks: int = 10, least_docs: int = 10) -> Dat
     return pairs.unionByName(characteristic_terms(counts, totals, ranks))
 
 
+def reference_sql() -> str:
+    """What :func:`document_sources` returns, as SQL over a view ``documents`` (DuckDB dialect)."""
+    return resources.files("rillet.llm").joinpath("sql", "source_divergence.sql").read_text("utf-8")
+
+
 def document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences between the sources of ``documents``, and their ten most characteristic terms."""
     return audit_sources(spark.read.parquet(table_path(data_dir, "documents")))

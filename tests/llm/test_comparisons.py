@@ -3,7 +3,6 @@
 import os
 import random
 import re
-from importlib import resources
 
 import duckdb
 import numpy as np
@@ -46,8 +45,7 @@ def expected_sources(documents) -> list[tuple]:
     """What the reference SQL returns over a table of documents."""
     con = duckdb.connect()
     con.register("documents", documents)
-    return sorted(con.sql(resources.files("rillet.llm").joinpath("sql", "source_divergence.sql")
-                          .read_text("utf-8")).fetchall())
+    return sorted(con.sql(divergence.reference_sql()).fetchall())
 
 
 def test_sources_match_sql(docs, spark, data_dir):
