@@ -17,7 +17,7 @@ from rillet.plans import scan
 from rillet.sinks.folders import fresh_folder
 from rillet.sources import topic as tp
 from rillet.sources.tables import person_records, table_stream, timer_cancels, wire_records
-from rillet.streaming import requests
+from rillet.streaming import requests, runs, sessions
 from rillet.streaming.timers import TimerJob
 from rillet.streaming.topic import distinct_stream_records
 
@@ -209,8 +209,28 @@ def topic_timer_job_stream(spark: SparkSession, data_dir: str, delay_ms: int = 1
     """
     folder = fresh_folder(spark, "timers")
     job = TimerJob(f"{folder}/timers", f"{folder}/state", f"{folder}/checkpoint", delay_ms)
-    stream = distinct_stream_records(table_stream(spark, data_dir, "wire_records", schemas.TOPIC))
-    accepted = tp.decode(stream).where("reason IS NULL").select("name", "timestamp")
     cancels = table_stream(spark, data_dir, "timer_cancels", schemas.TIMER_CANCEL)
-    requests.start(accepted, cancels, job).awaitTermination()
+    requests.start(record_stream(spark, data_dir), cancels, job).awaitTermination()
     return requests.all_fired(spark, job)
+
+
+def record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's accepted, distinct records as a stream, with their broker timestamp."""
+    stream = distinct_stream_records(table_stream(spark, data_dir, "wire_records", schemas.TOPIC))
+    return tp.decode(stream).where("reason IS NULL")
+
+
+def topic_sessions_job(spark: SparkSession, data_dir: str, gap_ms: int = 60_000) -> DataFrame:
+    """Each name's sessions of activity, kept by a stream that reads the topic until it ends."""
+    folder = fresh_folder(spark, "sessions")
+    job = sessions.SessionJob(f"{folder}/sessions", f"{folder}/checkpoint", gap_ms)
+    sessions.start(record_stream(spark, data_dir), job).awaitTermination()
+    return sessions.sessions(spark, job)
+
+
+def topic_full_runs_job(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
+    """Every full run of ``size`` records of a name, written by a stream that reads the topic until it ends."""
+    folder = fresh_folder(spark, "runs")
+    job = runs.RunJob(f"{folder}/runs", f"{folder}/state", f"{folder}/checkpoint", size)
+    runs.start(record_stream(spark, data_dir), job).awaitTermination()
+    return runs.full_runs(spark, job)

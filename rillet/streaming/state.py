@@ -9,6 +9,7 @@ attempt and replaces what that attempt wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,16 @@ AFTER_ALL = 1 << 62
 class StateTable:
     """The state of a stream's keys under ``path``.
 
-    ``schema`` names ``key`` and the state columns. All rows are written
+    ``schema`` names ``key``, one column or several, and the state columns. All rows are written
     together every ``whole_every`` micro-batches. Folders that this object
     wrote are deleted once no retry can read them; those of an earlier run stay.
     """
 
-    def __init__(self, path: str, schema: str, key: str = "name", whole_every: int = 20):
+    def __init__(self, path: str, schema: str, key: str | Sequence[str] = "name",
+                 whole_every: int = 20):
         self.changes, self.whole = f"{path.rstrip('/')}/changes", f"{path.rstrip('/')}/whole"
-        self.schema, self.key, self.whole_every = schema, key, whole_every
+        self.schema, self.whole_every = schema, whole_every
+        self.key = [key] if isinstance(key, str) else list(key)
         self._written: set[tuple[str, int]] = set()
 
     def rows(self, spark: SparkSession, before: int = AFTER_ALL) -> DataFrame:
@@ -65,6 +68,6 @@ class StateTable:
         if not stored:
             return spark.createDataFrame([], self.schema)
         rows = reduce(DataFrame.unionByName, stored)
-        state = [c for c in rows.columns if c not in (self.key, BATCH_COLUMN)]
-        return (rows.groupBy(self.key).agg(F.max_by(F.struct(*state), BATCH_COLUMN).alias("_state"))
-                .select(self.key, "_state.*"))
+        state = [c for c in rows.columns if c not in (*self.key, BATCH_COLUMN)]
+        return (rows.groupBy(*self.key).agg(F.max_by(F.struct(*state), BATCH_COLUMN).alias("_state"))
+                .select(*self.key, "_state.*"))

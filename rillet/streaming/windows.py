@@ -47,6 +47,7 @@ from rillet.sinks.batches import (
     read_batches,
     write_batch,
 )
+from rillet.streaming.state import StateTable
 
 WINDOW_KEY = ["name", "window_start_ms", "window_end_ms"]
 
@@ -72,6 +73,10 @@ class WindowJob:
     def windows_path(self) -> str:
         return os.path.join(self.state_dir, "windows")
 
+    def results(self) -> StateTable:
+        """The current result of every window that has fired."""
+        return StateTable(os.path.join(self.state_dir, "results"), RESULT, key=WINDOW_KEY)
+
     @property
     def classified_path(self) -> str:
         return os.path.join(self.state_dir, "classified")
@@ -88,6 +93,7 @@ def _previous_version(spark: SparkSession, job: WindowJob, batch_id: int):
 
 
 WINDOW_STATE = "name string, window_start_ms bigint, window_end_ms bigint, n bigint, fired boolean"
+RESULT = "name string, window_start_ms bigint, window_end_ms bigint, n bigint, firings bigint"
 FIRING = "name string, window_start_ms bigint, window_end_ms bigint, n bigint, trigger_seq bigint"
 
 
@@ -114,7 +120,18 @@ def _written_once(df: DataFrame, path: str, batch_id: int) -> DataFrame:
             .filter(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN))
 
 
-def process_batch(batch: DataFrame, batch_id: int, job: WindowJob):
+def merge_results(firings: DataFrame, batch_id: int, results: StateTable) -> None:
+    """Let each firing of a micro-batch replace its window's row; ``firings`` counts them.
+
+    The latest firing of a window has the highest count, since counts only grow.
+    """
+    now = firings.groupBy(*WINDOW_KEY).agg(F.max("n").alias("n"), F.count("*").alias("firings"))
+    before = results.rows(firings.sparkSession, before=batch_id).withColumnRenamed("firings", "_before")
+    results.upsert(_with_window_columns(now, before, ["_before"]).select(
+        *WINDOW_KEY, "n", (F.col("firings") + F.coalesce("_before", F.lit(0))).alias("firings")), batch_id)
+
+
+def process_batch(batch: DataFrame, batch_id: int, job: WindowJob, results: StateTable):
     """Classify one micro-batch, emit its firings and late rows, advance state.
 
     Returns the state version the batch read (None for the first batch).
@@ -169,7 +186,7 @@ def process_batch(batch: DataFrame, batch_id: int, job: WindowJob):
                                          merged, ["n_prev"])
                     .select(*WINDOW_KEY, (F.col("n_prev") + F.col("_n")).cast("bigint").alias("n"),
                             F.col("seq").cast("bigint").alias("trigger_seq")))
-    write_batch(fired_now.unionByName(late_firings), job.firings, batch_id)
+    merge_results(_written_once(fired_now.unionByName(late_firings), job.firings, batch_id), batch_id, results)
     write_batch(lt.late_rows(classified), job.late, batch_id)
 
     # Next state: counts and fired flags; evict windows no late row can reach.
@@ -193,10 +210,11 @@ def process_batch(batch: DataFrame, batch_id: int, job: WindowJob):
 
 def start(records: DataFrame, job: WindowJob, trigger: dict | None = None) -> StreamingQuery:
     """Run the windowed count over a stream of decoded records."""
+    results = job.results()
     written: list[int] = []  # state versions this run wrote, oldest first
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        read = process_batch(batch, batch_id, job)
+        read = process_batch(batch, batch_id, job, results)
         stale = [v for v in written if read is not None and v < read]
         if stale:
             drop_batches(batch.sparkSession, job.windows_path, stale)
@@ -222,12 +240,10 @@ def all_firings(spark: SparkSession, job: WindowJob) -> DataFrame:
     return read_batches(spark, job.firings, schema=FIRING).unionByName(flush(spark, job))
 
 
-def current_results(firings: DataFrame) -> DataFrame:
-    """The result table the firings leave when each replaces its window's row.
+def current_results(spark: SparkSession, job: WindowJob) -> DataFrame:
+    """The result table: each window's latest count, and how many times it has fired.
 
-    Kept as merge-on-read: firings are appended per batch (idempotently) and
-    the current row of a window is its latest firing, which has the highest
-    count, since counts only grow; ``firings`` counts the replacements.
+    Windows that never fired follow as they would fire at the end of the input.
     """
-    return firings.groupBy(*WINDOW_KEY).agg(F.max("n").alias("n"),
-                                             F.count(F.lit(1)).alias("firings"))
+    last = flush(spark, job).select(*WINDOW_KEY, "n", F.lit(1).cast("bigint").alias("firings"))
+    return job.results().rows(spark).select(*last.columns).unionByName(last)

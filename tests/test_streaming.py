@@ -174,8 +174,7 @@ def test_window_stream_matches_table_across_batches_and_restart(spark, small_dir
     late = rowcompare.rows_of(read_batches(spark, job.late).select("seq").collect())
     assert late == rowcompare.rows_of(topic_jobs.topic_late_rows(spark, small_dir)
                                       .select("seq").collect())
-    table = rowcompare.rows_of(stream_windows.current_results(
-        stream_windows.all_firings(spark, job)).collect())
+    table = rowcompare.rows_of(stream_windows.current_results(spark, job).collect())
     assert table == rowcompare.rows_of(topic_jobs.window_result_upsert(spark, small_dir).collect())
 
 

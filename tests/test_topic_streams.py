@@ -1,4 +1,4 @@
-"""Timers fed by a stream of records and one of cancel requests, for several cuts of both."""
+"""Timers, sessions, runs and state snapshots on streams, for several cuts and across restarts."""
 
 import os
 
@@ -10,7 +10,7 @@ from rillet import schemas
 from rillet.plans import reference_sql
 from rillet.sinks.batches import read_batches
 from rillet.sources import topic as tp
-from rillet.streaming import requests
+from rillet.streaming import requests, runs, sessions
 from rillet.streaming import topic as stream_topic
 from rillet.streaming.timers import TimerJob
 
@@ -45,6 +45,43 @@ def test_cuts_of_either_stream_do_not_matter(spark, small_dir, scratch_dir, reco
     assert requests.fired(spark, job).count() > 0
 
 
+def run_in_two(spark, small_dir, folder, start, parts=4):
+    """Run a stream over the first files of the topic, then restart it for the rest."""
+    for run in range(2):
+        cut(os.path.join(small_dir, "wire_records.parquet"), "seq", folder, parts,
+            range(2) if run == 0 else range(2, parts))
+        stream = stream_topic.distinct_stream_records(tp.file_stream(spark, folder, 1))
+        start(tp.decode(stream).where("reason IS NULL")).awaitTermination(600)
+
+
+def test_late_records_merge_sessions_across_a_restart(spark, small_dir, scratch_dir):
+    job = sessions.SessionJob(*(os.path.join(scratch_dir, x) for x in ("sessions", "checkpoint")))
+    run_in_two(spark, small_dir, os.path.join(scratch_dir, "in"), lambda records: sessions.start(records, job))
+    _, expected = rowcompare.duckdb_rows(reference_sql.load("topic_sessions_job"), small_dir)
+    got = rowcompare.rows_of(sessions.sessions(spark, job).collect())
+    assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
+
+
+def test_a_late_record_makes_two_sessions_one(spark, scratch_dir):
+    # Made-up people; the second micro-batch is tried twice, as after a failure.
+    job = sessions.SessionJob(os.path.join(scratch_dir, "sessions"), "", gap_ms=10)
+    table = job.table()
+    for batch_id, rows in ((0, [("Ann", 0, 1), ("Ann", 20, 2), ("Ann", 500, 3), ("", 5, 4)]), (1, [("Ann", 10, 5)]),
+                           (1, [("Ann", 10, 5)]), (2, [("Ann", 489, 6), ("", 15, 7)])):
+        batch = spark.createDataFrame(rows, "name string, ts_ms long, seq long")
+        sessions.process_batch(batch, batch_id, table, job.gap_ms)
+    assert sorted(map(tuple, sessions.sessions(spark, job).collect())) == [
+        ("", 5, 25, 2, 7), ("Ann", 0, 30, 3, 5), ("Ann", 489, 499, 1, 6), ("Ann", 500, 510, 1, 3)]
+
+
+def test_full_runs_are_written_once_across_a_restart(spark, small_dir, scratch_dir):
+    job = runs.RunJob(*(os.path.join(scratch_dir, x) for x in ("runs", "state", "checkpoint")))
+    run_in_two(spark, small_dir, os.path.join(scratch_dir, "in"), lambda records: runs.start(records, job))
+    _, expected = rowcompare.duckdb_rows(reference_sql.load("topic_full_runs_job"), small_dir)
+    got = rowcompare.rows_of(runs.full_runs(spark, job).collect())
+    assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
+
+
 def test_state_table_after_every_micro_batch(spark, small_dir, scratch_dir):
     """Records in four equal micro-batches; copies that come again change nothing."""
     source, table, snapshots, checkpoint = (os.path.join(scratch_dir, x) for x in "abcd")
