@@ -8,7 +8,7 @@ lines that do not follow the layout. All of it is built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.logs import (LEVELS, LINE_PATTERN, TS_PATTERN, at_or_above, event_line,
@@ -183,3 +183,44 @@ def store_events(lines: DataFrame, events: str, quarantine: str) -> None:
     opened = materialize(with_opening_line(lines))
     assembled_events(opened).write.mode("overwrite").parquet(events)
     unopened_lines(opened).write.mode("overwrite").parquet(quarantine)
+
+
+# Lengths of the opening text by which messages and templates meet.
+OPENING_LENGTHS = (0, 4, 12, 24)
+
+
+def _fits(msg: Column, pieces: Column) -> Column:
+    """Whether ``msg`` is the pieces in order, with any text between two of them."""
+    first, last, n = pieces[0], F.element_at(pieces, -1), F.size(pieces)
+    free = F.length(msg) - F.length(first) - F.length(last)
+    inner = F.filter(F.slice(pieces, 2, F.greatest(n - 2, F.lit(0))), lambda p: p != "")
+    # What is left of the text after each piece's first occurrence; null once one is missing.
+    rest = F.aggregate(inner, F.substring(msg, F.length(first) + 1, free), lambda left, p: F.substring(
+        left, F.nullif(F.position(p, left), F.lit(0)) + F.length(p), F.length(left)))
+    gaps = (free >= 0) & msg.startswith(first) & msg.endswith(last) & rest.isNotNull()
+    return F.when(n == 1, msg == first).otherwise(gaps)
+
+
+def message_templates(logs: DataFrame, templates: DataFrame) -> DataFrame:
+    """Which template each message was made from: template, level, n, first_ts, last_ts.
+
+    A message fits a template if it equals it with each ``{}`` replaced by some text.
+    Of several, the one with most characters of its own is taken, then the first by
+    UTF-8 bytes; messages that fit none count under a null template. A message meets
+    only templates that open with the same characters, up to the longest of
+    :data:`OPENING_LENGTHS` that a template's first piece reaches.
+    """
+    pieces = F.split("template", r"\{\}", -1)
+    reach = F.array_max(F.filter(F.array(*map(F.lit, OPENING_LENGTHS)), lambda x: x <= F.length(F.col("_pieces")[0])))
+    known = templates.select("template").where("template IS NOT NULL").distinct().select(
+        "template", pieces.alias("_pieces")).select(
+        "*", F.substring("template", F.lit(1), reach).alias("_opening"),
+        (2 * (F.size("_pieces") - 1) - F.length("template")).alias("_blank"))
+    texts = logs.groupBy("level", "msg").agg(
+        F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    openings = F.array_distinct(F.array(*[F.substring("msg", 1, x) for x in OPENING_LENGTHS]))
+    met = texts.select("*", F.explode(openings).alias("_opening")).join(known, "_opening", "left")
+    best = F.min(F.when(_fits(F.col("msg"), F.col("_pieces")), F.struct("_blank", "template")))
+    traced = met.groupBy("level", "msg", "n", "first_ts", "last_ts").agg(best.alias("_best"))
+    return traced.groupBy(F.col("_best.template").alias("template"), "level").agg(
+        F.sum("n").alias("n"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))

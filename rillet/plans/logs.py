@@ -52,3 +52,8 @@ def log_event_assembly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "log-events")
     logs.store_events(log_lines(spark, data_dir), f"{folder}/events", f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/events")
+
+
+def log_message_templates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The templates behind the messages of log files, with their lines per level."""
+    return logs.message_templates(logs.parsed(log_lines(spark, data_dir)), log_events(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.render import labelled, pair_text, person_text
-from rillet.operators import history, lateness, layout, rolling, routing, transforms, windows
+from rillet.operators import aggregates, history, lateness, layout, rolling, routing, transforms, windows
 from rillet.sources.tables import person_records
 
 DEFAULT_LABEL = "print"
@@ -257,3 +257,10 @@ def version_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_adoption_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names on each version tag at the end of every day, and how many came to it that day."""
     return history.value_adoption(person_records(spark, data_dir))
+
+
+def daily_top_tag_job(spark: SparkSession, data_dir: str,
+                      aggregate: aggregates.WindowAggregate | None = None) -> DataFrame:
+    """Each name's most used tag of every day, or another aggregate of its day."""
+    return aggregates.window_aggregate(person_records(spark, data_dir), aggregate or aggregates.MostUsed("tag"),
+                                       size=86_400_000)

@@ -121,6 +121,14 @@ def block_width(df: DataFrame, axis: str, rows_per_block: int | None = None
     return low, width, (hi - low) // width + (low - lo) // width + 1
 
 
+def block_of(axis: Column, origin: int, width: int) -> Column:
+    """Number of the block that holds ``axis``, for the origin and width of :func:`block_width`."""
+    # Integer division keeps blocks exact; distances beyond 64 bits share the last one.
+    distance = F.coalesce(F.try_subtract(axis.cast("bigint"), F.lit(origin).cast("bigint")),
+                          F.when(axis > origin, F.lit(HIGHEST)).when(axis < origin, F.lit(-HIGHEST)))
+    return F.call_function("div", F.least(distance, F.lit(HIGHEST - 1)), F.lit(int(width)).cast("bigint"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several downstream uses.
 
@@ -176,12 +184,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str],
     origin, width, n_blocks = bounds
 
     seg = [F.struct(*[F.col(k) for k in keys]).alias(KEY)] if keys else []
-    # Integer division keeps blocks exact; distances beyond 64 bits share the last one.
-    distance = F.coalesce(F.try_subtract(axis.cast("bigint"), F.lit(origin).cast("bigint")),
-                          F.when(axis > origin, F.lit(HIGHEST)).when(axis < origin, F.lit(-HIGHEST)))
-    with_block = (df.select("*", *seg, F.least(distance, F.lit(HIGHEST - 1)).alias("_axis_rel"))
-                  .withColumn(BLOCK, F.expr(f"_axis_rel div {int(width)}"))
-                  .drop("_axis_rel"))
+    with_block = df.select("*", *seg, block_of(axis, origin, width).alias(BLOCK))
     part = ([KEY] if keys else []) + [BLOCK]
 
     # Level 1: running aggregates inside each (key, block).

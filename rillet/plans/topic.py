@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet import schemas
-from rillet.operators import history, lateness, rolling, timers, transforms, windows
+from rillet.operators import history, lateness, names, rolling, timers, transforms, windows
 from rillet.operators.windows import capped_minus
 from rillet.plans import scan
 from rillet.sinks.folders import fresh_folder
@@ -234,3 +234,8 @@ def topic_full_runs_job(spark: SparkSession, data_dir: str, size: int = 3) -> Da
     job = runs.RunJob(f"{folder}/runs", f"{folder}/state", f"{folder}/checkpoint", size)
     runs.start(_record_stream(spark, data_dir), job).awaitTermination()
     return runs.full_runs(spark, job)
+
+
+def name_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the topic and the typed records that differ only in case, white space or Unicode form."""
+    return names.name_variants(("topic", records(spark, data_dir)), ("person", person_records(spark, data_dir)))

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillet.functions.logs import PERIOD_PATTERN, TS_PATTERN, written
@@ -54,11 +56,27 @@ def test_log_times_print_as_stored_in_any_zone(spark):
                                          ("2022-03-13 02:30:00.050", "2022-03-13 02-30-00")]
 
 
-def test_merging_shards_moves_no_rows(spark):
-    plan = layout.rescale(spark.range(9).withColumnRenamed("id", "seq"), 9, 3)._jdf.queryExecution().toString()
+@pytest.mark.parametrize("m, n", [(9, 3), (4, 8), (3, 3)])
+def test_rescaling_moves_no_rows(spark, m, n):
+    plan = layout.rescale(spark.range(9).withColumnRenamed("id", "seq"), m, n)._jdf.queryExecution().toString()
     assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize("m, n", [(1, 7), (3, 12), (5, 5), (2, 100)])
+def test_split_shards_are_even_over_gaps_and_small_blocks(spark, monkeypatch, m, n):
+    monkeypatch.setattr(scan, "DEFAULT_ROWS_PER_BLOCK", 16)
+    values = [i * i - 5_000 for i in range(300)] + [windows.LOWEST + 1, windows.HIGHEST]
+    rows = spark.createDataFrame([(v,) for v in values], "seq long")
+    found = layout.rescale(rows, m, n).collect()
+    assert sorted(r.seq for r in found) == sorted(values)
+    for shard in range(m):
+        sizes = Counter({s: 0 for s in range(shard * (n // m), (shard + 1) * (n // m))})
+        own = sizes.copy()
+        own.update(r.out_shard for r in found if r.in_shard == shard)
+        assert set(own) == set(sizes) and max(own.values()) - min(own.values()) <= 1
+    assert all(r.in_shard == r.seq % m for r in found)
+
+
 def test_far_off_times_leave_blocks_and_sessions_alone(spark, monkeypatch):
     monkeypatch.setattr(scan, "DEFAULT_ROWS_PER_BLOCK", 1000)
     times = [i * 10 for i in range(10_000)] + [windows.LOWEST, windows.HIGHEST]

@@ -4,8 +4,8 @@ import pytest
 
 from rillet.plans import events, logs, records, topic
 
-# Jobs whose purpose is to run Python in tasks or to gather into one partition.
-PYTHON_JOBS = {"map_with_context"}
+# Jobs that run Python in tasks (per-task hooks, a caller's aggregate, Unicode forms).
+PYTHON_JOBS = {"map_with_context", "daily_top_tag_job", "name_variants_job"}
 ONE_PARTITION_JOBS = {"gather"}
 # Jobs whose single-partition exchange carries summaries, not rows: the final
 # merge of a global aggregate (one partial row per task) or the block totals
