@@ -8,17 +8,18 @@ texts. An unknown word has the share of words that training saw once.
 
 1. Texts become word numbers in batches of documents; each batch keeps the
    hashes of its distinct words.
-2. Word counts of all batches are merged by hash range and sent back to the
-   batches that hold the words.
+2. Word counts of all batches are added up by hash and joined back to the words
+   of each batch.
 3. Baum-Welch: tasks sum expected emissions and transitions over their batches,
-   Spark adds them up, and the driver gets one small table per pass.
+   Spark adds them up, and the driver gets one small table per pass. Long texts
+   run in parts side by side, each entered and left with the state its neighbours
+   give it, so the sums are those of whole texts.
 4. The scaled forward recursion gives the exact probability of each whole text.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +36,12 @@ STATES, PASSES = 8, 6
 FREQUENT = 1 / 5000
 #: Classes of endings for the other words.
 ENDINGS = 512
-#: Tokens of a training sequence; longer texts are trained on in parts, scored whole.
-PART = 128
-#: Distinct words of all batches that one task merges.
-MERGED_WORDS = 1_000_000
+#: Tokens of a long text that training steps through in one go.
+PART = 1024
 END = np.uint64(0xE0D)
 
-BATCH = ("batch string, doc_id array<bigint>, held_out binary, ends binary, word binary,"
-         "hashes binary, endings binary, n_words bigint, train_tokens bigint")
+BATCH = ("batch bigint, doc_id array<bigint>, held_out binary, ends binary, word binary,"
+         "hashes binary, endings binary, train_tokens bigint")
 
 
 def _read(value: bytes, kind) -> np.ndarray:
@@ -76,61 +75,46 @@ def number_words(docs: DataFrame) -> DataFrame:
             held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
             sizes = np.diff(ends, prepend=0)
             yield pa.RecordBatch.from_pylist([{
-                "batch": f"{task}-{k}", "doc_id": batch.column("doc_id").to_pylist(),
+                "batch": (task << 32) + k, "doc_id": batch.column("doc_id").to_pylist(),
                 "held_out": held.tobytes(), "ends": ends.tobytes(),
                 "word": word.tobytes(), "hashes": distinct.tobytes(),
-                "endings": tail.tobytes(), "n_words": len(distinct),
+                "endings": tail.tobytes(),
                 "train_tokens": int(sizes[~held].sum())}], schema=schema)
 
-    schema = pa.schema([("batch", pa.string()), ("doc_id", pa.list_(pa.int64())),
+    schema = pa.schema([("batch", pa.int64()), ("doc_id", pa.list_(pa.int64())),
                         *((c, pa.binary()) for c in ("held_out", "ends", "word", "hashes", "endings")),
-                        ("n_words", pa.int64()), ("train_tokens", pa.int64())])
+                        ("train_tokens", pa.int64())])
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), "held_out") \
         .mapInArrow(rows, BATCH)
 
 
-def count_words(numbered: DataFrame, n_words: int, frequent_from: float) -> DataFrame:
-    """Training counts of each batch's distinct words, merged over all batches.
-
-    One row for each batch and hash range (``counts`` in order of the hashes),
-    and one without ``batch`` for each range: its known words, those counted
-    once, and the hashes of the frequent ones.
-    """
-    ranges = ceil(n_words / MERGED_WORDS) or 1
-    edges = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
-
-    def cut(batches):
+def batch_words(numbered: DataFrame) -> DataFrame:
+    """Each batch's distinct words: batch, place (their order), hash, and ``n`` in training texts."""
+    def rows(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                hashes, word = _read(row["hashes"], np.uint64), _read(row["word"], np.uint32)
+                hashes, word = _read(row["hashes"], np.int64), _read(row["word"], np.uint32)
                 ends, held = _read(row["ends"], np.int64), _read(row["held_out"], bool)
                 train = np.repeat(~held, np.diff(ends, prepend=0))
+                places = np.arange(len(hashes), dtype=np.int32)
                 counts = np.bincount(word[train], minlength=len(hashes))
-                cuts = [0, *np.searchsorted(hashes, edges), len(hashes)]
-                yield pa.RecordBatch.from_pydict({
-                    "batch": [row["batch"]] * ranges, "part": list(range(ranges)),
-                    "hashes": [hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-                    "counts": [counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
-
-    def merge(table: pa.Table) -> pa.Table:
-        hashes = [_read(x, np.uint64) for x in table["hashes"].to_pylist()]
-        distinct, at = np.unique(np.concatenate(hashes), return_inverse=True)
-        counts = np.concatenate([_read(x, np.int64) for x in table["counts"].to_pylist()])
-        total = np.bincount(at, counts, len(distinct)).astype(np.int64)
-        ends = np.cumsum([0, *map(len, hashes)])
-        out = [total[at[a:b]].tobytes() for a, b in zip(ends, ends[1:])]
-        n, part = len(out), table["part"][0].as_py()
-        return pa.table({
-            "batch": pa.array([*table["batch"].to_pylist(), None], pa.string()),
-            "part": pa.array([part] * (n + 1), pa.int64()), "counts": pa.array([*out, None], pa.binary()),
-            "known": pa.array([0] * n + [int((total > 0).sum())]),
-            "once": pa.array([0] * n + [int((total == 1).sum())]),
-            "frequent": pa.array([None] * n + [distinct[total >= frequent_from].tobytes()], pa.binary())})
-
-    return (numbered.select("batch", "held_out", "ends", "word", "hashes")
-            .mapInArrow(cut, "batch string, part bigint, hashes binary, counts binary")
-            .groupBy("part").applyInArrow(merge, "batch string, part bigint, counts binary,"
-                                                 "known bigint, once bigint, frequent binary"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(hashes), row["batch"])), pa.array(places), pa.array(hashes),
+                     pa.array(counts)], ["batch", "place", "hash", "n"])
+
+    return numbered.select("batch", "held_out", "ends", "word", "hashes").mapInArrow(
+        rows, "batch bigint, place int, hash bigint, n bigint")
+
+
+def batch_counts(words: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per batch the ``counts`` over all batches of its distinct words, in their order."""
+    def gather(table: pa.Table) -> pa.Table:
+        counts = np.empty(len(table), np.int64)
+        counts[table["place"].to_numpy()] = table["total"].to_numpy()
+        return pa.table({"batch": table["batch"][:1], "counts": pa.array([counts.tobytes()], pa.binary())})
+
+    return (words.join(totals, "hash").select("batch", "place", "total")
+            .groupBy("batch").applyInArrow(gather, "batch bigint, counts binary"))
 
 
 @dataclass
@@ -158,7 +142,7 @@ def classify(numbered: DataFrame, counts: DataFrame, v: Vocabulary) -> DataFrame
             for row in batch.to_pylist():
                 hashes, word = _read(row["hashes"], np.uint64), _read(row["word"], np.uint32)
                 ends = _read(row["ends"], np.int64)
-                count = np.concatenate([_read(x["counts"], np.int64) for x in row["parts"]])
+                count = _read(row["counts"], np.int64)
                 at = np.minimum(np.searchsorted(v.frequent, hashes), max(len(v.frequent) - 1, 0))
                 own = v.frequent[at] == hashes if len(v.frequent) else np.zeros(len(hashes), bool)
                 kind = np.where(own, at, len(v.frequent) + _read(row["endings"], np.uint16))
@@ -175,9 +159,7 @@ def classify(numbered: DataFrame, counts: DataFrame, v: Vocabulary) -> DataFrame
 
     names = ["held_out", "ends", "kind", "known", "base", "inside"]
     schema = pa.schema([("doc_id", pa.list_(pa.int64())), *((c, pa.binary()) for c in names)])
-    parts = counts.where("batch IS NOT NULL").groupBy("batch").agg(
-        F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("parts"))
-    return numbered.drop("n_words", "train_tokens").join(parts, "batch").mapInArrow(
+    return numbered.drop("train_tokens").join(counts, "batch").mapInArrow(
         rows, "doc_id array<bigint>, " + ", ".join(f"{c} binary" for c in names))
 
 
@@ -208,39 +190,75 @@ class Chain:
         return cls(start / start.sum(), move / move.sum(1, keepdims=True),
                    np.vstack([emit, np.ones(STATES)]))
 
+    def through(self, kind: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """For each part, a matrix from the state it is entered with to the one of its last token.
+
+        Entries are in proportion only. Parts come by falling length.
+        """
+        out = np.eye(STATES) * self.emit[kind[first]][:, None, :]
+        for t in range(1, int(size.max(initial=0))):
+            n = np.searchsorted(-size, -t, "left")
+            now = (out[:n] @ self.move) * self.emit[kind[first[:n] + t]][:, None, :]
+            out[:n] = now / now.sum((1, 2), keepdims=True)
+        return out
+
+    def borders(self, kind: np.ndarray, first: np.ndarray, size: np.ndarray, per_doc: np.ndarray
+                ) -> tuple[np.ndarray, ...]:
+        """How each part of a text is entered, how left, and the state of the token before it."""
+        enter, leave = np.tile(self.start, (len(first), 1)), np.ones((len(first), STATES))
+        before = np.zeros((len(first), STATES))
+        long = np.flatnonzero(np.repeat(per_doc > 1, per_doc))
+        if not len(long):
+            return enter, leave, before
+        order = long[np.argsort(-size[long], kind="stable")]
+        whole = np.zeros((len(first), STATES, STATES))
+        whole[order] = self.through(kind, first[order], size[order])
+        starts = np.cumsum(per_doc) - per_doc
+        for j in range(1, per_doc.max()):
+            at = starts[per_doc > j] + j
+            last = np.einsum("ns,nst->nt", enter[at - 1], whole[at - 1])
+            before[at] = last / last.sum(1, keepdims=True)
+            enter[at] = before[at] @ self.move
+        for j in reversed(range(1, per_doc.max())):
+            at = starts[per_doc > j] + j
+            ahead = np.einsum("nst,nt->ns", whole[at], leave[at]) @ self.move.T
+            leave[at - 1] = ahead / (before[at] * ahead).sum(1, keepdims=True)
+        return enter, leave, before
+
     def expected(self, kind: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Expected starts, moves and emissions of sequences, by the forward-backward method."""
+        """Expected starts, moves and emissions of whole sequences, by the forward-backward method."""
         sizes = np.diff(ends, prepend=0)
         per_doc = -(-sizes // PART)
-        first = np.repeat(ends - sizes, per_doc) + PART * (
-            np.arange(per_doc.sum()) - np.repeat(np.cumsum(per_doc) - per_doc, per_doc))
-        last = np.minimum(first + PART, np.repeat(ends, per_doc))
-        order = np.argsort(first - last, kind="stable")
-        first, size = first[order], (last - first)[order]
+        part = np.arange(per_doc.sum()) - np.repeat(np.cumsum(per_doc) - per_doc, per_doc)
+        first = np.repeat(ends - sizes, per_doc) + PART * part
+        size = np.minimum(first + PART, np.repeat(ends, per_doc)) - first
+        order = np.argsort(-size, kind="stable")
+        enter, leave, before = (x[order] for x in self.borders(kind, first, size, per_doc))
+        first, size, opens = first[order], size[order], part[order] == 0
         # Parts by falling length: at step t the first active[t] of them still run.
-        active = np.searchsorted(-size, -np.arange(PART), "left")
         steps = int(size.max(initial=0))
-        ahead, scale, seen = [], [], []
+        active = np.searchsorted(-size, -np.arange(steps), "left")
+        ahead, scale = [], []
         for t in range(steps):
             n = active[t]
-            seen.append(self.emit[kind[first[:n] + t]])
-            now = (ahead[-1][:n] @ self.move if t else self.start) * seen[-1]
+            now = (ahead[-1][:n] @ self.move if t else enter) * self.emit[kind[first[:n] + t]]
             scale.append(now.sum(1, keepdims=True))
             ahead.append(now / scale[-1])
         moves, emits = np.zeros((STATES, STATES)), np.zeros((len(self.emit), STATES))
-        back = np.zeros((0, STATES))
+        back = share = np.zeros((0, STATES))
         for t in reversed(range(steps)):
             n, later = active[t], len(back)
-            behind = np.ones((n, STATES))
+            behind = leave[:n].copy()
             if later:
                 behind[:later] = back @ self.move.T
                 moves += self.move * (ahead[t][:later].T @ back)
-            share = ahead[t] * behind
+            share = ahead.pop() * behind
             at = kind[first[:n] + t]
             for s in range(STATES):
                 emits[:, s] += np.bincount(at, share[:, s], len(emits))
-            back = behind * seen[t] / scale[t]
-        return (share.sum(0) if steps else np.zeros(STATES)), moves, emits[:-1]
+            back = behind * self.emit[at] / scale[t]
+        moves += self.move * (before.T @ back)
+        return share[opens].sum(0), moves, emits[:-1]
 
     def log10(self, kind: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log-probability of each whole sequence, by the scaled forward recursion."""
@@ -308,14 +326,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     numbered = scratch.store(number_words(
         docs.select("doc_id", "text", F.coalesce(checksum % 10 == 0, F.lit(False)).alias("held_out"))))
-    n_words, tokens = numbered.agg(F.sum("n_words"), F.sum("train_tokens")).first()
-    tokens = tokens or 0
-    counts = scratch.store(count_words(numbered, n_words or 0, max(tokens * FREQUENT, 2)))
-    found = counts.where("batch IS NULL").select("known", "once", "frequent").collect()
-    v = Vocabulary(tokens, sum(r["known"] for r in found), sum(r["once"] for r in found),
-                   np.sort(_read(b"".join(r["frequent"] for r in found), np.uint64)))
-    batches = scratch.store(classify(numbered, counts, v))
-    scratch.drop(numbered, counts)
+    tokens = numbered.agg(F.sum("train_tokens")).first()[0] or 0
+    words = batch_words(numbered)
+    totals = scratch.store(words.groupBy("hash").agg(F.sum("n").alias("total")))
+    known, once = totals.agg(F.count_if(F.col("total") > 0), F.count_if(F.col("total") == 1)).first()
+    frequent = totals.where(F.col("total") >= max(tokens * FREQUENT, 2)).select("hash").collect()
+    v = Vocabulary(tokens, known, once, np.sort(np.array([r["hash"] for r in frequent], np.int64).view(np.uint64)))
+    batches = scratch.store(classify(numbered, batch_counts(words, totals), v))
+    scratch.drop(numbered, totals)
     chain, seen = train(batches, v.classes)
 
     # A word other than the frequent ones takes its share of its ending's tokens.

@@ -291,6 +291,22 @@ def test_forward_recursion_sums_over_all_state_paths(monkeypatch):
     total = sum(chain.start[p[0]] * np.prod([chain.emit[k, s] for k, s in zip(kinds, p)])
                 * np.prod([chain.move[a, b] for a, b in zip(p, p[1:])]) for p in product(range(2), repeat=5))
     assert chain.log10(kinds, np.array([5]))[0] == pytest.approx(log10(total))
+    for size in (1, 2, 3, 128):
+        monkeypatch.setattr(language_model, "PART", size)
+        got = chain.expected(np.concatenate([kinds, kinds[:1], kinds[1:4]]), np.array([5, 6, 9]))
+        want = [np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2))]
+        for own in (kinds, kinds[:1], kinds[1:4]):
+            paths = {p: chain.start[p[0]] * np.prod([chain.emit[k, s] for k, s in zip(own, p)])
+                     * np.prod([chain.move[a, b] for a, b in zip(p, p[1:])]) for p in product(range(2), repeat=len(own))}
+            for p, weight in paths.items():
+                share = weight / sum(paths.values())
+                want[0][p[0]] += share
+                for a, b in zip(p, p[1:]):
+                    want[1][a, b] += share
+                for k, s in zip(own, p):
+                    want[2][k, s] += share
+        for a, b in zip(got, want):
+            assert a == pytest.approx(b)
     start, move, emit = chain.expected(kinds, np.array([2, 5]))
     assert start.sum() == pytest.approx(2)
     assert move.sum() == pytest.approx(3)
