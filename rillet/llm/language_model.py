@@ -7,9 +7,9 @@ vocabulary of any size, while every word's count still comes from all training
 texts. An unknown word has the share of words that training saw once.
 
 1. Texts become word numbers in batches of documents; each batch keeps the
-   hashes of its distinct words.
-2. Word counts of all batches are added up by hash and joined back to the words
-   of each batch.
+   hashes and counts of its distinct words.
+2. Counts are added up by hash. Only those of words in several batches go back to
+   their batches; of a word in one batch, the count there is complete.
 3. Baum-Welch: tasks sum expected emissions and transitions over their batches,
    Spark adds them up, and the driver gets one small table per pass. Long texts
    run in parts side by side, each entered and left with the state its neighbours
@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.scratch import Scratch
@@ -41,7 +41,7 @@ PART = 1024
 END = np.uint64(0xE0D)
 
 BATCH = ("batch bigint, doc_id array<bigint>, held_out binary, ends binary, word binary,"
-         "hashes binary, endings binary, train_tokens bigint")
+         "hashes binary, counts binary, endings binary, train_tokens bigint, known bigint, once bigint")
 
 
 def _read(value: bytes, kind) -> np.ndarray:
@@ -74,47 +74,68 @@ def number_words(docs: DataFrame) -> DataFrame:
             del hashes, first
             held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
             sizes = np.diff(ends, prepend=0)
+            counts = np.bincount(word[np.repeat(~held, sizes)], minlength=len(distinct)).astype(np.uint32)
             yield pa.RecordBatch.from_pylist([{
                 "batch": (task << 32) + k, "doc_id": batch.column("doc_id").to_pylist(),
                 "held_out": held.tobytes(), "ends": ends.tobytes(),
                 "word": word.tobytes(), "hashes": distinct.tobytes(),
-                "endings": tail.tobytes(),
-                "train_tokens": int(sizes[~held].sum())}], schema=schema)
+                "counts": counts.tobytes(), "endings": tail.tobytes(),
+                "train_tokens": int(sizes[~held].sum()), "known": int((counts > 0).sum()),
+                "once": int((counts == 1).sum())}], schema=schema)
 
     schema = pa.schema([("batch", pa.int64()), ("doc_id", pa.list_(pa.int64())),
-                        *((c, pa.binary()) for c in ("held_out", "ends", "word", "hashes", "endings")),
-                        ("train_tokens", pa.int64())])
+                        *((c, pa.binary()) for c in ("held_out", "ends", "word", "hashes", "counts", "endings")),
+                        *((c, pa.int64()) for c in ("train_tokens", "known", "once"))])
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), "held_out") \
         .mapInArrow(rows, BATCH)
 
 
 def batch_words(numbered: DataFrame) -> DataFrame:
-    """Each batch's distinct words: batch, place (their order), hash, and ``n`` in training texts."""
+    """Each batch's distinct words: batch, place (their order), hash, and ``n`` in its training texts."""
     def rows(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                hashes, word = _read(row["hashes"], np.int64), _read(row["word"], np.uint32)
-                ends, held = _read(row["ends"], np.int64), _read(row["held_out"], bool)
-                train = np.repeat(~held, np.diff(ends, prepend=0))
-                places = np.arange(len(hashes), dtype=np.int32)
-                counts = np.bincount(word[train], minlength=len(hashes))
+                hashes, counts = _read(row["hashes"], np.int64), _read(row["counts"], np.uint32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(hashes), row["batch"])), pa.array(places), pa.array(hashes),
-                     pa.array(counts)], ["batch", "place", "hash", "n"])
+                    [pa.array(np.full(len(hashes), row["batch"])), pa.array(np.arange(len(hashes), dtype=np.int32)),
+                     pa.array(hashes), pa.array(counts.astype(np.int64))], ["batch", "place", "hash", "n"])
 
-    return numbered.select("batch", "held_out", "ends", "word", "hashes").mapInArrow(
+    return numbered.select("batch", "hashes", "counts").mapInArrow(
         rows, "batch bigint, place int, hash bigint, n bigint")
 
 
-def batch_counts(words: DataFrame, totals: DataFrame) -> DataFrame:
-    """Per batch the ``counts`` over all batches of its distinct words, in their order."""
+def shared_words(words: DataFrame) -> DataFrame:
+    """The rows of words that several batches hold, with ``total``, their count in all of them.
+
+    A word has one row for each batch that holds it, however often it occurs there.
+    """
+    same = Window.partitionBy("hash")
+    return words.select("*", F.sum("n").over(same).alias("total"), F.count("*").over(same).alias("_batches")) \
+        .where("_batches > 1").drop("_batches")
+
+
+def vocabulary(numbered: DataFrame, words: DataFrame, shared: DataFrame) -> Vocabulary:
+    """Sizes of the training vocabulary, and its frequent words."""
+    tokens, known, once = (x or 0 for x in numbered.agg(
+        F.sum("train_tokens"), F.sum("known"), F.sum("once")).first())
+    for table, sign, count in ((shared, -1, "n"), (shared.select("hash", "total").distinct(), 1, "total")):
+        found = table.agg(F.count_if(F.col(count) > 0), F.count_if(F.col(count) == 1)).first()
+        known, once = known + sign * found[0], once + sign * found[1]
+    least = max(tokens * FREQUENT, 2)
+    frequent = words.where(F.col("n") >= least).select("hash").union(
+        shared.where(F.col("total") >= least).select("hash")).distinct().collect()
+    return Vocabulary(tokens, known, once, np.sort(np.array([r["hash"] for r in frequent], np.int64).view(np.uint64)))
+
+
+def totals_by_batch(shared: DataFrame) -> DataFrame:
+    """Per batch the places of its shared words and their counts over all batches."""
     def gather(table: pa.Table) -> pa.Table:
-        counts = np.empty(len(table), np.int64)
-        counts[table["place"].to_numpy()] = table["total"].to_numpy()
-        return pa.table({"batch": table["batch"][:1], "counts": pa.array([counts.tobytes()], pa.binary())})
+        return pa.table({"batch": table["batch"][:1],
+                         "places": pa.array([table["place"].to_numpy().tobytes()], pa.binary()),
+                         "totals": pa.array([table["total"].to_numpy().tobytes()], pa.binary())})
 
-    return (words.join(totals, "hash").select("batch", "place", "total")
-            .groupBy("batch").applyInArrow(gather, "batch bigint, counts binary"))
+    return shared.select("batch", "place", "total").groupBy("batch").applyInArrow(
+        gather, "batch bigint, places binary, totals binary")
 
 
 @dataclass
@@ -135,14 +156,16 @@ class Vocabulary:
         return min(max(self.once, 0.5) / self.tokens, 0.5) if self.tokens else 1.0
 
 
-def classify(numbered: DataFrame, counts: DataFrame, v: Vocabulary) -> DataFrame:
+def classify(numbered: DataFrame, totals: DataFrame, v: Vocabulary) -> DataFrame:
     """Batches with each token's class, and each document's sums over its words."""
     def rows(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 hashes, word = _read(row["hashes"], np.uint64), _read(row["word"], np.uint32)
                 ends = _read(row["ends"], np.int64)
-                count = _read(row["counts"], np.int64)
+                count = _read(row["counts"], np.uint32).astype(np.int64)
+                if row["places"] is not None:
+                    count[_read(row["places"], np.int32)] = _read(row["totals"], np.int64)
                 at = np.minimum(np.searchsorted(v.frequent, hashes), max(len(v.frequent) - 1, 0))
                 own = v.frequent[at] == hashes if len(v.frequent) else np.zeros(len(hashes), bool)
                 kind = np.where(own, at, len(v.frequent) + _read(row["endings"], np.uint16))
@@ -159,7 +182,7 @@ def classify(numbered: DataFrame, counts: DataFrame, v: Vocabulary) -> DataFrame
 
     names = ["held_out", "ends", "kind", "known", "base", "inside"]
     schema = pa.schema([("doc_id", pa.list_(pa.int64())), *((c, pa.binary()) for c in names)])
-    return numbered.drop("train_tokens").join(counts, "batch").mapInArrow(
+    return numbered.drop("train_tokens", "known", "once").join(totals, "batch", "left").mapInArrow(
         rows, "doc_id array<bigint>, " + ", ".join(f"{c} binary" for c in names))
 
 
@@ -326,14 +349,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     numbered = scratch.store(number_words(
         docs.select("doc_id", "text", F.coalesce(checksum % 10 == 0, F.lit(False)).alias("held_out"))))
-    tokens = numbered.agg(F.sum("train_tokens")).first()[0] or 0
     words = batch_words(numbered)
-    totals = scratch.store(words.groupBy("hash").agg(F.sum("n").alias("total")))
-    known, once = totals.agg(F.count_if(F.col("total") > 0), F.count_if(F.col("total") == 1)).first()
-    frequent = totals.where(F.col("total") >= max(tokens * FREQUENT, 2)).select("hash").collect()
-    v = Vocabulary(tokens, known, once, np.sort(np.array([r["hash"] for r in frequent], np.int64).view(np.uint64)))
-    batches = scratch.store(classify(numbered, batch_counts(words, totals), v))
-    scratch.drop(numbered, totals)
+    shared = scratch.store(shared_words(words))
+    v = vocabulary(numbered, words, shared)
+    batches = scratch.store(classify(numbered, totals_by_batch(shared), v))
+    scratch.drop(numbered, shared)
     chain, seen = train(batches, v.classes)
 
     # A word other than the frequent ones takes its share of its ending's tokens.

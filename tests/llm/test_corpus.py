@@ -265,8 +265,9 @@ def test_section_tokens_add_up(docs, rows):
     assert token_counts.attribute(np.array([0, 2, 6, 7]), np.array([0, 3, 7]), "first")[0].tolist() == [2, 1]
 
 
-def test_language_model_counts_and_gain(docs, rows):
-    found = language_model.score_texts(docs).collect()
+@pytest.mark.parametrize("parts", [1, 7])
+def test_language_model_counts_and_gain(docs, rows, parts):
+    found = language_model.score_texts(docs.repartition(parts)).collect()
     texts = {i: [*words((t or "").translate(FOLDED)), "\n"] for i, t, *_ in rows}
     held = {i: i is not None and zlib.crc32(str(i).encode()) % 10 == 0 for i in texts}
     seen = Counter(w for i, *_ in rows if not held[i] for w in texts[i])
