@@ -210,21 +210,25 @@ def topic_timer_job_stream(spark: SparkSession, data_dir: str, delay_ms: int = 1
     folder = fresh_folder(spark, "timers")
     job = TimerJob(f"{folder}/timers", f"{folder}/state", f"{folder}/checkpoint", delay_ms)
     cancels = table_stream(spark, data_dir, "timer_cancels", schemas.TIMER_CANCEL)
-    requests.start(_record_stream(spark, data_dir), cancels, job).awaitTermination()
+    requests.start(_record_stream(spark, data_dir, "name", "timestamp"), cancels, job).awaitTermination()
     return requests.all_fired(spark, job)
 
 
-def _record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's accepted, distinct records as a stream, with their broker timestamp."""
-    stream = distinct_stream_records(table_stream(spark, data_dir, "wire_records", schemas.TOPIC))
-    return tp.decode(stream).where("reason IS NULL")
+def _record_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``columns`` of the topic's accepted, distinct records as a stream.
+
+    Copies are exact, so lines are decoded first and only ``columns`` are moved to tell copies apart.
+    """
+    decoded = tp.decode(tp.of_topic(table_stream(spark, data_dir, "wire_records", schemas.TOPIC)))
+    needed = dict.fromkeys([*tp.RECORD_ID, *columns])
+    return distinct_stream_records(decoded.where("reason IS NULL").select(*needed))
 
 
 def topic_sessions_job(spark: SparkSession, data_dir: str, gap_ms: int = 60_000) -> DataFrame:
     """Each name's sessions of activity, kept by a stream that reads the topic until it ends."""
     folder = fresh_folder(spark, "sessions")
     job = sessions.SessionJob(f"{folder}/sessions", f"{folder}/checkpoint", gap_ms)
-    sessions.start(_record_stream(spark, data_dir), job).awaitTermination()
+    sessions.start(_record_stream(spark, data_dir, "name", "ts_ms", "seq"), job).awaitTermination()
     return sessions.sessions(spark, job)
 
 
@@ -232,7 +236,7 @@ def topic_full_runs_job(spark: SparkSession, data_dir: str, size: int = 3) -> Da
     """Every full run of ``size`` records of a name, written by a stream that reads the topic until it ends."""
     folder = fresh_folder(spark, "runs")
     job = runs.RunJob(f"{folder}/runs", f"{folder}/state", f"{folder}/checkpoint", size)
-    runs.start(_record_stream(spark, data_dir), job).awaitTermination()
+    runs.start(_record_stream(spark, data_dir, *ARRIVAL, "name", "ts_ms"), job).awaitTermination()
     return runs.full_runs(spark, job)
 
 

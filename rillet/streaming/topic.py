@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -32,15 +33,19 @@ from rillet.streaming.state import StateTable
 from rillet.streaming.timers import KEY_STATE, store_key_state
 
 
+# Offsets of a partition are tested in runs of 2^16, each with a state of its own.
+RUN_BITS = 16
+
+
 def _unseen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Rows of one partition whose offset is new; the state holds the ranges seen so far."""
+    """Rows of one run of offsets whose place in it is new; the state holds the ranges seen so far."""
     seen = np.array(json.loads(state.get[0]) if state.exists else [], np.int64).reshape(-1, 2)
     for pdf in chunks:
-        pdf = pdf.drop_duplicates("offset")
-        offsets = pdf["offset"].to_numpy()
-        at = np.searchsorted(seen[:, 0], offsets, "right") - 1
-        new = (at < 0) | (offsets > seen[at, 1]) if len(seen) else np.ones(len(pdf), bool)
-        ranges = np.concatenate([seen, np.repeat(offsets[new], 2).reshape(-1, 2)])
+        pdf = pdf.drop_duplicates("_place")
+        places = pdf["_place"].to_numpy()
+        at = np.searchsorted(seen[:, 0], places, "right") - 1
+        new = (at < 0) | (places > seen[at, 1]) if len(seen) else np.ones(len(pdf), bool)
+        ranges = np.concatenate([seen, np.repeat(places[new], 2).reshape(-1, 2)])
         ranges = ranges[np.argsort(ranges[:, 0])]
         first = np.concatenate([[True], ranges[1:, 0] > ranges[:-1, 1] + 1])[:len(ranges)]
         last = np.concatenate([first[1:], [True]])[:len(ranges)]
@@ -54,15 +59,21 @@ def distinct_stream_records(stream: DataFrame, topic: str = tp.DEFAULT_TOPIC) ->
 
     Offsets of a partition run on without large gaps, so the ranges already
     seen are a small state that never has to forget: a partition may lag by
-    hours, and a copy may return after days.
+    hours, and a copy may return after days. A partition is cut into runs of
+    offsets, so a busy one is spread over tasks and none holds more than a run.
+
+    Every column goes through Python; select those needed first.
     """
     rows = tp.of_topic(stream, topic)
-    # As text, so that a null next to it can't turn a sequence number into a float.
-    as_text = rows.withColumn("seq", F.col("seq").cast("string"))
+    # As text, so that a null next to it can't turn a long number into a float.
+    as_text = rows.select(*[F.col(f.name).cast("string").alias(f.name) if f.dataType == T.LongType() else f.name
+                            for f in rows.schema],
+                          F.shiftright("offset", RUN_BITS).alias("_run"),
+                          F.col("offset").bitwiseAND((1 << RUN_BITS) - 1).cast("int").alias("_place"))
     by_value(_unseen)
-    distinct = as_text.groupBy("topic", "partition").applyInPandasWithState(
+    distinct = as_text.groupBy("topic", "partition", "_run").applyInPandasWithState(
         _unseen, as_text.schema, "ranges string", "append", GroupStateTimeout.NoTimeout)
-    return distinct.withColumn("seq", F.col("seq").cast(rows.schema["seq"].dataType))
+    return distinct.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in rows.schema])
 
 
 @dataclass

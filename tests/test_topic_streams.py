@@ -1,6 +1,7 @@
 """Timers, sessions, runs and state snapshots on streams, for several cuts and across restarts."""
 
 import os
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -74,6 +75,22 @@ def test_a_late_record_makes_two_sessions_one(spark, scratch_dir):
         ("", 5, 25, 2, 7), ("Ann", 0, 30, 3, 5), ("Ann", 489, 499, 1, 6), ("Ann", 500, 510, 1, 3)]
 
 
+def test_a_partition_is_cut_into_runs_of_offsets(spark, scratch_dir):
+    """Each run has a state of its own; copies are found in all of them, also later."""
+    folder, out, checkpoint = (os.path.join(scratch_dir, x) for x in ("in", "out", "checkpoint"))
+    offsets = [0, 65_535, 65_536, 70_000, 1 << 40]
+    for i, some in enumerate((offsets[:4], [*offsets, 65_537], offsets)):
+        # Made-up messages, with a number that a float can't hold.
+        rows = [((1 << 60) + 1, tp.DEFAULT_TOPIC, 0, x, datetime(2026, 3, 2), b"Ann", b"Ann,1,5") for x in some * 2]
+        spark.createDataFrame(rows, schemas.TOPIC).coalesce(1).write.mode("append").parquet(folder)
+        query = stream_topic.distinct_stream_records(tp.file_stream(spark, folder)).writeStream.format("parquet") \
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out)
+        query.awaitTermination(300)
+    got = spark.read.parquet(out).select("seq", "offset").collect()
+    assert sorted(map(tuple, got)) == [((1 << 60) + 1, x) for x in sorted([*offsets, 65_537])]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+
+
 def test_full_runs_are_written_once_across_a_restart(spark, small_dir, scratch_dir):
     job = runs.RunJob(*(os.path.join(scratch_dir, x) for x in ("runs", "state", "checkpoint")))
     run_in_two(spark, small_dir, os.path.join(scratch_dir, "in"), lambda records: runs.start(records, job))
