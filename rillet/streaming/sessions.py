@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators.windows import capped_minus, capped_plus
-from rillet.plans.scan import Scan, block_width, prefix_scan
+from rillet.plans.scan import Scan, block_of, block_width, prefix_scan
 from rillet.streaming.state import StateTable
 
 SESSION = "name string, session_start_ms bigint, last_ms bigint, n bigint, last_seq bigint"
 KEY = ("name", "session_start_ms")
+BLOCK = "_block"
 
 
 @dataclass
@@ -34,12 +35,9 @@ class SessionJob:
         return StateTable(self.sessions, SESSION, key=KEY)
 
 
-def merged_sessions(parts: DataFrame, gap_ms: int) -> DataFrame:
-    """Sessions that ``parts`` of sessions (single records included) make together."""
-    if gap_ms < 1:
-        raise ValueError("gap_ms must be positive")
+def merged_sessions(parts: DataFrame, gap_ms: int, bounds: tuple[int, int, int]) -> DataFrame:
+    """Sessions that ``parts`` of sessions make together, in whatever blocks they lie."""
     order = ["session_start_ms", "last_ms"]
-    bounds = block_width(parts.select(order[0]), order[0])
     reached = prefix_scan(parts, ["name"], order, [Scan("_reached", "max", F.col("last_ms"), inclusive=False)], bounds=bounds)
     starts = F.col("_reached").isNull() | (capped_minus(F.col("session_start_ms"), F.col("_reached")) > gap_ms)
     numbered = prefix_scan(reached.select(*parts.columns, starts.cast("bigint").alias("_starts")), ["name"],
@@ -49,22 +47,63 @@ def merged_sessions(parts: DataFrame, gap_ms: int) -> DataFrame:
         F.sum("n").alias("n"), F.max("last_seq").alias("last_seq")).drop("_session")
 
 
-def process_batch(batch: DataFrame, batch_id: int, table: StateTable, gap_ms: int) -> None:
+def sessions_by_block(parts: DataFrame, gap_ms: int, bounds: tuple[int, int, int]) -> DataFrame:
+    """Sessions that ``parts`` make within each block of start times, and the block of each."""
+    block = block_of(F.col("session_start_ms"), *bounds[:2])
+    earlier = Window.partitionBy("name", BLOCK).orderBy("session_start_ms")
+    reached = F.max("last_ms").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    apart = reached.isNull() | (capped_minus(F.col("session_start_ms"), reached) > gap_ms)
+    # Rows of one start time belong together, so a range that takes them all gives each the same session.
+    session = F.max(F.when(F.col("_apart"), F.col("session_start_ms"))).over(
+        earlier.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (parts.withColumn(BLOCK, block).withColumn("_apart", apart).withColumn("_session", session)
+            .groupBy("name", BLOCK, "_session").agg(
+                F.max("last_ms").alias("last_ms"), F.sum("n").alias("n"), F.max("last_seq").alias("last_seq"))
+            .select("name", F.col("_session").alias("session_start_ms"), "last_ms", "n", "last_seq", BLOCK))
+
+
+def joined_sessions(local: DataFrame, gap_ms: int, bounds: tuple[int, int, int]) -> DataFrame:
+    """The sessions of all blocks, where those near other blocks' sessions are merged with them.
+
+    All others, by far the most, stay where they are.
+    """
+    if bounds[2] == 1:
+        return local.drop(BLOCK)
+    blocks = Window.partitionBy("name").orderBy(BLOCK)
+    around = local.groupBy("name", BLOCK).agg(F.max("last_ms").alias("_last"), F.min("session_start_ms").alias("_first")).select(
+        "name", BLOCK, F.max("_last").over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.min("_first").over(blocks.rowsBetween(1, Window.unboundedFollowing)).alias("_after"))
+    near = F.coalesce(capped_minus(F.col("session_start_ms"), F.col("_before")) <= gap_ms, F.lit(False)) \
+        | F.coalesce(capped_minus(F.col("_after"), F.col("last_ms")) <= gap_ms, F.lit(False))
+    placed = local.join(around, ["name", BLOCK]).withColumn("_near", near)
+    columns = [c for c in local.columns if c != BLOCK]
+    return placed.where(~F.col("_near")).select(*columns).unionByName(
+        merged_sessions(placed.where("_near").select(*columns), gap_ms, bounds))
+
+
+def process_batch(batch: DataFrame, batch_id: int, table: StateTable, gap_ms: int,
+                  rows_per_block: int | None = None) -> None:
     """Bring the session table up to date with a micro-batch of records (``name, ts_ms, seq``)."""
-    new = batch.groupBy("name", F.col("ts_ms").alias("session_start_ms"), F.col("ts_ms").alias("last_ms")).agg(
-        F.count("*").alias("n"), F.max("seq").alias("last_seq"))
+    if gap_ms < 1:
+        raise ValueError("gap_ms must be positive")
+    new = batch.select("name", F.col("ts_ms").alias("session_start_ms"), F.col("ts_ms").alias("last_ms"),
+                       F.lit(1).cast("bigint").alias("n"), F.col("seq").alias("last_seq"))
     near = batch.groupBy("name").agg(F.min("ts_ms").alias("_low"), F.max("ts_ms").alias("_high"))
     stored = table.rows(batch.sparkSession, before=batch_id).where("n > 0")
     touched = stored.join(near, "name").where(
         (capped_minus(F.col("_low"), F.col("last_ms")) <= gap_ms)
         & (capped_minus(F.col("session_start_ms"), F.col("_high")) <= gap_ms)).select(*stored.columns)
-    merged = merged_sessions(new.unionByName(touched), gap_ms).persist()
+    parts = new.unionByName(touched)
+    bounds = block_width(parts.select("session_start_ms"), "session_start_ms", rows_per_block)
+    local = sessions_by_block(parts, gap_ms, bounds).persist()
+    merged = joined_sessions(local, gap_ms, bounds).persist()
     try:
         # A session without records marks one that is gone.
         gone = touched.join(merged.select(*KEY), list(KEY), "left_anti").withColumn("n", F.lit(0).cast("bigint"))
         table.upsert(merged.unionByName(gone), batch_id)
     finally:
         merged.unpersist()
+        local.unpersist()
 
 
 def start(records: DataFrame, job: SessionJob, trigger: dict | None = None) -> StreamingQuery:

@@ -62,12 +62,18 @@ class StateTable:
 
     def _merged(self, spark: SparkSession, last: int, before: int) -> DataFrame:
         batch = F.col(BATCH_COLUMN)
-        wanted = {self.whole: batch == last, self.changes: (batch > last) & (batch < before)}
-        stored = [read_batches(spark, path, schema=self.schema, keep_batch=True).where(which)
-                  for path, which in wanted.items() if batch_ids(spark, path)]
+        wanted = {self.whole: (batch == last, lambda v: v == last),
+                  self.changes: ((batch > last) & (batch < before), lambda v: last < v < before)}
+        versions = {path: sum(map(among, batch_ids(spark, path))) for path, (_, among) in wanted.items()}
+        stored = [read_batches(spark, path, schema=self.schema, keep_batch=True).where(wanted[path][0])
+                  for path, count in versions.items() if count]
         if not stored:
-            return spark.createDataFrame([], self.schema)
+            # The limit lets Spark leave out joins with a table that has no rows yet.
+            return spark.createDataFrame([], self.schema).limit(0)
         rows = reduce(DataFrame.unionByName, stored)
         state = [c for c in rows.columns if c not in (*self.key, BATCH_COLUMN)]
+        if sum(versions.values()) == 1:
+            # One micro-batch writes each key once.
+            return rows.select(*self.key, *state)
         return (rows.groupBy(*self.key).agg(F.max_by(F.struct(*state), BATCH_COLUMN).alias("_state"))
                 .select(*self.key, "_state.*"))

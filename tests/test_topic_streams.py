@@ -1,6 +1,7 @@
 """Timers, sessions, runs and state snapshots on streams, for several cuts and across restarts."""
 
 import os
+import random
 from datetime import datetime
 
 import duckdb
@@ -11,7 +12,7 @@ from rillet import schemas
 from rillet.plans import reference_sql
 from rillet.sinks.batches import read_batches
 from rillet.sources import topic as tp
-from rillet.streaming import requests, runs, sessions
+from rillet.streaming import requests, runs, sessions, state
 from rillet.streaming import topic as stream_topic
 from rillet.streaming.timers import TimerJob
 
@@ -75,6 +76,43 @@ def test_a_late_record_makes_two_sessions_one(spark, scratch_dir):
         ("", 5, 25, 2, 7), ("Ann", 0, 30, 3, 5), ("Ann", 489, 499, 1, 6), ("Ann", 500, 510, 1, 3)]
 
 
+def test_sessions_across_blocks_and_micro_batches(spark, scratch_dir):
+    """Blocks of a few records each: sessions reach over several of them, in and between micro-batches."""
+    draw = random.Random(5)
+    # Made-up records: a busy name, a quiet one, and times that come twice.
+    records = [(draw.choice(["Ann", "Ann", "Ann", "Bo"]), draw.randrange(500), i) for i in range(400)]
+    table = sessions.SessionJob(os.path.join(scratch_dir, "sessions"), "").table()
+    for batch_id in range(3):
+        batch = spark.createDataFrame(records[batch_id::3], "name string, ts_ms long, seq long")
+        sessions.process_batch(batch, batch_id, table, 10, rows_per_block=20)
+    expected = []
+    for name, ts, seq in sorted(records):
+        if not expected or expected[-1][0] != name or ts - expected[-1][2] > 10:
+            expected.append([name, ts, ts, 0, seq])
+        last = expected[-1]
+        expected[-1] = [name, last[1], ts, last[3] + 1, max(last[4], seq)]
+    got = table.rows(spark).where("n > 0").orderBy("name", "session_start_ms").collect()
+    assert [list(r) for r in got] == expected
+    assert max(last - first for _, first, last, _, _ in expected) > 100
+
+
+def test_sessions_move_new_records_once(spark, scratch_dir, monkeypatch):
+    plans = []
+    write = state.write_batch
+
+    def capture(df, path, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(state, "write_batch", capture)
+    table = sessions.SessionJob(os.path.join(scratch_dir, "sessions"), "").table()
+    # Made-up people.
+    batch = spark.createDataFrame([("Ann", 0, 1), ("Bo", 5, 2)], "name string, ts_ms long, seq long")
+    sessions.process_batch(batch, 0, table, 10)
+    assert plans[0].count("Exchange hashpartitioning") == 1
+    assert "Exchange" not in table.rows(spark)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_partition_is_cut_into_runs_of_offsets(spark, scratch_dir):
     """Each run has a state of its own; copies are found in all of them, also later."""
     folder, out, checkpoint = (os.path.join(scratch_dir, x) for x in ("in", "out", "checkpoint"))
