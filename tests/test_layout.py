@@ -82,6 +82,18 @@ def test_replicate(spark, small_dir):
     assert Counter(r["copy"] for r in rows) == {c: recs.count() for c in range(3)}
 
 
+def test_replicate_spreads_a_large_copy(spark, data_dir):
+    """Every copy is whole, in partitions of its own that stay small."""
+    recs = person_records(spark, data_dir)
+    total = recs.count()
+    rows = placed(layout.replicate(recs, 3, rows_per_part=total // 4)).select("seq", "copy", "_pid").collect()
+    assert all(r["copy"] == r["_pid"] % 3 for r in rows)
+    assert max(Counter(r["_pid"] for r in rows).values()) < total // 3
+    seqs = sorted(r["seq"] for r in recs.select("seq").collect())
+    for copy in range(3):
+        assert sorted(r["seq"] for r in rows if r["copy"] == copy) == seqs
+
+
 class CountingHooks(layout.TaskHooks):
     """Hooks that leave a marker file per setup and teardown."""
 
