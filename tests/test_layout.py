@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from rillet.operators import layout
+from rillet.plans import records
 from rillet.sources.tables import person_records
 
 
@@ -82,6 +83,14 @@ def test_replicate(spark, small_dir):
     assert Counter(r["copy"] for r in rows) == {c: recs.count() for c in range(3)}
 
 
+def test_gather_reads_a_table_where_it_lies(spark, data_dir):
+    df = records.gather(spark, data_dir)
+    assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+    rows = placed(df).select("seq", "part", "_pid").collect()
+    assert {(r["part"], r["_pid"]) for r in rows} == {(0, 0)}
+    assert len(rows) == person_records(spark, data_dir).count()
+
+
 def test_replicate_spreads_a_large_copy(spark, data_dir):
     """Every copy is whole, in partitions of its own that stay small."""
     recs = person_records(spark, data_dir)
