@@ -110,7 +110,7 @@ def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1,
                 yield out(held[a:b], used + where[a:b], offset[a:b])
             return n
 
-        for batch in pieces(batches, most_bytes=3 << 20):
+        for batch in pieces(batches, most_bytes=6 << 20):
             ids, ends = encode_by_word(batch.column("text"), definition)
             full = []
             for doc, a, b in zip(batch.column("doc_id").to_pylist(), ends, ends[1:]):

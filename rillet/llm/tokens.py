@@ -44,14 +44,79 @@ def once_per_worker(key: str, make):
     return held[key]
 
 
-def _stem(word: str) -> tuple[str, str]:
-    """A word without its trailing marks, in lower case where that is plain, and the marks."""
-    stem = word.rstrip(TRAILING)
-    # The lower case of some letters ends in a combining mark.
-    last = stem[-1:].lower()[-1:]
-    if not (last.isalpha() or last.isdecimal()):
-        stem = word
-    return stem.lower() if stem.isascii() and "|" not in stem else stem, word[len(stem):]
+def _composed(words: pa.Array) -> pa.Array:
+    """Words with composed letters, as the tokenizer sees them."""
+    accented = pc.invert(pc.string_is_ascii(words))
+    text = " ".join(words.filter(accented).to_pylist())
+    if unicodedata.is_normalized("NFC", text):
+        return words
+    composed = pa.array(unicodedata.normalize("NFC", text).split(" "), pa.large_string())
+    return pc.replace_with_mask(words, accented, composed)
+
+
+def _stems(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Words without their trailing marks, in lower case where that is plain, and the marks."""
+    stems = pc.ascii_rtrim(words, TRAILING)
+    # The lower case of this letter ends in a combining mark.
+    split = pc.and_not(pc.match_substring_regex(stems, r"[\p{L}\p{Nd}]$"), pc.ends_with(stems, "\u0130"))
+    marks = pc.replace_substring_regex(words, f"^.*[^{TRAILING}]", "")
+    stems, marks = pc.if_else(split, stems, words), pc.if_else(split, marks, "")
+    plain = pc.and_not(pc.string_is_ascii(stems), pc.match_substring(stems, "|"))
+    return pc.if_else(plain, pc.ascii_lower(stems), stems), marks
+
+
+class WordEncoder:
+    """Ids of single words, of which it remembers those it met."""
+
+    def __init__(self, definition: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        parts = json.loads(definition)
+        plain = parts | {"normalizer": None, "added_tokens": [], "pre_tokenizer": {
+            "type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, {
+                "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}]}}
+        self.full, self.plain = Tokenizer.from_str(definition.decode()), Tokenizer.from_str(json.dumps(plain))
+        suffix = parts["model"].get("end_of_word_suffix")
+        self.closing = np.zeros(self.full.get_vocab_size(), bool)
+        self.closing[[i for t, i in self.full.get_vocab().items() if suffix and t.endswith(suffix)]] = True
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _one_by_one(self, words: pa.Array) -> pa.Array:
+        out = []
+        for a in range(0, len(words), 10_000):
+            found = self.full.encode_batch_fast(words[a:a + 10_000].to_pylist(), add_special_tokens=False)
+            out += [array("I", e.ids).tobytes() for e in found]
+        return pa.array(out, pa.large_binary())
+
+    def _together(self, words: pa.Array) -> pa.Array:
+        """Encode words of small letters as one text, and cut it after each token that closes a word."""
+        out = [pa.array([], pa.large_binary())]
+        for a in range(0, len(words), 10_000):
+            some = words[a:a + 10_000]
+            found, = self.plain.encode_batch_fast([" ".join(some.to_pylist())], add_special_tokens=False)
+            ids = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            if len(ends) != len(some):
+                out.append(self._one_by_one(some))
+                continue
+            bounds = np.concatenate([[0], 4 * ends])
+            out.append(pa.Array.from_buffers(pa.large_binary(), len(some), [
+                None, pa.py_buffer(bounds), pa.py_buffer(ids)]))
+        return pa.concat_arrays(out)
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """Each distinct word's ids, as little-endian 32-bit integers."""
+        at = pc.index_in(words, self.words)
+        new = words.filter(at.is_null())
+        # Small letters alone need no splitting or normalising.
+        letters = pc.and_(pc.utf8_is_alpha(new), pc.equal(new, pc.utf8_lower(new)))
+        groups = new.filter(letters), new.filter(pc.invert(letters))
+        known = pa.concat_arrays([self.words, *groups])
+        ids = pa.concat_arrays([self.ids, self._together(groups[0]), self._one_by_one(groups[1])])
+        found = ids.take(pc.index_in(words, known))
+        self.words, self.ids = (known, ids) if len(known) <= REMEMBERED else (words, found)
+        return found
 
 
 def encode_by_word(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -61,48 +126,18 @@ def encode_by_word(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.n
     letters, so that no token spans two words or a word and the marks after
     it: each distinct one is encoded once. Nulls are empty.
     """
-    def load():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        plain = json.loads(definition) | {
-            "normalizer": None, "added_tokens": [], "pre_tokenizer": {
-                "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}}
-        return Tokenizer.from_str(definition.decode()), Tokenizer.from_str(json.dumps(plain))
-
-    full, plain = once_per_worker(f"tokenizer {hash(definition)}", load)
-    known = once_per_worker(f"words {hash(definition)}", dict)
+    encoder = once_per_worker(f"words {hash(definition)}", lambda: WordEncoder(definition))
     split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     coded = split.flatten().dictionary_encode()
-    words, index = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
-    ids = [known.get(w) for w in words]
-    new = [k for k, found in enumerate(ids) if found is None]
-    stems = [_stem(words[k]) for k in new]
-    parts = {part for pair in stems for part in pair}
-    own = {part: known[part] for part in parts if part in known}
-    parts.difference_update(own)
-    # Lower-case letters alone need no splitting or normalising.
-    letters = [w for w in parts if w.isalpha() and w == w.lower() and unicodedata.is_normalized("NFC", w)]
-    parts.difference_update(letters)
-    for tokenizer, some in ((plain, letters), (full, list(parts))):
-        for a in range(0, len(some), 10_000):
-            part = some[a:a + 10_000]
-            for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                own[w] = array("I", e.ids).tobytes()
-    for k, (stem, marks) in zip(new, stems):
-        ids[k] = own[stem] + own[marks]
-    if len(known) + len(new) > REMEMBERED:
-        known.clear()
-        known.update(zip(words, ids))
-    else:
-        known.update((words[k], ids[k]) for k in new)
-    size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-    flat, first = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(size) - size
-    count = size[index]
-    ends = np.concatenate([[0], np.cumsum(count)])
-    at = np.repeat(first[index] - ends[:-1], count) + np.arange(ends[-1])
+    stems, marks = _stems(_composed(coded.dictionary))
+    parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+    ids = encoder.encode(parts.dictionary).take(parts.indices)
+    ids = pc.binary_join_element_wise(ids[:len(stems)], ids[len(stems):], pa.scalar(b"", pa.large_binary()))
+    found = ids.take(coded.indices)
+    _, bounds, flat = found.buffers()
+    ends = np.frombuffer(bounds, np.int64)[:len(found) + 1] // 4
     offsets = split.offsets.to_numpy()
-    return flat[at], ends[offsets - offsets[0]]
+    return np.frombuffer(flat or b"", np.uint32)[:ends[-1]], ends[offsets - offsets[0]]
 
 
 def byte_encoder(ranks: bytes):

@@ -8,6 +8,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +147,22 @@ def test_packing_keeps_every_id_once(docs, rows):
     assert sum(windows.values()) > 0.95 * 64 * len(windows)
 
 
+def test_words_alone_have_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    from rillet.llm import tokens
+
+    definition = tokens.tokenizer_file("word_bpe_49k.json")
+    whole = Tokenizer.from_str(definition.decode())
+    # Made up: letters that come apart or together when composed, beside marks, digits and capitals.
+    odd = [*"abXZ09'.,;!%|-\u0958\ufb1d\u0130\u0301\u212b\u6f22\u00c9\u00e9", "e\u0301", "H\u0331", "'s", "<|ENDOFTEXT|>"]
+    rng = random.Random(2)
+    texts = [" ".join("".join(rng.choices(odd, k=rng.randint(1, 5))) for _ in range(40)) for _ in range(50)]
+    ids, ends = tokens.encode_by_word(pa.array([None, *texts, ""]), definition)
+    expected = [whole.encode(t, add_special_tokens=False).ids for t in ("", *texts, "")]
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == expected
+
+
 def test_best_fit_takes_the_tightest_window():
     where, offset, used = packing.best_fit(np.array([7, 5, 3, 4, 1]), 10)
     assert used == 2
