@@ -299,6 +299,20 @@ def test_language_model_counts_and_gain(docs, rows, parts):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_word_counts_travel_by_range(docs, monkeypatch):
+    def scores():
+        return sorted(language_model.score_texts(docs).na.fill(-1).collect())
+
+    numbered = language_model.number_words(docs.withColumn("held_out", F.lit(False))).cache()
+    ranges = language_model.word_ranges(numbered, 4)
+    assert ranges.count() <= 4 * numbered.count() < numbered.agg(F.sum("words")).first()[0]
+    assert ranges.agg(F.sum(F.length("hashes")) / 8).first() == numbered.agg(F.sum("words")).first()
+    whole = scores()
+    monkeypatch.setattr(language_model, "RANGE", 100)
+    for a, b in zip(scores(), whole, strict=True):
+        assert a[:5] == b[:5] and a[5:] == pytest.approx(b[5:])
+
+
 def test_forward_recursion_sums_over_all_state_paths(monkeypatch):
     from itertools import product
 
