@@ -18,7 +18,8 @@ from rillet.streaming.rolling import continued
 from rillet.streaming.state import StateTable
 
 PLACE = ["seq", "partition", "offset"]
-SUMMARY = "first_seq bigint, last_seq bigint, min_ts_ms bigint, max_ts_ms bigint"
+PARTS = ["first_seq", "last_seq", "min_ts_ms", "max_ts_ms"]
+SUMMARY = ", ".join(f"{c} bigint" for c in PARTS)
 RUN = f"name string, run_index bigint, {SUMMARY}"
 UNFINISHED = f"name string, n bigint, {SUMMARY}"
 
@@ -36,21 +37,22 @@ class RunJob:
 def process_batch(batch: DataFrame, batch_id: int, state: StateTable, job: RunJob) -> None:
     """Write the runs that this micro-batch completes, and keep the unfinished ones of its names."""
     before = state.rows(batch.sparkSession, before=batch_id)
-    counted, totals = continued(batch, before.select("name", "n"), [Scan("n", "count", F.lit(1))], PLACE)
-    place = F.struct(*PLACE)
+    counted, _ = continued(batch, before.select("name", "n"), [Scan("n", "count", F.lit(1))], PLACE)
     now = counted.groupBy("name", F.expr(f"(n - 1) div {job.size}").alias("run_index")).agg(
-        F.count("*").alias("held"), F.min(place)["seq"].alias("first_seq"), F.max(place)["seq"].alias("last_seq"),
+        F.count("*").alias("held"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
         F.min("ts_ms").alias("min_ts_ms"), F.max("ts_ms").alias("max_ts_ms"))
-    earlier = before.join(totals.select("name"), "name", "left_semi").where(F.col("n") % job.size > 0).select(
-        "name", F.expr(f"n div {job.size}").alias("run_index"), (F.col("n") % job.size).alias("held"),
-        "first_seq", "last_seq", "min_ts_ms", "max_ts_ms")
+    names = batch.select("name").distinct()
+    touched = before.join(names, before["name"].eqNullSafe(names["name"]), "left_semi")
+    earlier = touched.where(F.col("n") % job.size > 0).select(
+        "name", F.expr(f"n div {job.size}").alias("run_index"), (F.col("n") % job.size).alias("held"), *PARTS)
     runs = now.unionByName(earlier).groupBy("name", "run_index").agg(
         F.sum("held").alias("held"), F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"),
         F.min("min_ts_ms").alias("min_ts_ms"), F.max("max_ts_ms").alias("max_ts_ms")).persist()
+    # Only a name's last run can be unfinished, so the highest value is that run's own.
+    rest = [F.max(F.when(F.col("held") < job.size, F.col(c))).alias(c) for c in PARTS]
     try:
         write_batch(runs.where(F.col("held") == job.size).drop("held"), job.runs, batch_id)
-        rest = runs.where(F.col("held") < job.size).drop("held", "run_index")
-        state.upsert(totals.join(rest, "name", "left"), batch_id)
+        state.upsert(runs.groupBy("name").agg(F.max(F.expr(f"run_index * {job.size} + held")).alias("n"), *rest), batch_id)
     finally:
         runs.unpersist()
 

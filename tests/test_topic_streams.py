@@ -137,6 +137,47 @@ def test_full_runs_are_written_once_across_a_restart(spark, small_dir, scratch_d
     assert not rowcompare.diff(got, expected), rowcompare.diff(got, expected)
 
 
+def test_runs_over_micro_batches_with_odd_names(spark, scratch_dir):
+    """Names in only some micro-batches, an empty and a missing one, equal places in time, a batch tried twice."""
+    draw = random.Random(7)
+    # Made-up records: seq, partition, offset, name, ts_ms.
+    records = [(i // 2, i % 2, i, draw.choice(["Ann", "Ann", "Bo", "", None]), draw.randrange(100)) for i in range(60)]
+    records[20:40] = [r for r in records[20:40] if r[3] != "Bo"]
+    job = runs.RunJob(*(os.path.join(scratch_dir, x) for x in ("runs", "state", "checkpoint")))
+    table = state.StateTable(job.state, runs.UNFINISHED)
+    for batch_id, some in ((0, records[:20]), (1, records[20:30]), (1, records[20:30]), (2, []), (3, records[30:])):
+        runs.process_batch(spark.createDataFrame(some, "seq long, partition int, offset long, name string, ts_ms long"),
+                           batch_id, table, job)
+    expected, left = [], {}
+    for name in {r[3] for r in records}:
+        own = [r for r in records if r[3] == name]
+        for i in range(0, len(own), 3):
+            run = own[i:i + 3]
+            summary = (run[0][0], run[-1][0], min(r[4] for r in run), max(r[4] for r in run))
+            if len(run) == 3:
+                expected.append((name, i // 3, *summary))
+            left[name] = (len(own), *(summary if len(run) < 3 else [None] * 4))
+    assert sorted(map(tuple, runs.full_runs(spark, job).collect()), key=str) == sorted(expected, key=str)
+    assert {r["name"]: tuple(r)[1:] for r in table.rows(spark).collect()} == left
+
+
+def test_unfinished_runs_come_from_the_runs_alone(spark, scratch_dir, monkeypatch):
+    plans = []
+    write = state.write_batch
+
+    def capture(df, path, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(state, "write_batch", capture)
+    job = runs.RunJob(*(os.path.join(scratch_dir, x) for x in ("runs", "state", "checkpoint")))
+    # Made-up people.
+    batch = spark.createDataFrame([(1, 0, 1, "Ann", 5), (2, 0, 2, "Bo", 6)],
+                                  "seq long, partition int, offset long, name string, ts_ms long")
+    runs.process_batch(batch, 0, state.StateTable(job.state, runs.UNFINISHED), job)
+    assert plans and "Join" not in plans[0]
+
+
 def test_state_table_after_every_micro_batch(spark, small_dir, scratch_dir):
     """Records in four equal micro-batches; copies that come again change nothing."""
     source, table, snapshots, checkpoint = (os.path.join(scratch_dir, x) for x in "abcd")
