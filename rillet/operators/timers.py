topic_timer_job_stream: move timers once to add them up and cancel them

Symptom: every timer was shuffled twice to be added up, once more to meet the cancel requests, and twice more to put the result together.
Evidence: the plan had two sums by name and time in a row, then a join by name and span of time, then two sums over the written timers; 62, 62, 72, 42 and 42 MB of shuffle.
Fix: place new and waiting timers by name and span of time, the way requests meet them, and add them up there. Timers that one micro-batch wrote are not added up again; those of several are, in one step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 679 s, shuffle 4.16 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 4.02 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 671 -> 113 MB; at 6 GB of input CPU 4059 -> 2570 s, shuffle 23.75 -> 9.34 GB, spill 1.79 -> 0.00 GB, read 21.36 -> 23.84 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 1208 -> 269 MB; with hot keys, at 1 GB of input CPU 952 -> 700 s, shuffle 4.16 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 4.02 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 671 -> 113 MB.

@@ -8,9 +8,11 @@ time ``c`` removes the timers due in ``(c, c + delay]``. What remains fires.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BUCKET = "_bucket"
+
 
 def arrival_ms(col: str = "timestamp"):
     """Processing time in whole epoch milliseconds (fraction dropped)."""
@@ -35,6 +37,11 @@ def fired_timers(records: DataFrame, cancels: DataFrame, delay_ms: int = 1000,
     return uncancelled(timers_set(records, delay_ms, key), cancels, delay_ms, key)
 
 
+def due_bucket(ms: Column, delay_ms: int) -> Column:
+    """Number of the span of ``delay_ms`` that holds a time."""
+    return F.floor(ms / F.lit(delay_ms))
+
+
 def uncancelled(timers: DataFrame, cancels: DataFrame, delay_ms: int = 1000,
                 key: str = "name") -> DataFrame:
     """The timers that no cancel request covers.
@@ -42,17 +49,18 @@ def uncancelled(timers: DataFrame, cancels: DataFrame, delay_ms: int = 1000,
     A cancel at ``c`` can only hit timers due in ``(c, c + delay]``, so both
     sides are bucketed by ``floor(t / delay)`` and joined on (key, bucket);
     each cancel covers its own bucket and the next. A hot key is thereby
-    spread over its time buckets instead of meeting in one task.
+    spread over its time buckets instead of meeting in one task. Timers that
+    come with their :data:`BUCKET`, placed by key and bucket, are not moved.
     """
-    timers = timers.withColumn("_bucket", F.floor(F.col("fire_ms") / F.lit(delay_ms)))
+    if BUCKET not in timers.columns:
+        timers = timers.withColumn(BUCKET, due_bucket(F.col("fire_ms"), delay_ms))
     c_ms = arrival_ms("cancel_ts")
     cancel_rows = cancels.select(F.col(key).alias("_ckey"), c_ms.alias("_c"))
     cancel_buckets = cancel_rows.select(
         "_ckey", "_c",
-        F.explode(F.array(F.floor(F.col("_c") / F.lit(delay_ms)),
-                          F.floor(F.col("_c") / F.lit(delay_ms)) + 1)).alias("_bucket"))
+        F.explode(F.array(due_bucket(F.col("_c"), delay_ms), due_bucket(F.col("_c"), delay_ms) + 1)).alias(BUCKET))
     cond = ((timers[key] == cancel_buckets["_ckey"])
-            & (timers["_bucket"] == cancel_buckets["_bucket"])
+            & (timers[BUCKET] == cancel_buckets[BUCKET])
             & (cancel_buckets["_c"] >= timers["fire_ms"] - F.lit(delay_ms))
             & (cancel_buckets["_c"] < timers["fire_ms"]))
     return timers.join(cancel_buckets, cond, "left_anti").select(key, "fire_ms", "registrations")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.operators.timers import arrival_ms, uncancelled
+from rillet.operators.timers import BUCKET, arrival_ms, due_bucket, uncancelled
 from rillet.sinks.batches import write_batch
 from rillet.streaming.timers import FIRED, TIMERS, WAITING, TimerJob, _last_timers, fired, waiting
 
@@ -29,9 +29,11 @@ REQUEST, RECORD_CLOCK, REQUEST_CLOCK = "request", "record clock", "request clock
 def process_batch(batch: DataFrame, batch_id: int, job: TimerJob) -> None:
     """Bring timers, requests and clocks up to date with new rows (``name, fire_ms, status``)."""
     spark = batch.sparkSession
-    new = batch.groupBy("name", "fire_ms", "status").agg(F.count("*").alias("registrations"))
-    rows = (_last_timers(spark, job, batch_id).where(F.col("status") != FIRED).unionByName(new)
-            .groupBy("name", "fire_ms", "status").agg(F.sum("registrations").alias("registrations")).persist())
+    new = batch.withColumn("registrations", F.lit(1).cast("bigint"))
+    # Placed as requests meet them, so that adding up and cancelling need not move them again.
+    placed = (_last_timers(spark, job, batch_id).where(F.col("status") != FIRED).unionByName(new)
+              .withColumn(BUCKET, due_bucket(F.col("fire_ms"), job.delay_ms)).repartition("name", BUCKET))
+    rows = placed.groupBy("name", BUCKET, "fire_ms", "status").agg(F.sum("registrations").alias("registrations")).persist()
     try:
         latest = dict(rows.groupBy("status").agg(F.max("fire_ms")).collect())
 
@@ -49,7 +51,7 @@ def process_batch(batch: DataFrame, batch_id: int, job: TimerJob) -> None:
         clocks = spark.createDataFrame([(None, t, 0, name) for name, t in (
             (RECORD_CLOCK, records), (REQUEST_CLOCK, requests)) if t is not None], TIMERS)
         write_batch(timers.withColumn("status", F.when(due, FIRED).otherwise(WAITING))
-                    .unionByName(kept).unionByName(clocks), job.timers, batch_id)
+                    .unionByName(kept.drop(BUCKET)).unionByName(clocks), job.timers, batch_id)
     finally:
         rows.unpersist()
 
@@ -64,5 +66,4 @@ def start(records: DataFrame, requests: DataFrame, job: TimerJob, trigger: dict
 
 def all_fired(spark: SparkSession, job: TimerJob) -> DataFrame:
     """Every timer that fires if neither stream goes on: those that fired, then the waiting ones."""
-    return fired(spark, job).union(waiting(spark, job)).groupBy("name", "fire_ms") \
-        .agg(F.sum("registrations").alias("registrations"))
+    return fired(spark, job, at_end=waiting(spark, job))

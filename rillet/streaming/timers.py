@@ -103,10 +103,15 @@ def start(records: DataFrame, cancels: Callable[[], DataFrame], job: TimerJob,
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def fired(spark: SparkSession, job: TimerJob) -> DataFrame:
-    """Every timer that fired; registrations that came after a firing are added to it."""
-    return (read_batches(spark, job.timers, schema=TIMERS).where(F.col("status") == FIRED)
-            .groupBy("name", "fire_ms").agg(F.sum("registrations").alias("registrations")))
+def fired(spark: SparkSession, job: TimerJob, at_end: DataFrame | None = None) -> DataFrame:
+    """Every timer that fired, and those of ``at_end``; registrations that came after a firing are added to it."""
+    timers = read_batches(spark, job.timers, schema=TIMERS).where(F.col("status") == FIRED).drop("status")
+    if at_end is not None:
+        timers = timers.unionByName(at_end)
+    if len(batch_ids(spark, job.timers)) == 1:
+        # One micro-batch writes each timer once, as fired or as waiting.
+        return timers
+    return timers.groupBy("name", "fire_ms").agg(F.sum("registrations").alias("registrations"))
 
 
 def waiting(spark: SparkSession, job: TimerJob) -> DataFrame:

@@ -47,6 +47,37 @@ def test_cuts_of_either_stream_do_not_matter(spark, small_dir, scratch_dir, reco
     assert requests.fired(spark, job).count() > 0
 
 
+def test_timers_are_moved_once(request, spark, scratch_dir, monkeypatch):
+    """Requests come to where the timers lie, and timers written once are not added up again."""
+    plans = []
+    write = requests.write_batch
+
+    def capture(df, path, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(requests, "write_batch", capture)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    request.addfinalizer(lambda: spark.conf.unset(threshold))
+    job = TimerJob(os.path.join(scratch_dir, "timers"), "", "")
+    timer, cancel = requests.WAITING, requests.REQUEST
+    # Made-up people; one timer has no name, one request comes twice, and a timer is set again after it fired.
+    for batch_id, rows in enumerate((
+            [("Ann", 1500, timer), ("Ann", 1500, timer), ("Bo", 1700, timer), (None, 1800, timer), ("Bo", 9000, timer),
+             ("Bo", 1000, cancel), ("Bo", 1000, cancel), ("Cy", 2000, cancel)],
+            [("Ann", 1500, timer), ("Bo", 9000, timer), ("Bo", 9500, timer)])):
+        requests.process_batch(spark.createDataFrame(rows, "name string, fire_ms long, status string"), batch_id, job)
+        got = requests.all_fired(spark, job)
+        moved = "Exchange" in got._jdf.queryExecution().executedPlan().toString()
+        assert moved == (batch_id > 0)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(
+            [("Ann", 1500, 2), (None, 1800, 1), ("Bo", 9000, 1)] if batch_id == 0 else
+            [("Ann", 1500, 3), (None, 1800, 1), ("Bo", 9000, 2), ("Bo", 9500, 1)], key=str)
+    # All that a join or a sum has to move are the requests.
+    assert plans[0].count("ENSURE_REQUIREMENTS") == 1
+
+
 def run_in_two(spark, small_dir, folder, start, parts=4):
     """Run a stream over the first files of the topic, then restart it for the rest."""
     for run in range(2):
