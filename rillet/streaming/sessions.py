@@ -35,16 +35,15 @@ class SessionJob:
         return StateTable(self.sessions, SESSION, key=KEY)
 
 
-def merged_sessions(parts: DataFrame, gap_ms: int, bounds: tuple[int, int, int]) -> DataFrame:
-    """Sessions that ``parts`` of sessions make together, in whatever blocks they lie."""
-    order = ["session_start_ms", "last_ms"]
-    reached = prefix_scan(parts, ["name"], order, [Scan("_reached", "max", F.col("last_ms"), inclusive=False)], bounds=bounds)
-    starts = F.col("_reached").isNull() | (capped_minus(F.col("session_start_ms"), F.col("_reached")) > gap_ms)
-    numbered = prefix_scan(reached.select(*parts.columns, starts.cast("bigint").alias("_starts")), ["name"],
-                           [*order, F.col("_starts") == 0], [Scan("_session", "sum", F.col("_starts"))], bounds=bounds)
-    return numbered.groupBy("name", "_session").agg(
-        F.min("session_start_ms").alias("session_start_ms"), F.max("last_ms").alias("last_ms"),
-        F.sum("n").alias("n"), F.max("last_seq").alias("last_seq")).drop("_session")
+def merged_sessions(parts: DataFrame, bounds: tuple[int, int, int]) -> DataFrame:
+    """Sessions that ``parts`` of sessions make together, in whatever blocks they lie.
+
+    A part with ``_opens`` begins a session, which takes in the name's later parts up to the next one that does.
+    """
+    opened = Scan("_session", "max", F.when(F.col("_opens"), F.col("session_start_ms")))
+    return prefix_scan(parts, ["name"], ["session_start_ms"], [opened], bounds=bounds).groupBy("name", "_session").agg(
+        F.max("last_ms").alias("last_ms"), F.sum("n").alias("n"), F.max("last_seq").alias("last_seq")) \
+        .withColumnRenamed("_session", "session_start_ms")
 
 
 def sessions_by_block(parts: DataFrame, gap_ms: int, bounds: tuple[int, int, int]) -> DataFrame:
@@ -62,23 +61,25 @@ def sessions_by_block(parts: DataFrame, gap_ms: int, bounds: tuple[int, int, int
             .select("name", F.col("_session").alias("session_start_ms"), "last_ms", "n", "last_seq", BLOCK))
 
 
-def joined_sessions(local: DataFrame, gap_ms: int, bounds: tuple[int, int, int]) -> DataFrame:
+def joined_sessions(local: DataFrame, gap_ms: int, bounds: tuple[int, int, int]) -> tuple[DataFrame, list[DataFrame]]:
     """The sessions of all blocks, where those near other blocks' sessions are merged with them.
 
-    All others, by far the most, stay where they are.
+    All others, by far the most, stay where they are. The near ones are read several times and
+    persisted; the caller releases what the list holds.
     """
     if bounds[2] == 1:
-        return local.drop(BLOCK)
+        return local.drop(BLOCK), []
     blocks = Window.partitionBy("name").orderBy(BLOCK)
     around = local.groupBy("name", BLOCK).agg(F.max("last_ms").alias("_last"), F.min("session_start_ms").alias("_first")).select(
         "name", BLOCK, F.max("_last").over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
         F.min("_first").over(blocks.rowsBetween(1, Window.unboundedFollowing)).alias("_after"))
-    near = F.coalesce(capped_minus(F.col("session_start_ms"), F.col("_before")) <= gap_ms, F.lit(False)) \
-        | F.coalesce(capped_minus(F.col("_after"), F.col("last_ms")) <= gap_ms, F.lit(False))
-    placed = local.join(around, ["name", BLOCK]).withColumn("_near", near)
+    reached = F.coalesce(capped_minus(F.col("session_start_ms"), F.col("_before")) <= gap_ms, F.lit(False))
+    reaches = F.coalesce(capped_minus(F.col("_after"), F.col("last_ms")) <= gap_ms, F.lit(False))
+    placed = local.join(around, ["name", BLOCK]).withColumn("_near", reached | reaches)
     columns = [c for c in local.columns if c != BLOCK]
-    return placed.where(~F.col("_near")).select(*columns).unionByName(
-        merged_sessions(placed.where("_near").select(*columns), gap_ms, bounds))
+    # Sessions of one block are apart, so only an earlier block can hold the start of one.
+    near = placed.where("_near").select(*columns, (~reached).alias("_opens")).persist()
+    return placed.where("NOT _near").select(*columns).unionByName(merged_sessions(near, bounds)), [near]
 
 
 def process_batch(batch: DataFrame, batch_id: int, table: StateTable, gap_ms: int,
@@ -96,14 +97,14 @@ def process_batch(batch: DataFrame, batch_id: int, table: StateTable, gap_ms: in
     parts = new.unionByName(touched)
     bounds = block_width(parts.select("session_start_ms"), "session_start_ms", rows_per_block)
     local = sessions_by_block(parts, gap_ms, bounds).persist()
-    merged = joined_sessions(local, gap_ms, bounds).persist()
+    merged, persisted = joined_sessions(local, gap_ms, bounds)
     try:
         # A session without records marks one that is gone.
         gone = touched.join(merged.select(*KEY), list(KEY), "left_anti").withColumn("n", F.lit(0).cast("bigint"))
         table.upsert(merged.unionByName(gone), batch_id)
     finally:
-        merged.unpersist()
-        local.unpersist()
+        for part in (*persisted, local):
+            part.unpersist()
 
 
 def start(records: DataFrame, job: SessionJob, trigger: dict | None = None) -> StreamingQuery:

@@ -144,6 +144,25 @@ def test_sessions_move_new_records_once(spark, scratch_dir, monkeypatch):
     assert "Exchange" not in table.rows(spark)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sessions_of_several_blocks_are_joined_in_few_steps(spark, scratch_dir, monkeypatch):
+    plans = []
+    write = state.write_batch
+
+    def capture(df, path, batch_id):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(state, "write_batch", capture)
+    table = sessions.SessionJob(os.path.join(scratch_dir, "sessions"), "").table()
+    # Made-up people; Ann's first session reaches over three blocks, her second is one record, Bo's stays in a block.
+    records = [("Ann", t, t) for t in (*range(0, 60, 2), 95)] + [("Bo", t, t) for t in (3, 5, 99, 99)]
+    sessions.process_batch(spark.createDataFrame(records, "name string, ts_ms long, seq long"), 0, table, 10, rows_per_block=10)
+    got = table.rows(spark).where("n > 0").collect()
+    assert sorted(map(tuple, got)) == [("Ann", 0, 58, 30, 58), ("Ann", 95, 95, 1, 95), ("Bo", 3, 5, 2, 5), ("Bo", 99, 99, 2, 99)]
+    # One join finds what is near other blocks, shown for each of its three readers; one puts the blocks together.
+    assert plans[0].count("Join") == 4
+
+
 def test_a_partition_is_cut_into_runs_of_offsets(spark, scratch_dir):
     """Each run has a state of its own; copies are found in all of them, also later."""
     folder, out, checkpoint = (os.path.join(scratch_dir, x) for x in ("in", "out", "checkpoint"))
