@@ -50,7 +50,7 @@ def _unseen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
         first = np.concatenate([[True], ranges[1:, 0] > ranges[:-1, 1] + 1])[:len(ranges)]
         last = np.concatenate([first[1:], [True]])[:len(ranges)]
         seen = np.stack([ranges[first, 0], ranges[last, 1]], axis=1)
-        yield pdf[new]
+        yield pdf[new].drop(columns="topic")
     state.update((json.dumps(seen.tolist()),))
 
 
@@ -65,15 +65,19 @@ def distinct_stream_records(stream: DataFrame, topic: str = tp.DEFAULT_TOPIC) ->
     Every column goes through Python; select those needed first.
     """
     rows = tp.of_topic(stream, topic)
-    # As text, so that a null next to it can't turn a long number into a float.
-    as_text = rows.select(*[F.col(f.name).cast("string").alias(f.name) if f.dataType == T.LongType() else f.name
-                            for f in rows.schema],
-                          F.shiftright("offset", RUN_BITS).alias("_run"),
-                          F.col("offset").bitwiseAND((1 << RUN_BITS) - 1).cast("int").alias("_place"))
+    longs = [f.name for f in rows.schema if f.dataType == T.LongType() and f.name != "offset"]
+    others = [c for c in rows.columns if c not in ("topic", "offset", *longs)]
+    # A null would turn the long numbers next to it into floats, so a flag goes in its place.
+    moved = rows.select(
+        "topic", F.shiftright("offset", RUN_BITS).alias("_run"),
+        F.col("offset").bitwiseAND((1 << RUN_BITS) - 1).cast("int").alias("_place"), *others,
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in longs], *[F.isnull(c).alias(f"_no_{c}") for c in longs])
     by_value(_unseen)
-    distinct = as_text.groupBy("topic", "partition", "_run").applyInPandasWithState(
-        _unseen, as_text.schema, "ranges string", "append", GroupStateTimeout.NoTimeout)
-    return distinct.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in rows.schema])
+    distinct = moved.groupBy("topic", "partition", "_run").applyInPandasWithState(
+        _unseen, moved.drop("topic").schema, "ranges string", "append", GroupStateTimeout.NoTimeout)
+    restored = {"topic": F.lit(topic), "offset": F.shiftleft("_run", RUN_BITS).bitwiseOR(F.col("_place")),
+                **{c: F.when(~F.col(f"_no_{c}"), F.col(c)) for c in longs}}
+    return distinct.select(*[restored.get(c, F.col(c)).alias(c) for c in rows.columns])
 
 
 @dataclass

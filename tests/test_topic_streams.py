@@ -179,6 +179,22 @@ def test_a_partition_is_cut_into_runs_of_offsets(spark, scratch_dir):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
 
 
+def test_long_numbers_next_to_nulls_stay_exact(spark, scratch_dir):
+    """Offsets travel once, as the run and the place that tell copies apart."""
+    folder, out = (os.path.join(scratch_dir, x) for x in ("in", "out"))
+    # Made-up messages.
+    rows = [(seq, tp.DEFAULT_TOPIC, 1, offset, datetime(2026, 3, 2), None, b"Ann,1,5")
+            for seq, offset in (((1 << 60) + 1, (1 << 61) + 7), (None, 5), (-3, 70_000), (None, 5))]
+    spark.createDataFrame(rows, schemas.TOPIC).coalesce(1).write.parquet(folder)
+    distinct = stream_topic.distinct_stream_records(tp.file_stream(spark, folder))
+    assert distinct.columns == schemas.TOPIC.names
+    assert "cast(offset" not in distinct._jdf.queryExecution().analyzed().toString()
+    distinct.writeStream.format("parquet").option("checkpointLocation", os.path.join(scratch_dir, "checkpoint")) \
+        .trigger(availableNow=True).start(out).awaitTermination(300)
+    got = spark.read.schema(schemas.TOPIC).parquet(out).collect()
+    assert sorted(map(tuple, got), key=str) == sorted({r[3]: r for r in rows}.values(), key=str)
+
+
 def test_full_runs_are_written_once_across_a_restart(spark, small_dir, scratch_dir):
     job = runs.RunJob(*(os.path.join(scratch_dir, x) for x in ("runs", "state", "checkpoint")))
     run_in_two(spark, small_dir, os.path.join(scratch_dir, "in"), lambda records: runs.start(records, job))
