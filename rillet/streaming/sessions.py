@@ -69,6 +69,8 @@ def joined_sessions(local: DataFrame, gap_ms: int, bounds: tuple[int, int, int])
     """
     if bounds[2] == 1:
         return local.drop(BLOCK), []
+    # Steps that run at once read what is persisted here. Counting fills it first, so that none computes it again.
+    local.count()
     blocks = Window.partitionBy("name").orderBy(BLOCK)
     around = local.groupBy("name", BLOCK).agg(F.max("last_ms").alias("_last"), F.min("session_start_ms").alias("_first")).select(
         "name", BLOCK, F.max("_last").over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
@@ -79,6 +81,7 @@ def joined_sessions(local: DataFrame, gap_ms: int, bounds: tuple[int, int, int])
     columns = [c for c in local.columns if c != BLOCK]
     # Sessions of one block are apart, so only an earlier block can hold the start of one.
     near = placed.where("_near").select(*columns, (~reached).alias("_opens")).persist()
+    near.count()
     return placed.where("NOT _near").select(*columns).unionByName(merged_sessions(near, bounds)), [near]
 
 
@@ -97,8 +100,9 @@ def process_batch(batch: DataFrame, batch_id: int, table: StateTable, gap_ms: in
     parts = new.unionByName(touched)
     bounds = block_width(parts.select("session_start_ms"), "session_start_ms", rows_per_block)
     local = sessions_by_block(parts, gap_ms, bounds).persist()
-    merged, persisted = joined_sessions(local, gap_ms, bounds)
+    persisted = []
     try:
+        merged, persisted = joined_sessions(local, gap_ms, bounds)
         # A session without records marks one that is gone.
         gone = touched.join(merged.select(*KEY), list(KEY), "left_anti").withColumn("n", F.lit(0).cast("bigint"))
         table.upsert(merged.unionByName(gone), batch_id)

@@ -145,22 +145,29 @@ def test_sessions_move_new_records_once(spark, scratch_dir, monkeypatch):
 
 
 def test_sessions_of_several_blocks_are_joined_in_few_steps(spark, scratch_dir, monkeypatch):
-    plans = []
+    plans, kept = [], []
     write = state.write_batch
 
+    def filled():
+        return {r.id() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo() if r.numCachedPartitions() == r.numPartitions()}
+
     def capture(df, path, batch_id):
+        kept.append(filled() - before)
         plans.append(df._jdf.queryExecution().optimizedPlan().toString())
         write(df, path, batch_id)
 
     monkeypatch.setattr(state, "write_batch", capture)
+    before = filled()
     table = sessions.SessionJob(os.path.join(scratch_dir, "sessions"), "").table()
     # Made-up people; Ann's first session reaches over three blocks, her second is one record, Bo's stays in a block.
     records = [("Ann", t, t) for t in (*range(0, 60, 2), 95)] + [("Bo", t, t) for t in (3, 5, 99, 99)]
     sessions.process_batch(spark.createDataFrame(records, "name string, ts_ms long, seq long"), 0, table, 10, rows_per_block=10)
     got = table.rows(spark).where("n > 0").collect()
     assert sorted(map(tuple, got)) == [("Ann", 0, 58, 30, 58), ("Ann", 95, 95, 1, 95), ("Bo", 3, 5, 2, 5), ("Bo", 99, 99, 2, 99)]
-    # One join finds what is near other blocks, shown for each of its three readers; one puts the blocks together.
-    assert plans[0].count("Join") == 4
+    # One join leaves out what is near other blocks, one puts the blocks together; all else was done before.
+    assert plans[0].count(" Join ") == 2
+    # What several steps read is there before they start: all blocks' sessions, and those near other blocks.
+    assert len(kept[0]) == 2
 
 
 def test_a_partition_is_cut_into_runs_of_offsets(spark, scratch_dir):
